@@ -14,6 +14,7 @@ from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators import decode as D
 from tokenlake.operators.logs import contract_match, flatten_blocks, latest_per
+from tokenlake.plans import duck
 from tokenlake.plans.events import MAIN_STREAM, NETWORK_TABLES, TokenContext, network_table, with_metadata
 from tokenlake.sources import tables
 from tokenlake.sources.config import load_event_specs, load_streams, snake_case_col
@@ -248,3 +249,18 @@ def snake_case_columns(spark: SparkSession, root: str) -> DataFrame:
         "name",
         snake_case_col(F.col("name")).alias("snake"),
     )
+
+
+# DuckDB statement of decode_transfer, for cross-checking.
+DECODE_TRANSFER_SQL = f"""WITH cfg AS (SELECT lower(contract) AS c FROM watched_contracts WHERE stream_id = 'token_events'),
+{duck.SPEC_CTE},
+cand AS (
+  SELECT l.*, s.n_idx, s.n_data FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
+  WHERE s.event_name = 'Transfer' AND lower(l.address) = (SELECT c FROM cfg)),
+valid AS (
+  SELECT * FROM cand WHERE {duck.VALID_CONDITION}
+  QUALIFY row_number() OVER (PARTITION BY block_hash, log_index ORDER BY landed_at DESC) = 1)
+SELECT block_number, block_hash, log_index, transaction_hash, lower(address) AS contract,
+       {duck.ts('block_timestamp')} AS timestamp, {duck.addr('topics[2]')} AS "from", {duck.addr('topics[3]')} AS "to",
+       {duck.uint256(duck.word(0))}::VARCHAR AS value, 1::TINYINT AS sign
+FROM valid"""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tokenlake.functions import wide as W
 from tokenlake.operators.sequence import asof_last, numbered, running_sums
-from tokenlake.plans.events import L2, MAIN_STREAM, L2_STREAM, TokenContext, live_logs, typed_events
+from tokenlake.plans import duck
+from tokenlake.plans.events import L2, L2_STREAM, MAIN_STREAM, TokenContext, live_logs, typed_events
 from tokenlake.sources import tables
 from tokenlake.sources.config import ZERO_ADDRESS
 
@@ -213,3 +214,30 @@ def cross_chain_holders(spark: SparkSession, root: str) -> DataFrame:
         l2.select(F.lower("account").alias("account"), F.col("balance").alias("l2_balance")), "account"
     )
     return both.transform(W.with_sum("total", F.col("mainnet_balance"), F.col("l2_balance")))
+
+
+# DuckDB statements of the same results, for cross-checking.
+BALANCES_SQL = duck.balances_sql(duck.live_mainnet_ctes())
+L2_BALANCES_SQL = duck.balances_sql(duck.live_l2_ctes())
+TOTAL_SUPPLY_SQL = f"""WITH {duck.live_mainnet_ctes()},
+tr AS ({duck.transfer_rows()})
+SELECT contract,
+       coalesce(sum(v) FILTER (WHERE "from" = {duck.ZERO}), 0::BIGNUM)::VARCHAR AS minted,
+       coalesce(sum(v) FILTER (WHERE "to" = {duck.ZERO}), 0::BIGNUM)::VARCHAR AS burned,
+       (coalesce(sum(v) FILTER (WHERE "from" = {duck.ZERO}), 0::BIGNUM)
+        - coalesce(sum(v) FILTER (WHERE "to" = {duck.ZERO}), 0::BIGNUM))::VARCHAR AS total_supply
+FROM tr GROUP BY contract"""
+ALLOWANCES_SQL = f"""WITH {duck.live_mainnet_ctes()},
+ap AS (
+  SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS owner, {duck.addr('topics[3]')} AS spender,
+         {duck.uint256(duck.word(0))}::VARCHAR AS allowance, block_number, log_index
+  FROM live WHERE event_name = 'Approval')
+SELECT contract, owner, spender, allowance, block_number FROM ap
+QUALIFY row_number() OVER (PARTITION BY contract, owner, spender ORDER BY block_number DESC, log_index DESC) = 1"""
+CURRENT_VOTES_SQL = f"""WITH {duck.live_mainnet_ctes()},
+dv AS (
+  SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS delegate,
+         {duck.uint256(duck.word(1))}::VARCHAR AS votes, block_number, log_index
+  FROM live WHERE event_name = 'DelegateVotesChanged')
+SELECT contract, delegate, votes, block_number FROM dv
+QUALIFY row_number() OVER (PARTITION BY contract, delegate ORDER BY block_number DESC, log_index DESC) = 1"""
