@@ -108,3 +108,52 @@ def asof_last(
 
     out = local.join(earlier.select(*keys, b, "__prev"), [*keys, b], "left")
     return out.select(probe_id, *keys, block, F.coalesce("__v", "__prev").alias(value))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based position of each row in a total ``order`` over the whole DataFrame.
+
+    A plain ``row_number()`` over an unpartitioned window moves every row to
+    one task. Here the rows are range-partitioned on the order instead; each
+    range counts its rows, a prefix sum over the (few) ranges gives offsets,
+    and rows are numbered within their range. ``order`` must be total.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn(
+        "__offset",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("__n")
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
+    return local.join(offsets, "__part").withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
+        "__part", "__offset", "__local"
+    )
+
+
+def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: running sum of numeric ``value`` in a total ``order`` over the whole DataFrame.
+
+    Same two-level scheme as :func:`global_rank`: range partitions carry
+    offsets from a prefix sum over per-partition totals.
+    """
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    totals = ranged.groupBy("__part").agg(F.sum(value).alias("__t"))
+    offsets = totals.withColumn(
+        "__offset",
+        F.coalesce(F.sum("__t").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("__t")
+    w = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__local", F.sum(value).over(w))
+    return local.join(offsets, "__part").withColumn(out, F.col("__offset") + F.col("__local")).drop(
+        "__part", "__offset", "__local"
+    )
+
+
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column aggregate, fetched to the driver."""
+    rows = df.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError("expected exactly one row")
+    return rows[0][0]
