@@ -5,7 +5,8 @@ token's event tables current. The tables are signed changelogs, and they
 are the indexer's state:
 
 * ``<prefix>_<event>``: one table per event spec, metadata + parameters +
-  ``sign``, stored as ``batch_id=N/yyyymm=M``. A batch writes only its own
+  ``sign``, plus the storage column ``landed_at`` (arrival of the row a +1
+  records), stored as ``batch_id=N/yyyymm=M``. A batch writes only its own
   ``batch_id`` folder, with overwrite, so replaying a batch after a crash
   rewrites the same rows instead of adding them twice.
 * ``<prefix>_rejects``: registered-topic logs that do not decode, with why.
@@ -24,7 +25,9 @@ Per batch, with the stream's landing time advanced to ``high``:
 3. live rows are read from the committed tables only where needed: at the
    batch's keys, and where a due signal's cut reaches;
 4. changes are ``+new version - live row at its key - live rows a due
-   signal retracts``, netted per row identity, and written with that sign.
+   signal retracts``, netted per row identity and arrival, and written with
+   that sign; a signal retracts a live row only if its latest copy landed
+   before the signal.
 
 The final state equals the batch definition in ``plans.events`` (tested).
 Signals announced after the last landed row are applied by :meth:`drain`.
@@ -43,7 +46,7 @@ from tokenlake.functions import wide as W
 from tokenlake.operators import decode as D
 from tokenlake.operators.logs import latest_per
 from tokenlake.operators.rollback import drop_retracted, is_retracted
-from tokenlake.plans.events import L2, MAINNET, TokenContext, generic_events, l2_candidates, landed_candidates
+from tokenlake.plans.events import L2, MAINNET, META, TokenContext, l2_candidates, landed_candidates, with_metadata
 from tokenlake.sources import tables as TB
 from tokenlake.sources.config import METADATA_COLUMNS, ZERO_ADDRESS, EventSpec, Signal
 from tokenlake.sources.sinks import event_table_schema
@@ -177,7 +180,11 @@ class EventIndexer:
         for spec in self.ctx.specs:
             schema = T.StructType(
                 list(event_table_schema(spec).fields)
-                + [T.StructField("batch_id", T.LongType()), T.StructField("yyyymm", T.IntegerType())]
+                + [
+                    T.StructField("landed_at", T.TimestampType()),
+                    T.StructField("batch_id", T.LongType()),
+                    T.StructField("yyyymm", T.IntegerType()),
+                ]
             )
             df = self._read(self.table_path(spec), schema, upto)
             parts.append(
@@ -186,6 +193,7 @@ class EventIndexer:
                     *METADATA_COLUMNS,
                     _args_json(spec, spec.column_names()).alias("args_json"),
                     F.col("sign").cast("int").alias("sign"),
+                    "landed_at",
                     "yyyymm",
                 )
             )
@@ -195,16 +203,21 @@ class EventIndexer:
         return out
 
     def live_rows(self, upto: int | None = None, where: F.Column | None = None) -> DataFrame:
-        """Identities whose signs sum above zero (one row each)."""
+        """Identities whose signs sum above zero (one row each), with ``arrival``: their latest landing."""
         rows = self.signed_rows(upto)
         if where is not None:
             rows = rows.where(where)
-        return rows.groupBy(*IDENTITY).agg(F.sum("sign").alias("__net")).where(F.col("__net") > 0).drop("__net")
+        return (
+            rows.groupBy(*IDENTITY)
+            .agg(F.sum("sign").alias("__net"), F.max(F.when(F.col("sign") > 0, F.col("landed_at"))).alias("arrival"))
+            .where(F.col("__net") > 0)
+            .drop("__net")
+        )
 
     def live_events(self) -> DataFrame:
         """Committed live events in generic form: event_name, metadata, args map."""
         upto = self.committed().batch_id
-        live = self.live_rows(upto)
+        live = self.live_rows(upto).drop("arrival")
         return live.select(
             "event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp",
             F.from_json("args_json", "map<string,string>").alias("args"),
@@ -238,15 +251,20 @@ class EventIndexer:
             keys = cand_w.select("block_number", "log_index")
             key_cols = ["block_number", "log_index"]
             rejects = cand.where(F.col("reason").isNotNull())
-            events = generic_events(cand_w, ctx.specs)
+            events = self._events(cand_w)
             return self._as_identity(events), keys, rejects.select(*[f.name for f in REJECTS.fields if f.name != "batch_id"]), key_cols
         rejects = cand.where(F.col("reason").isNotNull())
-        events = generic_events(cand.where(F.col("reason").isNull()), ctx.specs)
+        events = self._events(cand.where(F.col("reason").isNull()))
         return self._as_identity(events), keys, rejects.select(*[f.name for f in REJECTS.fields if f.name != "batch_id"]), key_cols
 
+    def _events(self, logs: DataFrame) -> DataFrame:
+        """Generic event rows of decodable logs, keeping their arrival."""
+        df = with_metadata(logs).transform(D.with_args(self.ctx.specs))
+        return df.select("event_name", *META, "args", "arrival")
+
     @staticmethod
     def _as_identity(events: DataFrame) -> DataFrame:
-        return events.select(*[c for c in IDENTITY if c != "args_json"], F.to_json("args").alias("args_json"))
+        return events.select(*[c for c in IDENTITY if c != "args_json"], F.to_json("args").alias("args_json"), "arrival")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body; safe to call again for the same source batch id.
@@ -296,13 +314,19 @@ class EventIndexer:
         at_keys = live.join(keys, key_cols, "left_semi")
         retract = F.lit(False)
         for s in due:
-            retract = retract | (F.unix_seconds("timestamp") > F.lit(s.rollback_timestamp))
+            # a signal retracts rows that landed before it and whose block is after its cut
+            retract = retract | (
+                (F.unix_seconds("timestamp") > F.lit(s.rollback_timestamp)) & (F.unix_micros("arrival") < F.lit(s.signaled_at_us))
+            )
         retracted = live.where(retract).join(keys, key_cols, "left_anti")
         changes = (
             new_rows.withColumn("sign", F.lit(1))
             .unionByName(at_keys.withColumn("sign", F.lit(-1)))
             .unionByName(retracted.withColumn("sign", F.lit(-1)))
-            .groupBy(*IDENTITY)
+            # Netted per identity and arrival: a later identical copy replaces the
+            # earlier one (-1 old arrival, +1 new), so the table keeps the
+            # latest landing of every live row for rollback decisions.
+            .groupBy(*IDENTITY, "arrival")
             .agg(F.sum("sign").alias("sign"))
             .where(F.col("sign") != 0)
             .persist()
@@ -336,7 +360,11 @@ class EventIndexer:
             )
             cols = [F.col("__args")[p.snake].alias(n) for p, n in zip(spec.params, names)]
             out = rows.select(
-                *METADATA_COLUMNS, *cols, F.col("sign").cast("tinyint").alias("sign"), C.month_key(F.col("timestamp")).alias("yyyymm")
+                *METADATA_COLUMNS,
+                *cols,
+                F.col("sign").cast("tinyint").alias("sign"),
+                F.col("arrival").alias("landed_at"),
+                C.month_key(F.col("timestamp")).alias("yyyymm"),
             ).sortWithinPartitions("yyyymm", "block_number", "log_index")
             self._write(out, self.table_path(spec), batch_id, ["yyyymm"])
 
