@@ -114,8 +114,9 @@ def with_hex_decimal(out: str, word: Column) -> Callable[[DataFrame], DataFrame]
         df = df.withColumns(sums)
         carry: Column = F.lit(0).cast("long")
         for j in range(_OUT_DIGITS):
-            df = df.withColumn(f"{t}t{j}", F.col(f"{t}s{j}") + carry)
-            tj = F.col(f"{t}t{j}")
+            # One projection per carry step; the step's total is a single add, so it is
+            # written out for both the digit and the carry rather than stored.
+            tj = F.col(f"{t}s{j}") + carry
             df = df.withColumns(
                 {f"{t}d{j}": F.pmod(tj, F.lit(_B8)), f"{t}c{j}": F.call_function("div", tj, F.lit(_B8))}
             )

@@ -35,6 +35,7 @@ Signals announced after the last landed row are applied by :meth:`drain`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -332,10 +333,16 @@ class EventIndexer:
             .persist()
         )
         touched = {r["event_name"] for r in changes.select("event_name").distinct().collect()}
-        self._write_changes(changes, batch_id, touched)
-        self._write(rejects.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path("rejects"), batch_id)
-        self._write_views(changes, batch, batch_id, "Transfer" in touched)
-        self._write_blocks(batch, batch_id)
+        # The batch's table writes are independent jobs; Spark runs them side by
+        # side when they are submitted from several threads. The status row,
+        # which commits the batch, is written only after all of them succeed.
+        writes = self._change_writes(changes, batch_id, touched)
+        writes.append(lambda: self._write(rejects.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path("rejects"), batch_id))
+        writes += self._view_writes(changes, batch, batch_id, "Transfer" in touched)
+        writes.append(lambda: self._write_blocks(batch, batch_id))
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for f in [pool.submit(w) for w in writes]:
+                f.result()
         self._write_status(batch_id, source_batch, high, state, applied, due)
         for df in (changes, live, new_rows):
             df.unpersist()
@@ -349,8 +356,9 @@ class EventIndexer:
             w = w.partitionBy(*partition)
         w.parquet(f"{table}/batch_id={batch_id}")
 
-    def _write_changes(self, changes: DataFrame, batch_id: int, touched: set[str]) -> None:
-        """Write each event table's signed rows; tables without changes get no folder for the batch."""
+    def _change_writes(self, changes: DataFrame, batch_id: int, touched: set[str]) -> list:
+        """One write per event table with signed rows; tables without changes get no folder for the batch."""
+        writes = []
         for spec in self.ctx.specs:
             if spec.name not in touched:
                 continue
@@ -366,9 +374,11 @@ class EventIndexer:
                 F.col("arrival").alias("landed_at"),
                 C.month_key(F.col("timestamp")).alias("yyyymm"),
             ).sortWithinPartitions("yyyymm", "block_number", "log_index")
-            self._write(out, self.table_path(spec), batch_id, ["yyyymm"])
+            writes.append(lambda out=out, path=self.table_path(spec): self._write(out, path, batch_id, ["yyyymm"]))
+        return writes
 
-    def _write_views(self, changes: DataFrame, batch: DataFrame, batch_id: int, transfers_changed: bool) -> None:
+    def _view_writes(self, changes: DataFrame, batch: DataFrame, batch_id: int, transfers_changed: bool) -> list:
+        writes = []
         if transfers_changed:
             tr = changes.where(F.col("event_name") == "Transfer").withColumn("__a", F.from_json("args_json", "map<string,string>"))
             tr = tr.select("contract", "timestamp", "sign", F.col("__a")["from"].alias("from"), F.col("__a")["to"].alias("to"), F.col("__a")["value"].alias("value"))
@@ -382,19 +392,20 @@ class EventIndexer:
                 F.sum("sign").cast("long").alias("legs"),
                 *[F.sum(F.col(f"_v{i}") * F.col("dir").cast("decimal(38,0)")).alias(f"_l{i}") for i in range(W.N_LIMBS)],
             )
-            self._write(bal, self.path("views/balances"), batch_id)
+            writes.append(lambda: self._write(bal, self.path("views/balances"), batch_id))
             for name, key in (("hourly", F.date_trunc("hour", "timestamp").alias("window_start")), ("daily", C.utc_day(F.col("timestamp")).alias("day"))):
                 agg = tr.groupBy(key).agg(
                     F.sum("sign").cast("long").alias("transfers"),
                     *[F.sum(s).alias(f"_l{i}") for i, s in enumerate(signed)],
                 )
-                self._write(agg, self.path(f"views/{name}"), batch_id)
+                writes.append(lambda agg=agg, name=name: self._write(agg, self.path(f"views/{name}"), batch_id))
         if not self.blocks_stream:
             routed = landed_candidates(self.ctx, batch)
             counts = routed.groupBy(
                 F.date_trunc("hour", "landed_at").alias("hour_start"), F.coalesce("reason", F.lit("ok")).alias("reason")
             ).agg(F.count(F.lit(1)).alias("rows"))
-            self._write(counts, self.path("views/rejects_hourly"), batch_id)
+            writes.append(lambda: self._write(counts, self.path("views/rejects_hourly"), batch_id))
+        return writes
 
     def _write_blocks(self, batch: DataFrame, batch_id: int) -> None:
         u = self._units(batch)
