@@ -92,39 +92,31 @@ def with_hex_decimal(out: str, word: Column) -> Callable[[DataFrame], DataFrame]
 
     The word is cut into eight 32-bit limbs with ``conv``; base 10**8 output
     digit j is the carry-propagated sum of limb[k] * (digit j of 2**(32k)).
-    Every intermediate fits a long. A null word gives null.
+    Every intermediate fits a long. A null word gives null. Each stage is one
+    projection written as SQL text, which keeps plan building cheap.
     """
 
     def run(df: DataFrame) -> DataFrame:
         t = _tag()
-        padded = F.lpad(word, 64, "0")
-        df = df.withColumns(
-            {
-                f"{t}L{k}": F.conv(F.substring(padded, 57 - 8 * k, 8), 16, 10).cast("long")
-                for k in range(_HEX_LIMBS)
-            }
-        )
-        sums = {}
+        df = df.withColumn(f"{t}w", F.lpad(word, 64, "0"))
+        limbs_sql = [
+            f"CAST(conv(substring(`{t}w`, {57 - 8 * k}, 8), 16, 10) AS BIGINT) AS `{t}L{k}`" for k in range(_HEX_LIMBS)
+        ]
+        df = df.selectExpr("*", *limbs_sql)
+        sums = []
         for j in range(_OUT_DIGITS):
-            terms = [F.col(f"{t}L{k}") * F.lit(_POW[k][j]) for k in range(_HEX_LIMBS) if _POW[k][j]]
-            total = F.lit(0).cast("long")
-            for term in terms:
-                total = total + term
-            sums[f"{t}s{j}"] = total
-        df = df.withColumns(sums)
-        carry: Column = F.lit(0).cast("long")
+            terms = [f"`{t}L{k}` * {_POW[k][j]}" for k in range(_HEX_LIMBS) if _POW[k][j]]
+            sums.append(f"CAST({' + '.join(terms) if terms else '0'} AS BIGINT) AS `{t}s{j}`")
+        df = df.selectExpr("*", *sums)
+        carry = "0"
         for j in range(_OUT_DIGITS):
             # One projection per carry step; the step's total is a single add, so it is
             # written out for both the digit and the carry rather than stored.
-            tj = F.col(f"{t}s{j}") + carry
-            df = df.withColumns(
-                {f"{t}d{j}": F.pmod(tj, F.lit(_B8)), f"{t}c{j}": F.call_function("div", tj, F.lit(_B8))}
-            )
-            carry = F.col(f"{t}c{j}")
-        text = F.concat(
-            *[F.lpad(F.col(f"{t}d{j}").cast("string"), 8, "0") for j in reversed(range(_OUT_DIGITS))]
-        )
-        df = df.withColumn(out, _strip_zeros(text))
+            total = f"(`{t}s{j}` + {carry})"
+            df = df.selectExpr("*", f"pmod({total}, {_B8}) AS `{t}d{j}`", f"{total} div {_B8} AS `{t}c{j}`")
+            carry = f"`{t}c{j}`"
+        digits = ", ".join(f"lpad(CAST(`{t}d{j}` AS STRING), 8, '0')" for j in reversed(range(_OUT_DIGITS)))
+        df = df.withColumn(out, _strip_zeros(F.expr(f"concat({digits})")))
         return _drop_tagged(df, t)
 
     return run

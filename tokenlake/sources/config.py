@@ -9,13 +9,14 @@ ever collected.
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tokenlake.sources.tables import read_table
+from tokenlake.sources.tables import read_table, table_path
 
 # Control tables larger than this are not configuration; refuse to collect them.
 MAX_CONTROL_ROWS = 100_000
@@ -145,6 +146,31 @@ def _collect_small(df, what: str):
     return rows
 
 
+# Control tables read in this process, keyed by session, path and file state, so
+# jobs that run one after another read each control table once.
+_control_cache: dict = {}
+
+
+def _file_state(path: str):
+    try:
+        st = os.stat(path)
+        return (st.st_size, st.st_mtime_ns)
+    except OSError:
+        return None
+
+
+def _control_rows(spark: SparkSession, root: str, name: str, shape):
+    path = table_path(root, name)
+    state = _file_state(path)
+    key = (spark.sparkContext.applicationId, path, name, shape.__name__)
+    if state is not None and key in _control_cache and _control_cache[key][0] == state:
+        return _control_cache[key][1]
+    rows = _collect_small(shape(read_table(spark, root, name)), name)
+    if state is not None:
+        _control_cache[key] = (state, rows)
+    return rows
+
+
 def event_specs_from_rows(rows) -> list[EventSpec]:
     """Specs in table order; the first spec of a topic wins routing."""
     specs, seen = [], set()
@@ -158,27 +184,36 @@ def event_specs_from_rows(rows) -> list[EventSpec]:
     return specs
 
 
+def _by_event_name(df):
+    return df.orderBy("event_name")
+
+
+def _by_selector(df):
+    return df.orderBy("selector")
+
+
+def _as_is(df):
+    return df
+
+
 def load_event_specs(spark: SparkSession, root: str, names: list[str] | None = None) -> list[EventSpec]:
-    df = read_table(spark, root, "event_specs").orderBy("event_name")
-    specs = event_specs_from_rows(_collect_small(df, "event_specs"))
+    specs = event_specs_from_rows(_control_rows(spark, root, "event_specs", _by_event_name))
     if names is not None:
         specs = [s for s in specs if s.name in names]
     return specs
 
 
 def load_function_specs(spark: SparkSession, root: str) -> list[FunctionSpec]:
-    df = read_table(spark, root, "function_specs").orderBy("selector")
     out = []
-    for r in _collect_small(df, "function_specs"):
+    for r in _control_rows(spark, root, "function_specs", _by_selector):
         args = tuple(Param(a["name"], a["type"]) for a in (r["args"] or []))
         out.append(FunctionSpec(r["selector"].lower(), r["function_name"], r["signature"], args))
     return out
 
 
 def load_streams(spark: SparkSession, root: str) -> dict[str, Stream]:
-    df = read_table(spark, root, "watched_contracts")
     out = {}
-    for r in _collect_small(df, "watched_contracts"):
+    for r in _control_rows(spark, root, "watched_contracts", _as_is):
         out[r["stream_id"]] = Stream(
             r["stream_id"], r["network"], r["contract"].lower(), int(r["from_block"]), r["table_prefix"]
         )
@@ -192,15 +227,16 @@ def load_stream(spark: SparkSession, root: str, stream_id: str) -> Stream:
     return streams[stream_id]
 
 
-def load_signals(spark: SparkSession, root: str, network: str | None = None) -> list[Signal]:
-    """Fork signals of one network (all when None), in announcement order."""
-    df = read_table(spark, root, "fork_signals")
-    if network is not None:
-        df = df.where(F.col("network") == network)
-    df = df.select(
+def _signal_rows(df):
+    return df.select(
         "signal_id", "network", F.unix_micros("signaled_at").alias("us"), "rollback_timestamp", "rollback_block"
     ).orderBy("us", "signal_id")
+
+
+def load_signals(spark: SparkSession, root: str, network: str | None = None) -> list[Signal]:
+    """Fork signals of one network (all when None), in announcement order."""
     return [
         Signal(int(r["signal_id"]), r["network"], int(r["us"]), r["rollback_timestamp"], r["rollback_block"])
-        for r in _collect_small(df, "fork_signals")
+        for r in _control_rows(spark, root, "fork_signals", _signal_rows)
+        if network is None or r["network"] == network
     ]

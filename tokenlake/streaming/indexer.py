@@ -243,13 +243,13 @@ class EventIndexer:
             blocks = drop_retracted(self._units(batch), applied, "__arrival", "__time")
             winners = latest_per(blocks, ["__key_block"], [F.col("__arrival").desc()]).drop("__key_block", "__time", "__arrival")
             cand = l2_candidates(ctx, winners)
-            keys = winners.select(F.col("header.number").alias("block_number")).distinct()
+            keys = winners.select(F.col("header.number").alias("block_number")).distinct().persist()
             key_cols = ["block_number"]
         else:
             cand = landed_candidates(ctx, batch)
             valid = drop_retracted(cand.where(F.col("reason").isNull()), applied, "arrival", "block_timestamp")
             cand_w = latest_per(valid, ["block_number", "log_index"], [F.col("arrival").desc()])
-            keys = cand_w.select("block_number", "log_index")
+            keys = None
             key_cols = ["block_number", "log_index"]
             rejects = cand.where(F.col("reason").isNotNull())
             events = self._events(cand_w)
@@ -303,6 +303,9 @@ class EventIndexer:
 
         new_rows, keys, rejects, key_cols = self._new_versions(batch, applied)
         new_rows = new_rows.persist()
+        if keys is None:
+            # log streams: the keys are exactly the positions of the new rows
+            keys = new_rows.select("block_number", "log_index")
         # Live rows that can change: at this batch's keys, or reached by a due signal's cut.
         bounds = keys.agg(F.min("block_number"), F.max("block_number")).first()
         reach = F.lit(False)
@@ -344,7 +347,7 @@ class EventIndexer:
             for f in [pool.submit(w) for w in writes]:
                 f.result()
         self._write_status(batch_id, source_batch, high, state, applied, due)
-        for df in (changes, live, new_rows):
+        for df in (changes, live, new_rows, keys):
             df.unpersist()
 
     # ----- writing ------------------------------------------------------
