@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same
-from tokenlake.plans import decoding, state
+from tokenlake.plans import decoding, quality, state, transactions
 
 CASES = [
     (decoding.decode_transfer, decoding.DECODE_TRANSFER_SQL),
@@ -12,6 +12,15 @@ CASES = [
     (state.total_supply, state.TOTAL_SUPPLY_SQL),
     (state.allowances, state.ALLOWANCES_SQL),
     (state.current_votes, state.CURRENT_VOTES_SQL),
+    (state.current_delegates, state.CURRENT_DELEGATES_SQL),
+    (state.vote_checkpoints, state.VOTE_CHECKPOINTS_SQL),
+    (state.num_checkpoints, state.NUM_CHECKPOINTS_SQL),
+    (state.past_votes, state.PAST_VOTES_SQL),
+    (state.past_total_supply, state.PAST_TOTAL_SUPPLY_SQL),
+    (decoding.decode_rejects, decoding.DECODE_REJECTS_SQL),
+    (decoding.route_events, decoding.ROUTE_EVENTS_SQL),
+    (transactions.label_transactions, transactions.LABEL_TRANSACTIONS_SQL),
+    (quality.rollback_retractions, quality.ROLLBACK_RETRACTIONS_SQL),
 ]
 
 

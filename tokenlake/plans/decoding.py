@@ -264,3 +264,28 @@ SELECT block_number, block_hash, log_index, transaction_hash, lower(address) AS
        {duck.ts('block_timestamp')} AS timestamp, {duck.addr('topics[2]')} AS "from", {duck.addr('topics[3]')} AS "to",
        {duck.uint256(duck.word(0))}::VARCHAR AS value, 1::TINYINT AS sign
 FROM valid"""
+DECODE_REJECTS_SQL = f"""WITH cfg AS (
+  SELECT lower(contract) AS c, from_block AS fb FROM watched_contracts WHERE stream_id = 'token_events'),
+{duck.SPEC_CTE},
+cand AS (
+  SELECT l.*, s.event_name, s.n_idx, s.n_data FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
+  WHERE lower(l.address) = (SELECT c FROM cfg) AND l.block_number >= (SELECT fb FROM cfg)),
+why AS (
+  SELECT *, CASE
+      WHEN len(topics) <> 1 + n_idx THEN 'topic_count'
+      WHEN NOT list_bool_and(list_transform(topics, lambda t: coalesce(regexp_full_match(t, '0x[0-9a-fA-F]{{64}}'), false)))
+           OR NOT coalesce(regexp_full_match(data, '0x[0-9a-fA-F]*'), false) THEN 'bad_hex'
+      WHEN length(data) < 2 + 64 * n_data THEN 'short_data' END AS reason
+  FROM cand)
+SELECT block_number, block_hash, log_index, transaction_hash, event_name, reason FROM why
+WHERE reason IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY block_hash, log_index ORDER BY landed_at DESC) = 1"""
+ROUTE_EVENTS_SQL = f"""WITH cfg AS (SELECT lower(contract) AS c FROM watched_contracts WHERE stream_id = 'token_events'),
+{duck.SPEC_CTE},
+one AS (
+  SELECT * FROM chain_logs WHERE lower(address) = (SELECT c FROM cfg)
+  QUALIFY row_number() OVER (PARTITION BY block_hash, log_index ORDER BY landed_at DESC) = 1),
+r AS (SELECT one.*, spec.event_name, spec.n_idx, spec.n_data FROM one LEFT JOIN spec ON one.topic0 = spec.topic0)
+SELECT coalesce(event_name, 'unknown') AS route, count(*) AS routed,
+       count(*) FILTER (WHERE event_name IS NOT NULL AND NOT ({duck.VALID_CONDITION})) AS rejected
+FROM r GROUP BY 1"""

@@ -52,8 +52,26 @@ VALID_CONDITION = """len(topics) = 1 + n_idx
     AND length(data) >= 2 + 64 * n_data"""
 
 
-def live_mainnet_ctes(stream_id: str = "token_events") -> str:
+def _prefixed(text: str, p: str) -> str:
+    if not p:
+        return text
+    for name in ("cfg", "sig", "spec", "cand", "valid", "unretracted", "live", "blk", "flat"):
+        text = text.replace(f"{name} AS (", f"{p}{name} AS (").replace(f"FROM {name}", f"FROM {p}{name}")
+        text = text.replace(f"JOIN {name} ", f"JOIN {p}{name} ").replace(f"{name}.", f"{p}{name}.")
+    return text
+
+
+def live_mainnet_ctes(stream_id: str = "token_events", prefix: str = "") -> str:
     """CTEs ending in ``live``: valid, unretracted watched logs, one per position, last landed."""
+    return _prefixed(_live_mainnet(stream_id), prefix)
+
+
+def live_l2_ctes(stream_id: str = "token_events_l2", prefix: str = "") -> str:
+    """CTEs ending in ``live``: valid watched logs of the unretracted block row received last."""
+    return _prefixed(_live_l2(stream_id), prefix)
+
+
+def _live_mainnet(stream_id: str) -> str:
     return f"""cfg AS (
   SELECT lower(contract) AS c, from_block AS fb, network AS net FROM watched_contracts WHERE stream_id = '{stream_id}'),
 sig AS (
@@ -73,8 +91,7 @@ live AS (
   QUALIFY row_number() OVER (PARTITION BY block_number, log_index ORDER BY landed_at DESC) = 1)"""
 
 
-def live_l2_ctes(stream_id: str = "token_events_l2") -> str:
-    """CTEs ending in ``live``: valid watched logs of the unretracted block row received last."""
+def _live_l2(stream_id: str) -> str:
     return f"""cfg AS (
   SELECT lower(contract) AS c, from_block AS fb, network AS net FROM watched_contracts WHERE stream_id = '{stream_id}'),
 sig AS (

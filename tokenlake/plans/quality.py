@@ -183,3 +183,26 @@ def sync_position(spark: SparkSession, root: str) -> DataFrame:
         )
         out = pos if out is None else out.unionByName(pos)
     return out
+
+
+# DuckDB statement of rollback_retractions, for cross-checking.
+ROLLBACK_RETRACTIONS_SQL = """WITH cfg AS (
+  SELECT lower(contract) AS c, from_block AS fb, network AS net FROM watched_contracts WHERE stream_id = 'token_events'),
+sig AS (
+  SELECT signal_id, signaled_at, rollback_timestamp FROM fork_signals
+  WHERE network = (SELECT net FROM cfg) AND coalesce(rollback_timestamp, 0) <> 0),
+spec AS (
+  SELECT event_name, topic0, len(list_filter(params, lambda p: p.indexed)) AS n_idx,
+         len(list_filter(params, lambda p: NOT p.indexed)) AS n_data FROM event_specs),
+cand AS (
+  SELECT l.*, s.event_name FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
+  WHERE lower(l.address) = (SELECT c FROM cfg) AND l.block_number >= (SELECT fb FROM cfg)
+    AND len(topics) = 1 + n_idx
+    AND list_bool_and(list_transform(topics, lambda t: coalesce(regexp_full_match(t, '0x[0-9a-fA-F]{64}'), false)))
+    AND coalesce(regexp_full_match(data, '0x[0-9a-fA-F]*'), false) AND length(data) >= 2 + 64 * n_data),
+hit AS (
+  SELECT cand.*, sig.signal_id FROM cand JOIN sig ON sig.signaled_at > cand.landed_at AND cand.block_timestamp > sig.rollback_timestamp
+  QUALIFY row_number() OVER (PARTITION BY cand.block_number, cand.log_index, cand.landed_at, cand.block_hash, cand.data
+                             ORDER BY sig.signaled_at, sig.signal_id) = 1)
+SELECT signal_id, first(event_name) AS event_name, block_number, log_index, max(transaction_hash) AS transaction_hash, count(*) AS copies
+FROM hit GROUP BY signal_id, block_number, log_index"""

@@ -241,3 +241,50 @@ dv AS (
   FROM live WHERE event_name = 'DelegateVotesChanged')
 SELECT contract, delegate, votes, block_number FROM dv
 QUALIFY row_number() OVER (PARTITION BY contract, delegate ORDER BY block_number DESC, log_index DESC) = 1"""
+CURRENT_DELEGATES_SQL = f"""WITH {duck.live_mainnet_ctes()},
+dc AS (
+  SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS delegator, {duck.addr('topics[4]')} AS delegate,
+         block_number, log_index
+  FROM live WHERE event_name = 'DelegateChanged')
+SELECT contract, delegator, delegate, block_number AS since_block FROM dc
+QUALIFY row_number() OVER (PARTITION BY contract, delegator ORDER BY block_number DESC, log_index DESC) = 1"""
+VOTE_CHECKPOINTS_SQL = f"""WITH {duck.live_mainnet_ctes()},
+dv AS (
+  SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS delegate, block_number, log_index,
+         {duck.uint256(duck.word(1))}::VARCHAR AS votes
+  FROM live WHERE event_name = 'DelegateVotesChanged'),
+per_block AS (
+  SELECT * FROM dv QUALIFY row_number() OVER (PARTITION BY contract, delegate, block_number ORDER BY log_index DESC) = 1)
+SELECT contract, delegate,
+       (row_number() OVER (PARTITION BY contract, delegate ORDER BY block_number) - 1)::INTEGER AS pos,
+       block_number AS from_block, votes
+FROM per_block"""
+NUM_CHECKPOINTS_SQL = f"""WITH {duck.live_mainnet_ctes()}
+SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS delegate, count(DISTINCT block_number) AS checkpoints
+FROM live WHERE event_name = 'DelegateVotesChanged' GROUP BY ALL"""
+PAST_VOTES_SQL = f"""WITH {duck.live_mainnet_ctes(prefix='m_')}, {duck.live_l2_ctes(prefix='b_')},
+dv AS (
+  SELECT 'ethereum-mainnet' AS network, lower(address) AS contract, {duck.addr('topics[2]')} AS account,
+         block_number, log_index, {duck.uint256(duck.word(1))}::VARCHAR AS votes
+  FROM m_live WHERE event_name = 'DelegateVotesChanged'
+  UNION ALL
+  SELECT 'base-mainnet', lower(address), {duck.addr('topics[2]')}, block_number, log_index, {duck.uint256(duck.word(1))}::VARCHAR
+  FROM b_live WHERE event_name = 'DelegateVotesChanged'),
+pr AS (SELECT probe_id, network, lower(contract) AS contract, lower(account) AS account, block_number FROM state_probes WHERE account IS NOT NULL),
+hit AS (
+  SELECT pr.probe_id, dv.votes FROM pr JOIN dv
+    ON dv.network = pr.network AND dv.contract = pr.contract AND dv.account = pr.account AND dv.block_number <= pr.block_number
+  QUALIFY row_number() OVER (PARTITION BY pr.probe_id ORDER BY dv.block_number DESC, dv.log_index DESC) = 1)
+SELECT pr.probe_id, pr.account, pr.block_number, coalesce(hit.votes, '0') AS votes FROM pr LEFT JOIN hit USING (probe_id)"""
+PAST_TOTAL_SUPPLY_SQL = f"""WITH {duck.live_mainnet_ctes(prefix='m_')}, {duck.live_l2_ctes(prefix='b_')},
+tr AS (
+  SELECT 'ethereum-mainnet' AS network, * FROM ({duck.transfer_rows('m_live')})
+  UNION ALL SELECT 'base-mainnet' AS network, * FROM ({duck.transfer_rows('b_live')})),
+moves AS (
+  SELECT network, contract, block_number,
+         (CASE WHEN "from" = {duck.ZERO} THEN v ELSE 0::BIGNUM END) - (CASE WHEN "to" = {duck.ZERO} THEN v ELSE 0::BIGNUM END) AS d
+  FROM tr WHERE "from" = {duck.ZERO} OR "to" = {duck.ZERO}),
+pr AS (SELECT probe_id, network, lower(contract) AS contract, block_number FROM state_probes WHERE account IS NULL)
+SELECT pr.probe_id, pr.block_number, coalesce(sum(moves.d), 0::BIGNUM)::VARCHAR AS supply
+FROM pr LEFT JOIN moves ON moves.network = pr.network AND moves.contract = pr.contract AND moves.block_number <= pr.block_number
+GROUP BY pr.probe_id, pr.block_number"""

@@ -179,3 +179,10 @@ def function_calls_daily(spark: SparkSession, root: str) -> DataFrame:
         C.utc_day(F.col("landed_at")).alias("day"),
         F.coalesce(function_name(F.col("sighash"), specs), F.lit("unknown")).alias("function_name"),
     ).agg(F.count(F.lit(1)).alias("calls"), F.countDistinct(F.lower("from")).alias("callers"))
+
+
+# DuckDB statement of label_transactions, for cross-checking.
+LABEL_TRANSACTIONS_SQL = """WITH one AS (
+  SELECT * FROM chain_txs QUALIFY row_number() OVER (PARTITION BY transaction_hash ORDER BY landed_at DESC) = 1)
+SELECT one.transaction_hash, one.block_number, one.sighash, f.function_name
+FROM one LEFT JOIN function_specs f ON lower(one.sighash) = lower(f.selector)"""
