@@ -208,6 +208,10 @@ class EventIndexer:
         rows = self.signed_rows(upto)
         if where is not None:
             rows = rows.where(where)
+        return self._collapse(rows)
+
+    @staticmethod
+    def _collapse(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*IDENTITY)
             .agg(F.sum("sign").alias("__net"), F.max(F.when(F.col("sign") > 0, F.col("landed_at"))).alias("arrival"))
@@ -308,21 +312,28 @@ class EventIndexer:
             keys = new_rows.select("block_number", "log_index")
         # Live rows that can change: at this batch's keys, or reached by a due signal's cut.
         bounds = keys.agg(F.min("block_number"), F.max("block_number")).first()
-        reach = F.lit(False)
+        # Live rows that can change, read narrowly: every row of an identity shares
+        # its key and its block time, so rows are cut down to the batch's keys (by
+        # block range, then a semi-join) or to a due signal's reach before the
+        # signs are summed.
+        at_keys = self.spark.createDataFrame([], self.live_rows(prev).schema)
         if bounds[0] is not None:
-            reach = reach | F.col("block_number").between(bounds[0], bounds[1])
+            near = F.col("block_number").between(bounds[0], bounds[1])
+            at_keys = self._collapse(self.signed_rows(prev).where(near).join(keys, key_cols, "left_semi"))
+        at_keys = at_keys.persist()
+        retracted = self.spark.createDataFrame([], at_keys.schema)
         if due:
             cut = min(s.rollback_timestamp for s in due)
-            reach = reach | ((F.col("yyyymm") >= F.lit(_month(cut))) & (F.unix_seconds("timestamp") > F.lit(cut)))
-        live = self.live_rows(prev, reach).persist()
-        at_keys = live.join(keys, key_cols, "left_semi")
-        retract = F.lit(False)
-        for s in due:
-            # a signal retracts rows that landed before it and whose block is after its cut
-            retract = retract | (
-                (F.unix_seconds("timestamp") > F.lit(s.rollback_timestamp)) & (F.unix_micros("arrival") < F.lit(s.signaled_at_us))
-            )
-        retracted = live.where(retract).join(keys, key_cols, "left_anti")
+            reach = (F.col("yyyymm") >= F.lit(_month(cut))) & (F.unix_seconds("timestamp") > F.lit(cut))
+            retract = F.lit(False)
+            for s in due:
+                # a signal retracts rows that landed before it and whose block is after its cut
+                retract = retract | (
+                    (F.unix_seconds("timestamp") > F.lit(s.rollback_timestamp))
+                    & (F.unix_micros("arrival") < F.lit(s.signaled_at_us))
+                )
+            retracted = self._collapse(self.signed_rows(prev).where(reach)).where(retract).join(keys, key_cols, "left_anti")
+        live = at_keys
         changes = (
             new_rows.withColumn("sign", F.lit(1))
             .unionByName(at_keys.withColumn("sign", F.lit(-1)))
