@@ -52,6 +52,7 @@ from tokenlake.sources import tables as TB
 from tokenlake.sources.config import METADATA_COLUMNS, ZERO_ADDRESS, EventSpec, Signal
 from tokenlake.sources.sinks import event_table_schema
 
+ROWS_PER_TASK = 1_000_000
 IDENTITY = ["event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp", "args_json"]
 STATUS = T.StructType(
     [
@@ -346,7 +347,12 @@ class EventIndexer:
             .where(F.col("sign") != 0)
             .persist()
         )
-        touched = {r["event_name"] for r in changes.select("event_name").distinct().collect()}
+        counts = {r["event_name"]: r["n"] for r in changes.groupBy("event_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        touched = set(counts)
+        # Size the batch's writes to its changes: a few hundred rows need one task
+        # per table, a large batch gets one task per ROWS_PER_TASK rows.
+        stored = changes
+        changes = stored.coalesce(max(1, -(-sum(counts.values()) // ROWS_PER_TASK)))
         # The batch's table writes are independent jobs; Spark runs them side by
         # side when they are submitted from several threads. The status row,
         # which commits the batch, is written only after all of them succeed.
@@ -358,7 +364,7 @@ class EventIndexer:
             for f in [pool.submit(w) for w in writes]:
                 f.result()
         self._write_status(batch_id, source_batch, high, state, applied, due)
-        for df in (changes, live, new_rows, keys):
+        for df in (stored, live, new_rows, keys):
             df.unpersist()
 
     # ----- writing ------------------------------------------------------
