@@ -89,3 +89,23 @@ def test_l2_stream_equals_batch(spark, small_dir, tmp_path):
     ix = EventIndexer(ctx, f"{base}/tables")
     ix.run(landing, f"{base}/checkpoint", 6)
     assert norm(ix.live_events()) == norm(generic_events(live_logs(ctx), ctx.specs))
+
+
+def test_manual_rollback_is_idempotent(spark, small_dir, tmp_path):
+    base = str(tmp_path)
+    landing = land(spark, f"{small_dir}/chain_logs.parquet", "landed_at", f"{base}/landing")
+    ctx = TokenContext.load(spark, small_dir, "token_events")
+    ix = EventIndexer(ctx, f"{base}/tables")
+    ix.run(landing, f"{base}/checkpoint", 12)
+    cut = ix.live_events().agg(F.percentile_approx(F.unix_seconds("timestamp"), 0.5)).first()[0]
+    before = ix.live_events().count()
+    ix.rollback_after(None)
+    ix.rollback_after(0)
+    assert ix.live_events().count() == before
+    ix.rollback_after(cut)
+    after = ix.live_events()
+    assert after.where(F.unix_seconds("timestamp") > cut).count() == 0
+    assert after.count() == ix.live_events().where(F.unix_seconds("timestamp") <= cut).count() > 0
+    kept = after.count()
+    ix.rollback_after(cut)
+    assert ix.live_events().count() == kept

@@ -290,6 +290,24 @@ class EventIndexer:
         finally:
             batch.unpersist()
 
+    def rollback_after(self, cut: int | None, announced_us: int | None = None) -> None:
+        """Retract, as one committed batch, live rows whose block time is after ``cut`` (epoch seconds).
+
+        A manual rollback to a saved position: rows that landed before
+        ``announced_us`` (default: after everything landed so far) are
+        cancelled with -1 rows; a null or 0 cut changes nothing, and running
+        it twice retracts nothing the second time.
+        """
+        if cut in (None, 0):
+            return
+        state = self.committed()
+        at = announced_us if announced_us is not None else (state.high_us or 0) + 1
+        ids = [s.signal_id for s in self.ctx.signals]
+        manual = Signal(min(ids + [0]) - 1, self.ctx.stream.network, at, int(cut), None)
+        self.ctx.signals.append(manual)
+        empty = self.spark.createDataFrame([], self.source_schema())
+        self._apply(empty, state.batch_id + 1, state.source_batch, state, max(at, state.high_us or 0))
+
     def drain(self) -> None:
         """Apply every known signal not applied yet, as one more committed batch with no new rows."""
         state = self.committed()
