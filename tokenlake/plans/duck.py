@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to cross-check the Spark jobs.
+"""DuckDB statements of the same results as the Spark jobs, used to cross-check them.
 
 The statements run over the same parquet tables registered as views under
 their names. They state each result independently of the Spark code: the
