@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same
-from tokenlake.plans import decoding, quality, state, transactions
+from tokenlake.plans import analytics, decoding, quality, state, transactions
 
 CASES = [
     (decoding.decode_transfer, decoding.DECODE_TRANSFER_SQL),
@@ -21,6 +21,14 @@ CASES = [
     (decoding.route_events, decoding.ROUTE_EVENTS_SQL),
     (transactions.label_transactions, transactions.LABEL_TRANSACTIONS_SQL),
     (quality.rollback_retractions, quality.ROLLBACK_RETRACTIONS_SQL),
+    (analytics.balance_history, analytics.BALANCE_HISTORY_SQL),
+    (analytics.holder_counts_daily, analytics.HOLDER_COUNTS_DAILY_SQL),
+    (analytics.supply_changes_daily, analytics.SUPPLY_CHANGES_DAILY_SQL),
+    (analytics.repeat_claimants, analytics.REPEAT_CLAIMANTS_SQL),
+    (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
+    (quality.ingest_lag_daily, quality.INGEST_LAG_DAILY_SQL),
+    (quality.contract_activity_monthly, quality.CONTRACT_ACTIVITY_MONTHLY_SQL),
+    (quality.reorg_report, quality.REORG_REPORT_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators.sequence import global_rank, global_running_sum, scalar
+from tokenlake.plans import duck
 from tokenlake.plans.state import (
     allowances,
     balances,
@@ -376,3 +377,43 @@ def daily_activity_trend(spark: SparkSession, root: str) -> DataFrame:
         F.regr_r2("y", "x").alias("r2"),
     )
 
+
+
+# DuckDB statements of the same results, for cross-checking.
+_TR = f"""WITH {duck.live_mainnet_ctes()},
+tr AS ({duck.transfer_rows()}),
+legs AS (
+  SELECT "to" AS account, timestamp::DATE AS day, v AS amt FROM tr WHERE "to" <> {duck.ZERO}
+  UNION ALL SELECT "from", timestamp::DATE, 0::BIGNUM - v FROM tr WHERE "from" <> {duck.ZERO})"""
+BALANCE_HISTORY_SQL = f"""{_TR},
+daily AS (SELECT account, day, sum(amt) AS delta FROM legs GROUP BY ALL)
+SELECT account, day, delta::VARCHAR AS delta,
+       sum(delta) OVER (PARTITION BY account ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::VARCHAR AS balance
+FROM daily"""
+HOLDER_COUNTS_DAILY_SQL = f"""{_TR},
+daily AS (SELECT account, day, sum(amt) AS delta FROM legs GROUP BY ALL),
+bal AS (
+  SELECT account, day, sum(delta) OVER (PARTITION BY account ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM daily),
+span AS (SELECT unnest(range((SELECT min(day) FROM daily), (SELECT max(day) FROM daily) + 1, INTERVAL 1 DAY))::DATE AS day),
+grid AS (SELECT span.day, a.account FROM span CROSS JOIN (SELECT DISTINCT account FROM daily) a),
+at_day AS (SELECT g.day, g.account, bal.b FROM grid g ASOF LEFT JOIN bal ON g.account = bal.account AND g.day >= bal.day),
+firsts AS (SELECT account, min(day) AS day FROM daily GROUP BY account)
+SELECT span.day,
+       (SELECT count(*) FROM at_day WHERE at_day.day = span.day AND at_day.b > 0::BIGNUM) AS holders,
+       (SELECT count(*) FROM firsts WHERE firsts.day = span.day) AS new_holders
+FROM span"""
+SUPPLY_CHANGES_DAILY_SQL = f"""WITH {duck.live_mainnet_ctes()},
+tr AS ({duck.transfer_rows()}),
+d AS (
+  SELECT timestamp::DATE AS day,
+         coalesce(sum(v) FILTER (WHERE "from" = {duck.ZERO}), 0::BIGNUM) AS minted,
+         coalesce(sum(v) FILTER (WHERE "to" = {duck.ZERO}), 0::BIGNUM) AS burned
+  FROM tr WHERE "from" = {duck.ZERO} OR "to" = {duck.ZERO} GROUP BY 1)
+SELECT day, minted::VARCHAR AS minted, burned::VARCHAR AS burned,
+       sum(minted - burned) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::VARCHAR AS supply
+FROM d"""
+REPEAT_CLAIMANTS_SQL = f"""WITH {duck.live_mainnet_ctes()},
+cl AS (SELECT {duck.addr('topics[2]')} AS claimant, {duck.uint256(duck.word(0))} AS amount, block_number FROM live WHERE event_name = 'Claim')
+SELECT claimant, count(*) AS claims, sum(amount)::VARCHAR AS amount, min(block_number) AS first_block, max(block_number) AS last_block
+FROM cl GROUP BY claimant HAVING count(*) >= 2"""

@@ -195,14 +195,53 @@ spec AS (
   SELECT event_name, topic0, len(list_filter(params, lambda p: p.indexed)) AS n_idx,
          len(list_filter(params, lambda p: NOT p.indexed)) AS n_data FROM event_specs),
 cand AS (
-  SELECT l.*, s.event_name FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
+  SELECT l.*, s.event_name, row_number() OVER () AS rid FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
   WHERE lower(l.address) = (SELECT c FROM cfg) AND l.block_number >= (SELECT fb FROM cfg)
     AND len(topics) = 1 + n_idx
     AND list_bool_and(list_transform(topics, lambda t: coalesce(regexp_full_match(t, '0x[0-9a-fA-F]{64}'), false)))
     AND coalesce(regexp_full_match(data, '0x[0-9a-fA-F]*'), false) AND length(data) >= 2 + 64 * n_data),
 hit AS (
   SELECT cand.*, sig.signal_id FROM cand JOIN sig ON sig.signaled_at > cand.landed_at AND cand.block_timestamp > sig.rollback_timestamp
-  QUALIFY row_number() OVER (PARTITION BY cand.block_number, cand.log_index, cand.landed_at, cand.block_hash, cand.data
-                             ORDER BY sig.signaled_at, sig.signal_id) = 1)
+  QUALIFY row_number() OVER (PARTITION BY cand.rid ORDER BY sig.signaled_at, sig.signal_id) = 1)
 SELECT signal_id, first(event_name) AS event_name, block_number, log_index, max(transaction_hash) AS transaction_hash, count(*) AS copies
 FROM hit GROUP BY signal_id, block_number, log_index"""
+DUPLICATE_DELIVERIES_SQL = """SELECT landed_at::DATE AS day, count(*) AS rows,
+       count(DISTINCT (block_number, block_hash, block_timestamp, address, topic0, topics, data, transaction_hash,
+                       log_index, transaction_index, landed_at)) AS distinct_rows,
+       count(DISTINCT (block_hash, log_index)) AS distinct_logs,
+       count(DISTINCT (block_number, log_index)) AS distinct_positions
+FROM chain_logs GROUP BY 1"""
+INGEST_LAG_DAILY_SQL = """WITH lag AS (
+  SELECT make_timestamp(block_timestamp * 1000000)::DATE AS day,
+         epoch_us(landed_at) - block_timestamp * 1000000 AS lag_us FROM chain_logs)
+SELECT day, count(*) AS rows, quantile_disc(lag_us, 0.5) / 1e6 AS lag_p50, max(lag_us) / 1e6 AS lag_max,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS late_rows
+FROM lag GROUP BY day"""
+CONTRACT_ACTIVITY_MONTHLY_SQL = """WITH spec AS (SELECT topic0, event_name FROM event_specs),
+one AS (SELECT * FROM chain_logs QUALIFY row_number() OVER (PARTITION BY block_hash, log_index ORDER BY landed_at DESC) = 1)
+SELECT lower(address) AS contract,
+       (year(make_timestamp(block_timestamp * 1000000)) * 100 + month(make_timestamp(block_timestamp * 1000000)))::INTEGER AS yyyymm,
+       count(*) AS logs, count(DISTINCT transaction_hash) AS transactions,
+       count(*) FILTER (WHERE topic0 = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 3) AS erc20_transfers,
+       count(*) FILTER (WHERE topic0 = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 4) AS nft_transfers,
+       count(*) FILTER (WHERE topic0 IS NULL OR topic0 NOT IN (SELECT topic0 FROM spec)) AS unknown
+FROM one GROUP BY 1, 2"""
+REORG_REPORT_SQL = """WITH raw AS (
+  SELECT 'ethereum-mainnet' AS network, block_number, block_hash, block_timestamp AS time, landed_at AS arrival FROM chain_logs
+  UNION ALL
+  SELECT 'base-mainnet', header.number, header.hash, header.timestamp, received_at FROM chain_blocks),
+rows_ AS (SELECT *, row_number() OVER () AS rid FROM raw),
+sig AS (SELECT * FROM fork_signals WHERE coalesce(rollback_timestamp, 0) <> 0),
+hit AS (
+  SELECT r.*, s.signal_id FROM rows_ r JOIN sig s
+    ON s.network = r.network AND s.signaled_at > r.arrival AND r.time > s.rollback_timestamp
+  QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY s.signaled_at, s.signal_id) = 1),
+last AS (
+  SELECT network, block_number, arg_max(block_hash, arrival) AS last_hash FROM rows_ GROUP BY ALL),
+per AS (
+  SELECT h.signal_id, count(*) AS retracted_rows, count(DISTINCT h.block_number) AS retracted_blocks,
+         count(DISTINCT h.block_number) FILTER (WHERE h.block_hash <> l.last_hash) AS orphaned_blocks
+  FROM hit h JOIN last l USING (network, block_number) GROUP BY h.signal_id)
+SELECT f.signal_id, f.network, coalesce(retracted_rows, 0) AS retracted_rows,
+       coalesce(retracted_blocks, 0) AS retracted_blocks, coalesce(orphaned_blocks, 0) AS orphaned_blocks
+FROM fork_signals f LEFT JOIN per USING (signal_id)"""
