@@ -417,3 +417,23 @@ REPEAT_CLAIMANTS_SQL = f"""WITH {duck.live_mainnet_ctes()},
 cl AS (SELECT {duck.addr('topics[2]')} AS claimant, {duck.uint256(duck.word(0))} AS amount, block_number FROM live WHERE event_name = 'Claim')
 SELECT claimant, count(*) AS claims, sum(amount)::VARCHAR AS amount, min(block_number) AS first_block, max(block_number) AS last_block
 FROM cl GROUP BY claimant HAVING count(*) >= 2"""
+LARGE_TRANSFERS_SQL = f"""WITH {duck.live_mainnet_ctes()},
+tr AS ({duck.transfer_rows()})
+SELECT block_number, log_index, timestamp, "from", "to", v::VARCHAR AS value,
+       CASE WHEN "from" = {duck.ZERO} THEN 'mint' WHEN "to" = {duck.ZERO} THEN 'burn' ELSE 'transfer' END AS kind
+FROM tr WHERE v >= '1000000000000000000000000'::BIGNUM"""
+UNLIMITED_APPROVALS_SQL = f"""WITH {duck.live_mainnet_ctes()},
+ap AS (
+  SELECT lower(address) AS contract, {duck.addr('topics[2]')} AS owner, {duck.addr('topics[3]')} AS spender,
+         {duck.uint256(duck.word(0))}::VARCHAR AS allowance, block_number, log_index
+  FROM live WHERE event_name = 'Approval'),
+latest AS (SELECT * FROM ap QUALIFY row_number() OVER (PARTITION BY contract, owner, spender ORDER BY block_number DESC, log_index DESC) = 1)
+SELECT spender, count(*) AS owners, min(block_number) AS first_block, max(block_number) AS last_block
+FROM latest WHERE allowance = '{2**256 - 1}' GROUP BY spender"""
+DELEGATION_FLOWS_MONTHLY_SQL = f"""WITH {duck.live_mainnet_ctes()},
+dc AS (
+  SELECT (year(make_timestamp(block_timestamp * 1000000)) * 100 + month(make_timestamp(block_timestamp * 1000000)))::INTEGER AS yyyymm,
+         {duck.addr('topics[2]')} AS delegator, {duck.addr('topics[3]')} AS from_delegate, {duck.addr('topics[4]')} AS to_delegate
+  FROM live WHERE event_name = 'DelegateChanged')
+SELECT yyyymm, from_delegate, to_delegate, count(*) AS moves, count(DISTINCT delegator) AS delegators
+FROM dc WHERE from_delegate <> to_delegate GROUP BY ALL"""

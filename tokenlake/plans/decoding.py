@@ -289,3 +289,16 @@ r AS (SELECT one.*, spec.event_name, spec.n_idx, spec.n_data FROM one LEFT JOIN
 SELECT coalesce(event_name, 'unknown') AS route, count(*) AS routed,
        count(*) FILTER (WHERE event_name IS NOT NULL AND NOT ({duck.VALID_CONDITION})) AS rejected
 FROM r GROUP BY 1"""
+FILTER_BLOCK_RANGE_SQL = """WITH cfg AS (SELECT lower(contract) AS c, from_block AS fb FROM watched_contracts WHERE stream_id = 'token_events'),
+r AS (SELECT block_number, block_number >= (SELECT fb FROM cfg) AS kept FROM chain_logs WHERE lower(address) = (SELECT c FROM cfg)),
+sides AS (SELECT * FROM (VALUES ('kept', true), ('dropped', false)) t(side, kept))
+SELECT sides.side, count(r.block_number) AS rows, min(r.block_number) AS min_block, max(r.block_number) AS max_block
+FROM sides LEFT JOIN r ON r.kept = sides.kept GROUP BY sides.side"""
+UINT256_AMOUNTS_SQL = f"""WITH cfg AS (SELECT lower(contract) AS c FROM watched_contracts WHERE stream_id = 'token_events'),
+{duck.SPEC_CTE},
+cand AS (
+  SELECT l.*, s.n_idx, s.n_data FROM chain_logs l JOIN spec s ON l.topic0 = s.topic0
+  WHERE s.event_name IN ('Transfer', 'Approval') AND lower(l.address) = (SELECT c FROM cfg)),
+words AS (SELECT DISTINCT lower(substr(data, 3, 64)) AS word FROM cand WHERE {duck.VALID_CONDITION}),
+v AS (SELECT word, {duck.uint256('word')}::VARCHAR AS value FROM words)
+SELECT word, value, length(value)::INTEGER AS digits, length(value) <= 38 AS fits_decimal38 FROM v"""

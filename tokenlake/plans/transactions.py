@@ -186,3 +186,10 @@ LABEL_TRANSACTIONS_SQL = """WITH one AS (
   SELECT * FROM chain_txs QUALIFY row_number() OVER (PARTITION BY transaction_hash ORDER BY landed_at DESC) = 1)
 SELECT one.transaction_hash, one.block_number, one.sighash, f.function_name
 FROM one LEFT JOIN function_specs f ON lower(one.sighash) = lower(f.selector)"""
+FUNCTION_CALLS_DAILY_SQL = """WITH one AS (
+  SELECT * FROM chain_txs
+  WHERE lower("to") = (SELECT lower(contract) FROM watched_contracts WHERE stream_id = 'token_events')
+  QUALIFY row_number() OVER (PARTITION BY transaction_hash ORDER BY landed_at) = 1)
+SELECT landed_at::DATE AS day, coalesce(f.function_name, 'unknown') AS function_name,
+       count(*) AS calls, count(DISTINCT lower(one."from")) AS callers
+FROM one LEFT JOIN function_specs f ON lower(one.sighash) = lower(f.selector) GROUP BY 1, 2"""

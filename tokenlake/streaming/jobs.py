@@ -141,7 +141,10 @@ def dedup_logs(spark: SparkSession, landing: str, work: str, files_per_batch: in
         first = (
             batch.groupBy("block_hash", "log_index")
             .agg(
-                F.min_by(F.struct("block_number", F.lower("address").alias("address"), "topic0", "transaction_hash", "landed_at"), "landed_at").alias("f")
+                # earliest arrival first; copies landing at the same instant are ordered by their fields
+                F.min(
+                    F.struct("landed_at", "block_number", F.lower("address").alias("address"), "topic0", "transaction_hash")
+                ).alias("f")
             )
             .select("block_hash", "log_index", "f.block_number", "f.address", "f.topic0", "f.transaction_hash", F.col("f.landed_at").alias("first_landed_at"))
         )
