@@ -66,7 +66,8 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        return pa.array([encoder.decode_bytes(x or []) for x in lists.to_pylist()], pa.binary())
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array([encoder.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return joined(ids)
 

@@ -101,8 +101,8 @@ def learn_limits(measured: DataFrame) -> DataFrame:
     )
     merged = lambda df, prefix: df.agg(F.sum("n").alias(f"{prefix}_n"), *[F.kll_merge_agg_double(n).alias(f"{prefix}_{n}") for n in names])
     langs = merged(groups.groupBy(F.col("lang").alias("of_lang")), "lang")
-    corpus = merged(groups.groupBy(F.lit(0).alias("whole")), "corpus")
-    known = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("whole", F.lit(0)).join(corpus, "whole")
+    corpus = merged(groups.groupBy((F.col("n") > 0).alias("whole")), "corpus")
+    known = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("whole", F.col("n") > 0).join(corpus, "whole")
     limits = []
     for name in names:
         sketch = (
