@@ -18,8 +18,7 @@ from tokenlake.sources.config import ZERO_ADDRESS
 from tokenlake.sources.workspace import ensure_checkpoint_dir
 
 DAMPING = 0.85
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-13
+TOLERANCE = 1e-12
 
 
 def _zero():
@@ -45,18 +44,19 @@ def _edges(tr: DataFrame) -> DataFrame:
     return tr.where((F.col("from") != _zero()) & (F.col("to") != _zero()) & (F.col("from") != F.col("to")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, label: the smallest node of its undirected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Rounds grow with the logarithm of the diameter, not the diameter.
+    Labels only ever fall, so the loop ends, and it ends with exact components.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     und = edges.select(F.col("src"), F.col("dst")).unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = _cut(und)
     labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         pushed = und.join(labels, und["src"] == labels["node"]).select(und["dst"].alias("node"), labels["label"])
         step = _cut(labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
         hop = step.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
@@ -71,8 +71,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +83,7 @@ def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("account"), F.col("label").alias("cluster"), "cluster_size")
 
 
-def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-             max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE) -> DataFrame:
     """node, score: stationary PageRank; ``weights`` is (src, dst, w). Mass of nodes without out-edges is spread evenly."""
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -94,7 +92,7 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING, tol
     trans = _cut(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     sinks = _cut(nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti"))
     rank = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    for _ in range(max_iterations):
+    while True:
         dangling = scalar(rank.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0)))) or 0.0
         flow = trans.join(rank, trans["src"] == rank["node"]).groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow")
@@ -107,8 +105,7 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING, tol
         delta = scalar(nxt.join(rank.withColumnRenamed("score", "old"), "node").agg(F.sum(F.abs(F.col("score") - F.col("old")))))
         rank = nxt
         if delta < tol:
-            break
-    return rank
+            return rank
 
 
 def transfer_pagerank(spark: SparkSession, root: str) -> DataFrame:
