@@ -35,9 +35,9 @@ def test_every_passage_is_encoded():
 
 
 def test_odd_rows(documents):
-    assert fit(documents([]).withColumn("quality", F.lit(1))) is None
+    assert fit(documents([]), documents([]).withColumn("quality", F.lit(1))) is None
     docs = documents([f"good text number {i}" for i in range(9)] + ["#$% " * 30] * 9 + [None, ""])
-    model = fit(docs.where("doc_id < 18").withColumn("quality", (F.col("doc_id") < 9).cast("int")))
+    model = fit(docs, docs.where("doc_id < 18").withColumn("quality", (F.col("doc_id") < 9).cast("int")))
     got = [r.s for r in docs.orderBy("doc_id").select(score(F.col("text"), model).alias("s")).collect()]
     assert min(got[:9]) > 0.5 > max(got[9:18]) and all(0 <= s <= 1 for s in got)
 

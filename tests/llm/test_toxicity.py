@@ -11,8 +11,8 @@ def model(documents):
     # Made-up insults for the test.
     calm = [f"A calm note about item {i}. {'abcdefgh'[i % 8]} thing you have there. It ends." for i in range(60)]
     rude = [f"A calm note about item {i}. {'abcdefgh'[i % 8]} zorgface you have there! It ends." for i in range(20)]
-    docs = documents(calm + rude).withColumn("toxic", (F.col("doc_id") >= 60).cast("int"))
-    return fit(docs)
+    docs = documents(calm + rude)
+    return fit(docs, docs.withColumn("toxic", (F.col("doc_id") >= 60).cast("int")))
 
 
 def test_finds_the_offending_sentence_in_a_long_text(documents, model):
@@ -25,9 +25,10 @@ def test_finds_the_offending_sentence_in_a_long_text(documents, model):
 
 
 def test_nothing_is_toxic_without_toxic_examples(documents):
-    weights = fit(documents(["a", "b"]).withColumn("toxic", F.lit(0)))
+    docs = documents(["a", "b"])
+    weights = fit(docs, docs.withColumn("toxic", F.lit(0)))
     assert documents(["a b c"]).select(score(F.col("text"), weights).score.alias("s")).first().s < 0.01
-    assert fit(documents([]).withColumn("toxic", F.lit(0))).max() == 0
+    assert fit(documents([]), docs.withColumn("toxic", F.lit(1))).max() == 0
 
 
 def test_held_out_documents(spark, data_dir):

@@ -35,3 +35,9 @@ def words_of(text: Column) -> Column:
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """doc_id, text and ``label`` (0 or 1) of at most ``size`` labelled documents, chosen by a hash of their ids."""
+    chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", label).orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(size)
+    return docs.select("doc_id", "text").join(materialize(chosen, "label-sample"), "doc_id")

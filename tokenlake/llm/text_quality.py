@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake.llm.fingerprints import BLANK, prefix_sums, runs, span_hashes, texts
-from tokenlake.llm.staging import read_table
+from tokenlake.llm.staging import labelled_sample, read_table
 
 # Labelled documents used to fit, chosen by a hash of their ids.
 SAMPLE = 4_000
@@ -113,16 +113,15 @@ def _packed(column: pa.Array) -> pa.Array:
     return pa.array([encode_passages(d).astype(np.float32).tobytes() for d in texts(column)], pa.binary())
 
 
-def fit(labelled: DataFrame, seed: int = 3) -> Classifier | None:
-    """Fit on at most ``SAMPLE`` rows of ``labelled`` (doc_id, text, quality); None if it lacks one of the labels."""
+def fit(docs: DataFrame, labels: DataFrame, seed: int = 3) -> Classifier | None:
+    """Fit on at most ``SAMPLE`` of ``docs`` with ``labels`` (doc_id, quality); None if one of the labels is missing."""
     passages = F.arrow_udf(_packed, "binary")
     rows = (
-        labelled.where(F.col("quality").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE)
-        .select("quality", passages(F.col("text").cast("binary")).alias("x"))
+        labelled_sample(docs, labels, "quality", SAMPLE)
+        .select("doc_id", "quality", passages(F.col("text").cast("binary")).alias("x"))
         .collect()
     )
+    rows.sort(key=lambda r: (r.doc_id, r.x))
     label = np.array([r.quality for r in rows], float)
     if len(set(label)) < 2:
         return None
@@ -152,6 +151,6 @@ def held_out(doc_id: Column) -> Column:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    found = docs.select("doc_id", score(F.col("text"), fit(labels.join(docs, "doc_id"))).alias("score"))
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    found = docs.select("doc_id", score(F.col("text"), fit(docs, labels)).alias("score"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenlake.llm.fingerprints import LOWER, prefix_sums, runs, span_hashes, texts
-from tokenlake.llm.staging import read_table
+from tokenlake.llm.staging import labelled_sample, read_table
 
 # Labelled documents used to fit, chosen by a hash of their ids.
-SAMPLE = 12_000
+SAMPLE = 5_000
 BUCKETS = 1 << 20
 # Words count as a whole and by their first bytes, which inflected and made-up forms share.
 PREFIXES = (4, 5, 6)
@@ -52,19 +52,18 @@ def _features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.stack(ids, 1) % np.uint64(BUCKETS)).astype(np.int32), np.searchsorted(ends, start, "right"), ends
 
 
-def fit(labelled: DataFrame) -> np.ndarray:
-    """Feature weights of a sentence, from ``labelled`` (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Feature weights of a sentence, from ``docs`` (doc_id, text) and their ``labels`` (doc_id, toxic).
 
     At most ``SAMPLE`` documents take part. Without a toxic one, nothing is toxic.
     """
     packed = F.arrow_udf(_pack, "binary")
     rows = (
-        labelled.where(F.col("toxic").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE)
-        .select("toxic", packed(F.col("text").cast("binary")).alias("words"))
+        labelled_sample(docs, labels, "toxic", SAMPLE)
+        .select("doc_id", "toxic", packed(F.col("text").cast("binary")).alias("words"))
         .collect()
     )
+    rows.sort(key=lambda r: (r.doc_id, r.words))
     weights = np.zeros(BUCKETS)
     toxic = np.array([r.toxic == 1 for r in rows], bool)
     if not toxic.any():
@@ -142,11 +141,6 @@ def score(text: Column, weights: np.ndarray) -> Column:
     return judge(text.cast("binary"))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Fit on the labelled ones of ``docs``."""
-    return fit(labels.select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id"))
-
-
 def held_out(doc_id: Column) -> Column:
     """The quarter of all documents whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
@@ -155,7 +149,7 @@ def held_out(doc_id: Column) -> Column:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity and the sentences that cause it."""
     docs = read_table(spark, root, "documents")
-    weights = fit_on_labels(docs, read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
+    weights = fit(docs, read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
     return docs.select("doc_id", score(F.col("text"), weights).alias("found")).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
