@@ -27,8 +27,9 @@ from tokenlake.plans.graph import connected_components
 
 SHINGLE = 5
 SIMILAR_PERCENT = 85
-# A pair at exactly this similarity shares no band once in 38,000 times; closer pairs far less often.
-BANDS, ROWS = 40, 9
+BANDS = 40
+# A pair at exactly the similarity asked for shares no band less often than this; closer pairs far less often still.
+MISSED = 1e-4
 RING = 1 << 20
 # Documents compared at once; a larger group is compared block by block.
 BLOCK = 1_000
@@ -49,9 +50,17 @@ def shingles(data: np.ndarray) -> np.ndarray:
     return out[np.append(True, out[1:] != out[:-1])]
 
 
-def _ring() -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """Signature coordinates per band: as many as keep missed pairs below ``MISSED``."""
+    rows = 1
+    while (1 - (percent / 100) ** (rows + 1)) ** BANDS < MISSED:
+        rows += 1
+    return rows
+
+
+def _ring(width: int) -> np.ndarray:
     order = np.random.default_rng(23).permutation(RING).astype(np.uint32)
-    return sliding_window_view(np.append(order, order[: BANDS * ROWS]), BANDS * ROWS)
+    return sliding_window_view(np.append(order, order[:width]), width)
 
 
 def signature(shingle_set: np.ndarray, ring: np.ndarray) -> np.ndarray:
@@ -59,9 +68,9 @@ def signature(shingle_set: np.ndarray, ring: np.ndarray) -> np.ndarray:
     return np.min([ring[places[i : i + 128]].min(0) for i in range(0, len(places), 128)], 0)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """doc_id, text -> doc_id, n_shingles, two halves of the set's digest, one hash per band."""
-    ring = _ring()
+    ring = _ring(BANDS * rows)
     salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         counts, first, second, bands = [], [], [], []
@@ -72,7 +81,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             second.append(int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)))
             if len(found):
                 value = salt.copy()
-                for part in signature(found, ring).reshape(BANDS, ROWS).T:
+                for part in signature(found, ring).reshape(BANDS, rows).T:
                     value = mix(value + part)
                 bands.append(value.view(np.int64))
             else:
@@ -85,7 +94,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(sets: list[np.ndarray]) -> np.ndarray:
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the smallest position it is linked with, directly or through others."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -103,7 +112,7 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((n, step), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         shared += part @ part.T
-    link = 100 * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes - shared)
+    link = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(link, True)
     label = np.arange(n)
     while True:
@@ -114,12 +123,12 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
         label = lower
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Rows of (key, node, text), sorted by key -> links (src, dst) that connect what is similar."""
 
     def links(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.array(nodes, np.int64)
-        to = ids[_linked(sets)]
+        to = ids[_linked(sets, percent)]
         differ = ids != to
         return pa.RecordBatch.from_arrays([pa.array(ids[differ]), pa.array(to[differ])], names=["src", "dst"])
 
@@ -146,16 +155,16 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
     return connected_components(members, edges)
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id of the group) for every row of ``docs``.
 
     Texts are linked when their sets of 5-word shingles have a Jaccard
-    similarity of 0.85 or more, and groups follow links. Upper-case ASCII
+    similarity of ``percent`` hundredths or more, and groups follow links. Upper-case ASCII
     letters count as lower case. A missing or blank text is alone.
     """
     plain = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = materialize(
-        plain.mapInArrow(_sketch, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"), "near-sketches"
+        plain.mapInArrow(lambda batches: _sketch(batches, band_rows(percent)), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"), "near-sketches"
     )
     content = ["digest_a", "digest_b", "n_shingles"]
     firsts = sketches.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("node"))
@@ -170,7 +179,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     tasks = placed.select("node", "label", "own", F.explode(others).alias("other"))
     tasks = tasks.select("node", F.concat_ws("/", "label", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
     compared = tasks.join(plain, F.col("node") == F.col("doc_id")).select("key", "node", "text").repartition("key").sortWithinPartitions("key")
-    links = materialize(compared.mapInArrow(_compare, "src long, dst long").distinct(), "near-links")
+    links = materialize(compared.mapInArrow(lambda batches: _compare(batches, percent), "src long, dst long").distinct(), "near-links")
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
 
     named = firsts.join(found, "node", "left").select(*content, F.coalesce("label", "node").alias("component_id"))
