@@ -180,8 +180,9 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
     mix, _ = fit_mix(docs, labelled, weights, whole)
     member = posteriors(mix, F.array(*_features(F.col("text"))))
     times = bind(member, lambda m: copies(F.col("doc_id"), rate(mix, m)))
-    placed = docs.select(F.expr("struct(*)").alias("row"), times.alias("times")).where("times > 0")
-    return placed.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
+    # An outer explode, because Spark would filter by the size of an inner one first and compute it twice.
+    placed = docs.select(F.expr("struct(*)").alias("row"), F.explode_outer(F.array_repeat(F.lit(1), times)).alias("copy"))
+    return placed.where("copy is not null").select("row.*")
 
 
 # The mix of a general corpus: well-formed text by language, and little noise.
