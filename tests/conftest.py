@@ -1,23 +1,10 @@
-import datetime as dt
-import math
 import os
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = (
-    "chain_logs",
-    "chain_txs",
-    "chain_blocks",
-    "fork_signals",
-    "event_specs",
-    "function_specs",
-    "watched_contracts",
-    "state_probes",
-    "events",
-)
+from table_compare import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -61,32 +48,3 @@ def duck(data_dir):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tokenlake-run-")
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return round(v, 9) if math.isfinite(v) else v
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
-    assert not diff, diff[:3]

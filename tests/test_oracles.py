@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from table_compare import assert_same
 from tokenlake.plans import analytics, decoding, quality, state, transactions
 
 CASES = [

@@ -67,3 +67,9 @@ def test_global_rank_and_running_sum(spark):
         want_cum[n] = cum
     assert all(r.rank == want_rank[r.node] for r in ranked)
     assert all(abs(r.cum - want_cum[r.node]) < 1e-9 for r in ranked)
+
+
+def test_global_rank_is_right_beyond_the_range_sample(spark):
+    rows = spark.range(0, 120_000, 1, 8).select(F.xxhash64("id").alias("score"), F.col("id").alias("node"), F.lit("x").alias("extra"))
+    ranked = global_rank(rows, [F.col("score"), F.col("node")], "rank", partitions=16).orderBy("score", "node")
+    assert [r["rank"] for r in ranked.select("rank").collect()] == list(range(1, 120_001))

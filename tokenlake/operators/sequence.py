@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenlake.sources.workspace import ensure_checkpoint_dir
+
 # Blocks per bucket: about two weeks of 12-second blocks.
 BLOCK_BUCKET = 100_000
 
@@ -110,6 +112,17 @@ def asof_last(
     return out.select(probe_id, *keys, block, F.coalesce("__v", "__prev").alias(value))
 
 
+def _ranges(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """``df`` in ``n`` ranges of ``order``, numbered in ``__part``.
+
+    Range boundaries come from a sample, so a second evaluation may draw others.
+    The rows are therefore stored once, and offsets and local positions both
+    read the same ranges.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in a total ``order`` over the whole DataFrame.
 
@@ -119,7 +132,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: in
     and rows are numbered within their range. ``order`` must be total.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    ranged = _ranges(df, order, n)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",
@@ -138,7 +151,7 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out:
     offsets from a prefix sum over per-partition totals.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    ranged = _ranges(df, order, n)
     totals = ranged.groupBy("__part").agg(F.sum(value).alias("__t"))
     offsets = totals.withColumn(
         "__offset",

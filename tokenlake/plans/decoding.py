@@ -125,7 +125,7 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
     """How the watched token's distinct logs route: per event (routed, rejected) and 'unknown'."""
     ctx = TokenContext.load(spark, root, MAIN_STREAM)
     logs = tables.chain_logs(spark, root).where(contract_match(F.col("address"), [ctx.stream.contract]))
-    df = _one_per_version(logs.transform(D.with_routing(ctx.specs)))
+    df = _one_per_version(logs.withColumn("first_topic", F.get("topics", 0)).transform(D.with_routing(ctx.specs, "first_topic")))
     return df.groupBy(F.coalesce("event_name", F.lit("unknown")).alias("route")).agg(
         F.count(F.lit(1)).alias("routed"), F.count("reason").alias("rejected")
     )
@@ -140,8 +140,11 @@ def filter_contracts(spark: SparkSession, root: str) -> DataFrame:
 def filter_topics(spark: SparkSession, root: str) -> DataFrame:
     """Landed logs of the watched contract whose first topic is registered, with the event name."""
     ctx = TokenContext.load(spark, root, MAIN_STREAM)
+    first = F.get("topics", 0)
+    # topic0 repeats the first topic but can be missing; it lets the scan skip most rows.
+    possible = D.topic_filter(F.col("topic0"), ctx.specs) | F.col("topic0").isNull()
     df = tables.chain_logs(spark, root).where(
-        D.topic_filter(F.col("topic0"), ctx.specs) & contract_match(F.col("address"), [ctx.stream.contract])
+        possible & D.topic_filter(first, ctx.specs) & contract_match(F.col("address"), [ctx.stream.contract])
     )
     return df.select(
         "block_number",
@@ -150,7 +153,7 @@ def filter_topics(spark: SparkSession, root: str) -> DataFrame:
         "transaction_hash",
         "topic0",
         "landed_at",
-        D.route(F.col("topic0"), ctx.specs).alias("event_name"),
+        D.route(first, ctx.specs).alias("event_name"),
     )
 
 
@@ -285,7 +288,7 @@ ROUTE_EVENTS_SQL = f"""WITH cfg AS (SELECT lower(contract) AS c FROM watched_con
 one AS (
   SELECT * FROM chain_logs WHERE lower(address) = (SELECT c FROM cfg)
   QUALIFY row_number() OVER (PARTITION BY block_hash, log_index ORDER BY landed_at DESC) = 1),
-r AS (SELECT one.*, spec.event_name, spec.n_idx, spec.n_data FROM one LEFT JOIN spec ON one.topic0 = spec.topic0)
+r AS (SELECT one.*, spec.event_name, spec.n_idx, spec.n_data FROM one LEFT JOIN spec ON one.topics[1] = spec.topic0)
 SELECT coalesce(event_name, 'unknown') AS route, count(*) AS routed,
        count(*) FILTER (WHERE event_name IS NOT NULL AND NOT ({duck.VALID_CONDITION})) AS rejected
 FROM r GROUP BY 1"""

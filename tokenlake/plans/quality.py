@@ -82,11 +82,12 @@ def contract_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
     specs = load_event_specs(spark, root)
     transfer = next(s.topic0 for s in specs if s.name == "Transfer")
     logs = tables.chain_logs(spark, root).select(
-        "block_hash", "log_index", "address", "block_timestamp", "transaction_hash", "topic0", "topics", "landed_at"
+        "block_hash", "log_index", "address", "block_timestamp", "transaction_hash", "topics", "landed_at"
     )
     one = latest_per(logs, ["block_hash", "log_index"], [F.col("landed_at").desc()])
-    is_transfer = F.col("topic0") == F.lit(transfer)
-    known = F.col("topic0").isin([s.topic0 for s in specs])
+    first = F.get("topics", 0)
+    is_transfer = first == F.lit(transfer)
+    known = first.isin([s.topic0 for s in specs])
     return one.groupBy(
         F.lower("address").alias("contract"), C.month_key(C.block_timestamp(F.col("block_timestamp"))).alias("yyyymm")
     ).agg(
@@ -94,7 +95,7 @@ def contract_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("transaction_hash").alias("transactions"),
         F.count(F.when(is_transfer & (F.size("topics") == 3), 1)).alias("erc20_transfers"),
         F.count(F.when(is_transfer & (F.size("topics") == 4), 1)).alias("nft_transfers"),
-        F.count(F.when(F.col("topic0").isNull() | ~known, 1)).alias("unknown"),
+        F.count(F.when(first.isNull() | ~known, 1)).alias("unknown"),
     )
 
 
@@ -222,9 +223,9 @@ one AS (SELECT * FROM chain_logs QUALIFY row_number() OVER (PARTITION BY block_h
 SELECT lower(address) AS contract,
        (year(make_timestamp(block_timestamp * 1000000)) * 100 + month(make_timestamp(block_timestamp * 1000000)))::INTEGER AS yyyymm,
        count(*) AS logs, count(DISTINCT transaction_hash) AS transactions,
-       count(*) FILTER (WHERE topic0 = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 3) AS erc20_transfers,
-       count(*) FILTER (WHERE topic0 = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 4) AS nft_transfers,
-       count(*) FILTER (WHERE topic0 IS NULL OR topic0 NOT IN (SELECT topic0 FROM spec)) AS unknown
+       count(*) FILTER (WHERE topics[1] = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 3) AS erc20_transfers,
+       count(*) FILTER (WHERE topics[1] = (SELECT topic0 FROM spec WHERE event_name = 'Transfer') AND len(topics) = 4) AS nft_transfers,
+       count(*) FILTER (WHERE topics[1] IS NULL OR topics[1] NOT IN (SELECT topic0 FROM spec)) AS unknown
 FROM one GROUP BY 1, 2"""
 REORG_REPORT_SQL = """WITH raw AS (
   SELECT 'ethereum-mainnet' AS network, block_number, block_hash, block_timestamp AS time, landed_at AS arrival FROM chain_logs
