@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tokenlake.llm import repeated_text
-from tokenlake.llm.repeated_text import remove_repeats
+from tokenlake.llm.repeated_text import remove_repeats, suffix_ranks
 
 
 def brute_force(texts, n=200):
@@ -40,3 +41,15 @@ def test_repeated_rows_and_no_rows(documents):
     same = [(1, "long enough " * 20), (1, "long enough " * 20), (1, "q" * 150)]
     assert sorted(r.n_removed for r in remove_repeats(documents(same)).collect()) == [0, 240, 240]
     assert remove_repeats(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("depth", [8, 13, 16, 200])
+def test_suffix_ranks_are_those_of_sorted_suffixes(depth):
+    draw = random.Random(depth)
+    part = bytes(draw.choices(b"ab", k=230))
+    for data in (b"", b"a", b"a" * 300, part, part + b"c" + part[:215] + b"\x00\x01" + part + b"d"):
+        # Ends compare like zero bytes within the first eight, which no passage of full length notices.
+        whole = range(max(0, len(data) - depth + 1))
+        rank = suffix_ranks(np.frombuffer(data, np.uint8), depth)[: len(whole)]
+        pieces = [data[i : i + depth] for i in whole]
+        assert [sorted(pieces).index(p) for p in pieces] == [sorted(rank.tolist()).index(r) for r in rank.tolist()]

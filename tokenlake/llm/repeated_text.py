@@ -11,9 +11,12 @@ into equal phrases, and compares phrases first:
 
 A phrase that occurs once settles all positions around it, and so does one
 whose surroundings are the same everywhere. Only where equal phrases stand in
-different surroundings are suffixes themselves compared. As only their first
-200 bytes matter, suffixes of equal rank are found by a hash of those bytes
-instead of by sorting.
+different surroundings are suffixes themselves compared, by a suffix array of
+those dictionary entries. Each passage of 200 bytes lies inside one entry, so
+the array is sorted that deep and no deeper, and the parse adds how often an
+entry is used. A phrase with thousands of different surroundings would make
+one large array; its suffixes are matched by a hash of their 200 bytes, spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -75,23 +78,50 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ranks(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For dictionary entries (phrase, uid, first, unsettled, bytes): the rank, entry and offset of each suffix."""
+def _passages(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of dictionary entries in turn; then where each passage starts in them, its entry and offset there."""
     content = table.column("bytes").to_pylist()
     data, size = np.frombuffer(b"".join(content), np.uint8), np.array([len(x) for x in content], np.int64)
     count = size - LENGTH + 1
     entry = np.repeat(np.arange(len(size)), count)
     offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    start = offset + np.repeat(np.cumsum(size) - size, count)
-    phrase = table.column("phrase").to_numpy().view(np.uint64)
-    return mix(span_hashes(prefix_sums(data), start, start + LENGTH) + mix(phrase)[entry]), entry, offset
+    return data, offset + np.repeat(np.cumsum(size) - size, count), entry, offset
+
+
+def suffix_ranks(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
+    """The place of each suffix of ``data`` in the order of their first ``depth`` (8 or more) bytes; equal ones share the first place.
+
+    Suffixes are sorted by 8 bytes, then by twice as many each time, using the
+    places of the suffixes further on; those that already stand alone stay put.
+    """
+    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)[: len(data)]
+    key = np.ascontiguousarray(words).view(">u8")[:, 0].astype(np.uint64)
+    rank, tied, reach = np.zeros(len(data), np.int64), np.arange(len(data)), 8
+    while len(tied):
+        order = np.argsort(key)
+        tied, key, group = tied[order], key[order], rank[tied[order]]
+        at = np.arange(len(tied))
+        opens = np.append(True, key[1:] != key[:-1])
+        first = np.maximum.accumulate(np.where(opens, at, 0))
+        group_first = np.maximum.accumulate(np.where(np.append(True, group[1:] != group[:-1]), at, 0))
+        rank[tied] = group + first - group_first
+        if reach >= depth:
+            break
+        alone = opens & np.append(opens[1:], True)
+        tied = tied[~alone]
+        step = min(reach, depth - reach)
+        beyond = np.append(rank, np.full(step, -1))[tied + step] + 1
+        key = rank[tied] * (len(data) + 1) + beyond
+        reach += step
+    return rank
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per suffix of the entries, for phrases with too many entries to compare in one task."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        rank, entry, offset = _ranks(table)
+        data, start, entry, offset = _passages(table)
+        rank = span_hashes(prefix_sums(data), start, start + LENGTH)
         start = table.column("first").to_numpy()[entry] + offset
         yield pa.RecordBatch.from_arrays(
             [pa.array(rank.view(np.int64)), pa.array(table.column("uid").to_numpy()[entry]), pa.array(start.astype(np.int32)),
@@ -104,7 +134,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entries sorted by phrase -> (uid, first, last) of unsettled suffixes that equal another entry's."""
 
     def equal(table: pa.Table) -> pa.RecordBatch:
-        rank, entry, offset = _ranks(table)
+        data, start, entry, offset = _passages(table)
+        rank = suffix_ranks(data)[start]
         order = np.argsort(rank, kind="stable")
         same = rank[order][1:] == rank[order][:-1]
         again = np.zeros(len(rank), bool)
