@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tokenlake.operators.changelog import collapse_signed_rows
-from tokenlake.operators.rollback import first_retracting_signal, is_retracted
+from tokenlake.operators.rollback import drop_retracted, first_retracting_signal, is_retracted
 from tokenlake.sources.config import Signal
 
 
@@ -27,6 +27,16 @@ def test_step_function_matches_brute_force(spark):
         assert r.s == want
 
 
+def test_thousands_of_signals_follow_the_same_rule(spark):
+    rng = random.Random(8)
+    signals = [Signal(i, "n", rng.randrange(0, 100_000), i // 3 + rng.randrange(1, 50), None) for i in range(2500)]
+    rows = [(rng.randrange(-10, 100_010), rng.randrange(0, 900)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "a long, t long").withColumn("ts", F.timestamp_micros("a"))
+    kept = drop_retracted(df, signals, "ts", "t").select("a", "t").collect()
+    assert sorted(map(tuple, kept)) == sorted(r for r in rows if not brute(*r, signals))
+    assert df.where(first_retracting_signal(F.col("a"), F.col("t"), signals).isNull()).count() == len(kept)
+
+
 def test_null_or_zero_cut_and_equal_time_keep_rows(spark):
     signals = [Signal(1, "n", 100, None, None), Signal(2, "n", 100, 0, None), Signal(3, "n", 100, 50, None)]
     df = spark.createDataFrame([(10, 50), (10, 51), (200, 99)], "a long, t long").withColumn("ts", F.timestamp_micros("a"))

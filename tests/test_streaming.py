@@ -55,6 +55,25 @@ def test_streamed_balances_equal_batch(mainnet):
     assert sorted(jobs.balances(ix).collect()) == sorted(want)
 
 
+def test_views_answer_sql(mainnet):
+    ix, _, _, ctx = mainnet
+    assert len(ix.create_views()) == len(ctx.specs)
+    got = ix.spark.sql(f"select `from`, `to`, value from {ix.prefix}_transfer").count()
+    assert got == live_logs(ctx).where("event_name = 'Transfer'").count() > 0
+
+
+def test_later_landings_first_give_the_same_tables(mainnet, tmp_path):
+    ix, landing, _, ctx = mainnet
+    again = EventIndexer(ctx, str(tmp_path))
+    again.ensure_tables()
+    for n, file in enumerate(sorted(glob.glob(f"{landing}/*.parquet"))[:-4:-1]):
+        again.process_batch(ix.spark.read.schema(ix.source_schema()).parquet(file), n)
+    rest = sorted(glob.glob(f"{landing}/*.parquet"))[:-3]
+    again.process_batch(ix.spark.read.schema(ix.source_schema()).parquet(*rest), 3)
+    again.drain()
+    assert norm(again.live_events()) == norm(ix.live_events())
+
+
 def test_restart_and_replay_add_nothing(mainnet):
     ix, landing, base, _ = mainnet
     before = ix.committed()

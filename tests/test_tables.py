@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tokenlake.plans import tables as TJ
 from tokenlake.plans.state import events_of
+from tokenlake.sources.sinks import write_monthly
 
 
 def test_ensure_event_tables_twice_changes_nothing(spark, small_dir, scratch_dir):
@@ -14,6 +15,7 @@ def test_ensure_event_tables_twice_changes_nothing(spark, small_dir, scratch_dir
     listing = sorted(os.listdir(scratch_dir))
     second = sorted(TJ.ensure_event_tables(spark, small_dir, scratch_dir).collect())
     assert first == second and sorted(os.listdir(scratch_dir)) == listing
+    assert spark.read.parquet(f"{scratch_dir}/tok_evt_transfer").count() == 0
     names = {r.table_name for r in first}
     assert "tok_evt_delegate_votes_changed" in names and len(names) == 14
     cols = [r.column_name for r in sorted(first) if r.table_name == "tok_evt_transfer"]
@@ -40,3 +42,12 @@ def test_compaction_keeps_exactly_the_live_rows(spark, small_dir, scratch_dir):
     per_month = {r.yyyymm: r["count"] for r in live.groupBy("yyyymm").count().collect()}
     assert all(r.rows_after == per_month.get(r.yyyymm, 0) for r in report)
     assert all(r.rows_before >= r.rows_after for r in report)
+    assert spark.table("transfer_changelog").count() == live.count()
+
+
+def test_fully_cancelled_table_compacts_to_empty(spark, scratch_dir):
+    rows = spark.sql("select 1L block_number, 0 log_index, timestamp'2024-05-01' timestamp, inline(array(struct(1Y sign), struct(-1Y sign)))")
+    write_monthly(rows, f"{scratch_dir}/old", ["block_number"])
+    report = TJ.compact_months(spark, f"{scratch_dir}/old", f"{scratch_dir}/new").collect()
+    assert [(r.yyyymm, r.rows_before, r.rows_after) for r in report] == [(202405, 2, 0)]
+    assert spark.read.parquet(f"{scratch_dir}/new").count() == 0

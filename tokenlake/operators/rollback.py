@@ -8,25 +8,21 @@ the saved position had no timestamp and nothing is retracted.
 For a row that arrived at time L, the signals that can retract it are those
 announced after L, and the strictest of them has the smallest cut. So the
 rule reduces to a step function of L: ``block_time > min(cut of signals
-announced after L)``. That step function has one step per signal and is
-inlined as a CASE expression, so checking rows needs no join at all. Signal
-tables beyond ``MAX_INLINE_SIGNALS`` steps use an equi-join on the arrival
-day instead, which scales with the number of days, not rows.
+announced after L)``. It is searched by halves in nested CASE expressions, so
+checking rows needs no join, and a row meets few comparisons however many
+signals there are.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tokenlake.sources.config import Signal
 
-MAX_INLINE_SIGNALS = 2_000
-_US_PER_DAY = 86_400_000_000
-
 
 def cut_steps(signals: Sequence[Signal]) -> list[tuple[int, int]]:
     """[(announced_us, smallest cut among signals announced at or after it)], ascending."""
@@ -42,71 +38,35 @@ def cut_steps(signals: Sequence[Signal]) -> list[tuple[int, int]]:
 
 def smallest_cut_after(arrival_us: Column, signals: Sequence[Signal]) -> Column:
     """Smallest effective cut among signals announced strictly after the arrival; null if none."""
-    expr = F.lit(None).cast("long")
-    for at_us, cut in reversed(cut_steps(signals)):
-        expr = F.when(arrival_us < F.lit(at_us), F.lit(cut)).otherwise(expr)
-    return expr
+    steps = cut_steps(signals)
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(steps[low][1] if low < len(steps) else None).cast("long")
+        middle = (low + high) // 2
+        return F.when(arrival_us < F.lit(steps[middle][0]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(steps))
 
 
 def is_retracted(arrival: Column, block_time: Column, signals: Sequence[Signal]) -> Column:
     """True for rows some signal retracts; ``arrival`` is a timestamp, ``block_time`` epoch seconds."""
-    if len(signals) > MAX_INLINE_SIGNALS:
-        raise ValueError("too many signals to inline; use drop_retracted")
     return F.coalesce(block_time > smallest_cut_after(F.unix_micros(arrival), signals), F.lit(False))
 
 
-def _steps_by_day(spark: SparkSession, signals: Sequence[Signal]) -> DataFrame:
-    """One row per (arrival day, step) for the equi-join form of the rule."""
-    steps = cut_steps(signals)
-    rows, start = [], None
-    for at_us, cut in steps:
-        rows.append((start, at_us, cut))
-        start = at_us
-    df = spark.createDataFrame(rows, "start_us long, end_us long, cut long")
-    first_day = F.coalesce(F.floor(F.col("start_us") / _US_PER_DAY), F.lit(-1))
-    return df.select(
-        F.explode(F.sequence(first_day.cast("long"), F.floor((F.col("end_us") - 1) / _US_PER_DAY).cast("long"))).alias("day"),
-        "start_us",
-        "end_us",
-        "cut",
-    )
-
-
 def drop_retracted(df: DataFrame, signals: Sequence[Signal], arrival: str, block_time: str) -> DataFrame:
     """Rows of ``df`` that no signal retracts."""
-    if len(signals) <= MAX_INLINE_SIGNALS:
-        return df.where(~is_retracted(F.col(arrival), F.col(block_time), signals))
-    # Rows arriving before the first day of the table fall on day -1 or earlier;
-    # clamp them onto the first step's day range.
-    steps = _steps_by_day(df.sparkSession, signals)
-    us = F.unix_micros(F.col(arrival))
-    keyed = df.withColumn("__day", F.greatest(F.floor(us / _US_PER_DAY).cast("long"), F.lit(-1).cast("long")))
-    cond = (
-        (keyed["__day"] == steps["day"])
-        & (F.coalesce(steps["start_us"], F.lit(-(2**62))) <= us)
-        & (us < steps["end_us"])
-    )
-    hit = keyed.join(steps, cond, "left")
-    return hit.where(~F.coalesce(F.col(block_time) > F.col("cut"), F.lit(False))).drop("__day", "day", "start_us", "end_us", "cut")
-
-
-SIGNAL_ROW = T.StructType(
-    [
-        T.StructField("signal_id", T.LongType()),
-        T.StructField("signaled_us", T.LongType()),
-        T.StructField("cut", T.LongType()),
-    ]
-)
+    return df.where(~is_retracted(F.col(arrival), F.col(block_time), signals))
 
 
 def first_retracting_signal(arrival_us: Column, block_time: Column, signals: Sequence[Signal]) -> Column:
     """signal_id of the earliest-announced signal that retracts the row, or null.
 
     Signals are applied in announcement order, so a row retracted by several
-    belongs to the first of them.
+    belongs to the first of them. Only retracted rows look through the list.
     """
-    expr = F.lit(None).cast("long")
-    for s in reversed(sorted((s for s in signals if s.effective), key=lambda s: (s.signaled_at_us, s.signal_id))):
-        hit = (arrival_us < F.lit(s.signaled_at_us)) & (block_time > F.lit(s.rollback_timestamp))
-        expr = F.when(hit, F.lit(s.signal_id)).otherwise(expr)
-    return expr
+    ordered = sorted((s for s in signals if s.effective), key=lambda s: (s.signaled_at_us, s.signal_id))
+    rows = json.dumps([{"id": s.signal_id, "at": s.signaled_at_us, "cut": s.rollback_timestamp} for s in ordered])
+    listed = F.from_json(F.lit(rows), "array<struct<id: bigint, at: bigint, cut: bigint>>")
+    hits = F.filter(listed, lambda s: (arrival_us < s["at"]) & (block_time > s["cut"]))
+    return F.when(block_time > smallest_cut_after(arrival_us, signals), F.get(hits, F.lit(0))["id"])

@@ -24,9 +24,11 @@ LATE_SECONDS = 3600
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per landing day: rows, distinct rows, distinct log versions and distinct log positions."""
     logs = tables.chain_logs(spark, root)
+    # A digest stands for the whole row, so long data does not travel. JSON would cut times to milliseconds.
+    whole = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == "landed_at" else F.col(c) for c in logs.columns]))
     return logs.groupBy(C.utc_day(F.col("landed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct(F.struct(*logs.columns)).alias("distinct_rows"),
+        F.countDistinct(F.unhex(F.sha2(whole, 256))).alias("distinct_rows"),
         F.countDistinct(F.struct("block_hash", "log_index")).alias("distinct_logs"),
         F.countDistinct(F.struct("block_number", "log_index")).alias("distinct_positions"),
     )

@@ -22,15 +22,18 @@ from tokenlake.sources.sinks import (
     to_json_lines,
     write_monthly,
 )
-from tokenlake.sources.workspace import fresh_dir
+from tokenlake.sources.workspace import fresh_dir, shared_dir
 
 TRANSFER_IDENTITY = ["block_number", "transaction_hash", "contract", "log_index", "timestamp", "from", "to", "value"]
 META_DDL = [("block_number", "bigint"), ("transaction_hash", "string"), ("contract", "string"), ("log_index", "int"), ("timestamp", "timestamp")]
 
 
 def ensure_event_tables(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
-    """Columns of every event table (prefix_snake_event) derived from the specs; creates missing tables."""
-    tables_dir = tables_dir or fresh_dir(spark, "event_tables")
+    """Columns of every event table (prefix_snake_event) derived from the specs; creates missing tables.
+
+    Tables live in ``tables_dir``, by default one folder of the shared folder, where later calls find them.
+    """
+    tables_dir = tables_dir or f"{shared_dir(spark)}/event_tables"
     streams = load_streams(spark, root)
     for s in streams.values():
         for spec in load_event_specs(spark, root):
@@ -97,7 +100,7 @@ def compact_months(spark: SparkSession, table: str, out: str) -> DataFrame:
     live = collapse_signed_rows(src).withColumn("sign", F.lit(1).cast("tinyint"))
     write_monthly(live, out, ["block_number", "log_index"], mode="overwrite")
     before = src.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("rows_before"))
-    after = spark.read.parquet(out).groupBy("yyyymm").agg(F.count(F.lit(1)).alias("rows_after"))
+    after = spark.read.schema(src.schema).parquet(out).groupBy("yyyymm").agg(F.count(F.lit(1)).alias("rows_after"))
     report = before.join(after, "yyyymm", "left").fillna(0, ["rows_after"])
     emptied = [r["yyyymm"] for r in report.where(F.col("rows_after") == 0).select("yyyymm").collect()]
     schema = src.drop("yyyymm").schema
@@ -107,10 +110,16 @@ def compact_months(spark: SparkSession, table: str, out: str) -> DataFrame:
 
 
 def compact_event_table(spark: SparkSession, root: str) -> DataFrame:
-    """Write the signed Transfer changelog by month, compact it into a new location, report the counts."""
+    """Write the signed Transfer changelog by month, compact it into a new location, report the counts.
+
+    Readers use the view ``transfer_changelog``, which moves to the compacted table once that is complete.
+    """
     base = fresh_dir(spark, "compact")
     write_monthly(signed_transfer_changelog(spark, root), f"{base}/changelog", ["block_number", "log_index"])
+    old = spark.read.parquet(f"{base}/changelog")
+    old.createOrReplaceTempView("transfer_changelog")
     report = compact_months(spark, f"{base}/changelog", f"{base}/compacted")
+    spark.read.schema(old.schema).parquet(f"{base}/compacted").createOrReplaceTempView("transfer_changelog")
     return report.select(F.col("yyyymm").cast("int"), "rows_before", F.col("rows_after").cast("long"))
 
 

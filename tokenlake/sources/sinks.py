@@ -47,14 +47,13 @@ def write_monthly(df: DataFrame, path: str, sort: list[str], mode: str = "append
 
 
 def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create a month-partitioned parquet table at ``path`` if it does not exist yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        return
-    full = T.StructType(list(schema.fields) + [T.StructField("yyyymm", T.IntegerType())])
-    spark.createDataFrame([], full).write.mode("ignore").partitionBy("yyyymm").parquet(path)
+    """Create a month-partitioned parquet table at ``path`` if it does not exist yet.
+
+    One file without rows, in the partition for rows without a month, carries
+    the schema, so the table can be read before anything is added to it.
+    """
+    first = spark.createDataFrame([], schema).coalesce(1)
+    first.write.mode("ignore").parquet(f"{path}/yyyymm=__HIVE_DEFAULT_PARTITION__")
 
 
 def read_event_table(spark: SparkSession, path: str, spec: EventSpec) -> DataFrame:

@@ -50,7 +50,7 @@ from tokenlake.operators.rollback import drop_retracted, is_retracted
 from tokenlake.plans.events import L2, MAINNET, META, TokenContext, l2_candidates, landed_candidates, with_metadata
 from tokenlake.sources import tables as TB
 from tokenlake.sources.config import METADATA_COLUMNS, ZERO_ADDRESS, EventSpec, Signal
-from tokenlake.sources.sinks import event_table_schema
+from tokenlake.sources.sinks import event_table_name, event_table_schema
 
 ROWS_PER_TASK = 1_000_000
 IDENTITY = ["event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp", "args_json"]
@@ -229,6 +229,16 @@ class EventIndexer:
             F.from_json("args_json", "map<string,string>").alias("args"),
         )
 
+    def create_views(self) -> list[str]:
+        """Make each event table's live rows a temporary view, named like the table, for use in SQL."""
+        live = self.live_events()
+        names = []
+        for spec in self.ctx.specs:
+            args = [F.col("args")[p.snake].alias(n) for p, n in zip(spec.params, spec.column_names())]
+            names.append(event_table_name(self.prefix, spec.name))
+            live.where(F.col("event_name") == spec.name).select(*METADATA_COLUMNS, *args).createOrReplaceTempView(names[-1])
+        return names
+
     def view(self, name: str) -> DataFrame:
         return self._read(self.path(f"views/{name}"), VIEWS[name], self.committed().batch_id)
 
@@ -248,7 +258,7 @@ class EventIndexer:
             blocks = drop_retracted(self._units(batch), applied, "__arrival", "__time")
             winners = latest_per(blocks, ["__key_block"], [F.col("__arrival").desc()]).drop("__key_block", "__time", "__arrival")
             cand = l2_candidates(ctx, winners)
-            keys = winners.select(F.col("header.number").alias("block_number")).distinct().persist()
+            keys = winners.select(F.col("header.number").alias("block_number"), F.col("received_at").alias("version")).persist()
             key_cols = ["block_number"]
         else:
             cand = landed_candidates(ctx, batch)
@@ -328,7 +338,7 @@ class EventIndexer:
         new_rows = new_rows.persist()
         if keys is None:
             # log streams: the keys are exactly the positions of the new rows
-            keys = new_rows.select("block_number", "log_index")
+            keys = new_rows.select("block_number", "log_index", F.col("arrival").alias("version"))
         # Live rows that can change: at this batch's keys, or reached by a due signal's cut.
         bounds = keys.agg(F.min("block_number"), F.max("block_number")).first()
         # Live rows that can change, read narrowly: every row of an identity shares
@@ -340,6 +350,9 @@ class EventIndexer:
             near = F.col("block_number").between(bounds[0], bounds[1])
             at_keys = self._collapse(self.signed_rows(prev).where(near).join(keys, key_cols, "left_semi"))
         at_keys = at_keys.persist()
+        # Files may land out of order: where the live version arrived later than the batch's, it stays.
+        held = at_keys.groupBy(*key_cols).agg(F.max("arrival").alias("held"))
+        older = keys.join(held, key_cols).where(F.col("version") < F.col("held")).select(*key_cols)
         retracted = self.spark.createDataFrame([], at_keys.schema)
         if due:
             cut = min(s.rollback_timestamp for s in due)
@@ -356,6 +369,7 @@ class EventIndexer:
         changes = (
             new_rows.withColumn("sign", F.lit(1))
             .unionByName(at_keys.withColumn("sign", F.lit(-1)))
+            .join(older, key_cols, "left_anti")
             .unionByName(retracted.withColumn("sign", F.lit(-1)))
             # Netted per identity and arrival: a later identical copy replaces the
             # earlier one (-1 old arrival, +1 new), so the table keeps the
