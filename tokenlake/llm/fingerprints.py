@@ -56,6 +56,11 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * _power(start, _DOWN, _DOWN_BLOCK))
 
 
+def window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all substrings of ``size`` bytes, in order; the same values as :func:`span_hashes`."""
+    return mix((sums[size:] - sums[:-size]) * _power(np.arange(len(sums) - size), _DOWN, _DOWN_BLOCK))
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))

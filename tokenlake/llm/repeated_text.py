@@ -25,15 +25,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenlake.llm.fingerprints import mix, prefix_sums, span_hashes, texts
+from tokenlake.llm.fingerprints import mix, prefix_sums, span_hashes, texts, window_hashes
 from tokenlake.llm.staging import materialize, read_table
 
 LENGTH = 200
 # Bytes that the rolling hash covers. Each passage of LENGTH bytes has a trigger, its smallest rolling hash.
 TRIGGER = 64
+HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 # Surroundings of one phrase that a task compares; with more, their suffixes are spread over all tasks.
 CROWD = 2_000
 
@@ -44,16 +46,15 @@ def parse(data: np.ndarray, length: int = LENGTH, trigger: int = TRIGGER) -> tup
         none = np.empty(0, np.int64)
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
     sums = prefix_sums(data)
-    at = np.arange(len(data) - trigger + 1)
-    rolling = span_hashes(sums, at, at + trigger)
+    rolling = window_hashes(sums, trigger)
     width = length - trigger + 1
-    # The smallest hash in each window, by doubling. Of equal hashes the first counts, wherever the passage stands.
-    best, reach = at, 1
+    # The smallest hash in each window, by doubling. Half a hash decides, and of equal ones the first, which the position says.
+    best, reach = (rolling & HIGH_HALF) | np.arange(len(rolling), dtype=np.uint64), 1
     while reach < width:
         step = min(reach, width - reach)
-        left, right = best[:-step], best[step:]
-        best = np.where(rolling[right] < rolling[left], right, left)
+        best = np.minimum(best[:-step], best[step:])
         reach += step
+    best = (best & ~HIGH_HALF).astype(np.int64)
     first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
     last = np.append(first[1:], len(best)) - 1
     anchor = best[first]
@@ -207,11 +208,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, text, first, last of repeated passages) -> (row, kept bytes, number of bytes and of spans removed)."""
     for batch in batches:
         kept, removed, spans = [], [], []
-        for data, marks in zip(texts(batch.column("text")), batch.column("marks").to_pylist()):
-            edge = np.zeros(len(data) + 1, np.int64)
-            if marks:
-                np.add.at(edge, [m["first"] for m in marks], 1)
-                np.add.at(edge, [m["last"] + LENGTH for m in marks], -1)
+        marks = batch.column("marks")
+        first, last = (part.to_numpy() for part in marks.flatten().flatten())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(marks), 0).to_numpy())
+        for data, low, high in zip(texts(batch.column("text")), np.append(0, ends), ends):
+            size = len(data) + 1
+            edge = np.bincount(first[low:high], minlength=size) - np.bincount(last[low:high] + LENGTH, minlength=size)
             gone = np.cumsum(edge[:-1]) > 0
             kept.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
@@ -234,8 +236,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     # A row is known by a hash of its id and text; rows equal in both share their marks, as they should.
     rows = docs.select(F.struct(*rest).alias("row"), F.xxhash64("doc_id", text).alias("uid"), text.alias("text"))
-    marks = repeated_starts(rows.select("uid", "text")).distinct()
-    marks = materialize(marks.groupBy("uid").agg(F.collect_list(F.struct("first", "last")).alias("marks")), "repeat-marks")
+    marks = repeated_starts(rows.select("uid", "text"))
+    marks = materialize(marks.groupBy("uid").agg(F.collect_set(F.struct("first", "last")).alias("marks")), "repeat-marks")
     marked = rows.join(marks, "uid", "left").select("row", F.col("text").cast("binary").alias("text"), "marks")
     row_type = marked.schema["row"].dataType.simpleString()
     return marked.mapInArrow(_cut, f"row {row_type}, kept binary, n_removed long, n_spans long")
