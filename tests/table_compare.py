@@ -12,6 +12,7 @@ TABLES = (
     "function_specs",
     "watched_contracts",
     "state_probes",
+    "contract_accounts",
     "events",
 )
 

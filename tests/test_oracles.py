@@ -3,7 +3,7 @@
 import pytest
 
 from table_compare import assert_same
-from tokenlake.plans import analytics, decoding, quality, state, transactions
+from tokenlake.plans import analytics, decoding, nft, quality, state, transactions, views
 
 CASES = [
     (decoding.decode_transfer, decoding.DECODE_TRANSFER_SQL),
@@ -29,6 +29,11 @@ CASES = [
     (quality.ingest_lag_daily, quality.INGEST_LAG_DAILY_SQL),
     (quality.contract_activity_monthly, quality.CONTRACT_ACTIVITY_MONTHLY_SQL),
     (quality.reorg_report, quality.REORG_REPORT_SQL),
+    (nft.nft_current_owners, nft.NFT_CURRENT_OWNERS_SQL),
+    (views.all_transfers, views.ALL_TRANSFERS_SQL),
+    (analytics.airdrop_collectors, analytics.AIRDROP_COLLECTORS_SQL),
+    (analytics.token_velocity_daily, analytics.TOKEN_VELOCITY_DAILY_SQL),
+    (transactions.l2_events_with_transactions, transactions.L2_EVENTS_WITH_TRANSACTIONS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators.sequence import global_rank, global_running_sum, scalar
 from tokenlake.plans import duck
+from tokenlake.plans.events import MAINNET
 from tokenlake.plans.state import (
     allowances,
     balances,
@@ -25,6 +26,7 @@ from tokenlake.plans.state import (
     latest_by_chain_order,
     transfer_legs,
 )
+from tokenlake.sources import tables
 from tokenlake.sources.config import ZERO_ADDRESS
 
 LIMBS = [f"_l{i}" for i in range(W.N_LIMBS)]
@@ -157,6 +159,41 @@ def claim_summary_daily(spark: SparkSession, root: str) -> DataFrame:
     return out.select("day", "claims", "claimants", "amount", "cumulative_amount", "cumulative_claimants")
 
 
+def airdrop_collectors(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that received tokens from claimants after their claim: claimants, amount received, amount those claimed."""
+    claims = events_of(spark, root, "Claim").groupBy("claimant").agg(
+        F.min(F.struct("block_number", "log_index")).alias("claimed_at"), *_limb_sums(F.col("amount"), "_c")
+    )
+    claimed = [f"_c{i}" for i in range(W.N_LIMBS)]
+    passed_on = (
+        events_of(spark, root, "Transfer")
+        .where((F.col("to") != F.col("from")) & (F.col("to") != _zero()))
+        .join(claims, (F.col("from") == F.col("claimant")) & (F.struct("block_number", "log_index") > F.col("claimed_at")))
+    )
+    # Each claimant's own claims count once for a collector, however often it sent something.
+    pairs = passed_on.groupBy(F.col("to").alias("collector"), "claimant").agg(*_limb_sums(F.col("value")), *[F.max(c).alias(c) for c in claimed])
+    out = pairs.groupBy("collector").agg(F.count(F.lit(1)).alias("claimants"), *[F.sum(c).alias(c) for c in [*LIMBS, *claimed]])
+    return _render(_render(out, "received", "_l"), "claimed", "_c").select("collector", "claimants", "received", "claimed")
+
+
+def token_velocity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day with transfers: volume, supply, supply outside contracts, and volume over the latter."""
+    tr = events_of(spark, root, "Transfer").withColumn("day", C.utc_day(F.col("timestamp")))
+    parts = W.limbs(F.col("value"))
+    minted = (F.col("from") == _zero()).cast("int") - (F.col("to") == _zero()).cast("int")
+    moved = tr.groupBy("day").agg(*_limb_sums(F.col("value"), "_v"), *[F.sum(F.when(minted > 0, p).when(minted < 0, -p).otherwise(0)).alias(f"_d{i}") for i, p in enumerate(parts)])
+    contracts = tables.read_table(spark, root, "contract_accounts").where(F.col("network") == MAINNET).select(F.lower("address").alias("account"))
+    held = transfer_legs(tr, ["day"]).join(contracts, "account", "left_semi").groupBy("day").agg(*[F.sum(f"_l{i}").alias(f"_h{i}") for i in range(W.N_LIMBS)])
+    daily = moved.join(held, "day", "left").fillna(0)
+    daily = daily.withColumns({f"_c{i}": F.col(f"_d{i}") - F.col(f"_h{i}") for i in range(W.N_LIMBS)})
+    # One row per day: the running window holds as many rows as the history has days.
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = _running(_running(daily, w, "_d", "_s"), w, "_c", "_o")
+    out = _render(_render(_render(out, "volume", "_v"), "supply", "_s"), "circulating", "_o")
+    velocity = F.when(F.col("circulating") != "0", W.to_double(F.col("volume")) / W.to_double(F.col("circulating")))
+    return out.select("day", "volume", "supply", "circulating", velocity.alias("velocity"))
+
+
 def repeat_claimants(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with two or more Claim events."""
     cl = events_of(spark, root, "Claim")
@@ -437,3 +474,32 @@ dc AS (
   FROM live WHERE event_name = 'DelegateChanged')
 SELECT yyyymm, from_delegate, to_delegate, count(*) AS moves, count(DISTINCT delegator) AS delegators
 FROM dc WHERE from_delegate <> to_delegate GROUP BY ALL"""
+AIRDROP_COLLECTORS_SQL = f"""WITH {duck.live_mainnet_ctes()},
+tr AS ({duck.transfer_rows()}),
+cl AS (
+  SELECT {duck.addr('topics[2]')} AS claimant, {duck.uint256(duck.word(0))} AS amount, block_number, log_index
+  FROM live WHERE event_name = 'Claim'),
+passed AS (
+  SELECT * FROM tr WHERE "to" <> "from" AND "to" <> {duck.ZERO} AND EXISTS (
+    SELECT 1 FROM cl WHERE cl.claimant = tr."from" AND (cl.block_number, cl.log_index) < (tr.block_number, tr.log_index))),
+received AS (SELECT "to" AS collector, count(DISTINCT "from") AS claimants, sum(v) AS received FROM passed GROUP BY ALL),
+claimed AS (
+  SELECT p.collector, sum(cl.amount) AS claimed
+  FROM (SELECT DISTINCT "to" AS collector, "from" AS claimant FROM passed) p JOIN cl USING (claimant) GROUP BY ALL)
+SELECT collector, claimants, received::VARCHAR, claimed::VARCHAR FROM received JOIN claimed USING (collector)"""
+TOKEN_VELOCITY_DAILY_SQL = f"""WITH {duck.live_mainnet_ctes()},
+tr AS (SELECT *, timestamp::DATE AS day FROM ({duck.transfer_rows()})),
+days AS (SELECT day, sum(v) AS volume FROM tr GROUP BY ALL),
+code AS (SELECT DISTINCT lower(address) AS a FROM contract_accounts WHERE network = 'ethereum-mainnet'),
+legs AS (
+  SELECT day, "to" AS account, v FROM tr UNION ALL SELECT day, "from", 0::BIGNUM - v FROM tr),
+moves AS (
+  SELECT day, sum(CASE WHEN account = {duck.ZERO} THEN 0::BIGNUM - v ELSE 0::BIGNUM END) AS supply,
+         sum(CASE WHEN account <> {duck.ZERO} AND account IN (SELECT a FROM code) THEN v ELSE 0::BIGNUM END) AS held
+  FROM legs GROUP BY day),
+sums AS (
+  SELECT d.day, d.volume, sum(m.supply) AS supply, sum(m.supply) - sum(m.held) AS circulating
+  FROM days d JOIN moves m ON m.day <= d.day GROUP BY ALL)
+SELECT day, volume::VARCHAR, supply::VARCHAR, circulating::VARCHAR,
+       CASE WHEN circulating::VARCHAR <> '0' THEN volume::VARCHAR::DOUBLE / circulating::VARCHAR::DOUBLE END AS velocity
+FROM sums"""

@@ -103,8 +103,8 @@ def live_blocks(ctx: TokenContext, blocks: DataFrame | None = None) -> DataFrame
     return latest_per(df, ["__number"], [F.col("received_at").desc()]).drop("__number", "__time")
 
 
-def l2_candidates(ctx: TokenContext, blocks: DataFrame) -> DataFrame:
-    flat = flatten_blocks(blocks).withColumn("arrival", F.col("received_at"))
+def l2_candidates(ctx: TokenContext, blocks: DataFrame, with_transaction: bool = False) -> DataFrame:
+    flat = flatten_blocks(blocks, with_transaction).withColumn("arrival", F.col("received_at"))
     df = flat.where(
         D.topic_filter(F.col("topic0"), ctx.specs)
         & (F.col("block_number") >= F.lit(ctx.stream.from_block))

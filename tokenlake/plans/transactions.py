@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators.logs import contract_match, latest_per
-from tokenlake.plans.events import MAIN_STREAM, TokenContext, generic_events, live_logs
+from tokenlake.plans import duck
+from tokenlake.plans.events import L2_STREAM, MAIN_STREAM, TokenContext, generic_events, l2_candidates, live_blocks, live_logs
 from tokenlake.plans.state import events_of
 from tokenlake.sources import tables
 from tokenlake.sources.config import FunctionSpec, load_function_specs, load_stream
@@ -150,6 +151,22 @@ def logs_with_transactions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def l2_events_with_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every live event of the L2 token with its transaction's sender, callee and function, null when its block lacks it."""
+    ctx = TokenContext.load(spark, root, L2_STREAM)
+    events = l2_candidates(ctx, live_blocks(ctx), with_transaction=True).where(F.col("reason").isNull())
+    return events.select(
+        "block_number",
+        "log_index",
+        "event_name",
+        "transaction_hash",
+        F.lower("transaction.from").alias("tx_from"),
+        F.lower("transaction.to").alias("tx_to"),
+        F.lower("transaction.sighash").alias("sighash"),
+        function_name(F.col("transaction.sighash"), load_function_specs(spark, root)).alias("function_name"),
+    )
+
+
 def transfers_by_function(spark: SparkSession, root: str) -> DataFrame:
     """Live watched-token transfers grouped by the function their transaction called ('unknown' if none)."""
     specs = load_function_specs(spark, root)
@@ -193,3 +210,10 @@ FUNCTION_CALLS_DAILY_SQL = """WITH one AS (
 SELECT landed_at::DATE AS day, coalesce(f.function_name, 'unknown') AS function_name,
        count(*) AS calls, count(DISTINCT lower(one."from")) AS callers
 FROM one LEFT JOIN function_specs f ON lower(one.sighash) = lower(f.selector) GROUP BY 1, 2"""
+L2_EVENTS_WITH_TRANSACTIONS_SQL = f"""WITH {duck.live_l2_ctes()},
+sent AS (
+  SELECT live.*, list_filter(blk.transactions, lambda t: t.hash = live.transaction_hash)[1] AS t
+  FROM live JOIN blk ON blk.header.number = live.block_number)
+SELECT block_number, log_index, event_name, transaction_hash, lower(t."from"), lower(t."to"), lower(t.sighash),
+       (SELECT function_name FROM function_specs f WHERE lower(f.selector) = lower(t.sighash))
+FROM sent"""

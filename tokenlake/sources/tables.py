@@ -142,6 +142,14 @@ STATE_PROBES = T.StructType(
     ]
 )
 
+CONTRACT_ACCOUNTS = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("network", T.StringType()),
+        T.StructField("address", T.StringType()),
+    ]
+)
+
 EVENTS = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -162,6 +170,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "function_specs": FUNCTION_SPECS,
     "watched_contracts": WATCHED_CONTRACTS,
     "state_probes": STATE_PROBES,
+    "contract_accounts": CONTRACT_ACCOUNTS,
     "events": EVENTS,
 }
 
