@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 
 from tokenlake.llm.nearest_vectors import nearest, search_embeddings
@@ -33,6 +35,33 @@ def test_recall_against_brute_force(spark):
     assert sum(hits) / len(hits) / 10 >= 0.9
 
 
+def recall(found, ids, x):
+    """Share of the ten nearest rows of ``x`` by brute force that ``found`` has, over its queries."""
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query, near in got.items():
+        far = ((x - x[ids == query]) ** 2).sum(1)
+        far[ids == query] = np.inf
+        hits += len(near & set(ids[np.argsort(far, kind="stable")[:10]].tolist()))
+    return hits / len(got) / 10
+
+
+def test_recall_without_clusters(spark):
+    x = np.random.default_rng(3).normal(size=(8000, 64))
+    x /= np.sqrt((x**2).sum(1, keepdims=True))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    assert recall(nearest(table, table.where("vec_id % 20 = 0")), np.arange(8000), x) >= 0.9
+
+
+def test_recall_on_landed_embeddings(spark, data_dir):
+    root = os.path.join(os.path.dirname(data_dir), "sf0.1")
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").collect()
+    ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    assert recall(search_embeddings(spark, root), ids, x) >= 0.9
+
+
 def test_every_query_gets_ten(spark, small_dir):
     got = search_embeddings(spark, small_dir).groupBy("query_id").count().collect()
     assert got and all(r["count"] == 10 for r in got)

@@ -3,8 +3,9 @@
 A bounded sample of vectors is linked to its nearest neighbours, and the graph
 is cut into equal parts that keep neighbours together. A small classifier
 learns to name the part of any vector. It places every row of the table, and
-sends a query to the few parts where its neighbours most probably are; there
-exact distances decide.
+sends a query to the parts where its neighbours most probably are; there exact
+distances decide. How many parts that takes is measured on the sample: few for
+clustered vectors, most of them for vectors without clusters.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ PARTS = 64
 # Least sampled vectors per part; a small table gets fewer parts.
 PART_SAMPLE = 40
 GRAPH_LINKS = 12
-PROBES = 20
+# Share of the true nearest vectors that the searched parts hold on the sample, so that new queries stay above 0.9.
+RECALL = 0.97
 # Rows of one part that a task reads; a larger part is spread over several tasks.
 TASK_ROWS = 20_000
 
@@ -85,20 +87,28 @@ def fit_router(x: np.ndarray, part: np.ndarray, parts: int, steps: int = 200) ->
     return weights
 
 
+def probes_needed(x: np.ndarray, weights: np.ndarray, k: int) -> int:
+    """How many of its most probable parts a row of ``x`` must search to find ``RECALL`` of its ``k`` nearest others."""
+    score = x @ weights[:-1] + weights[-1]
+    place = np.argsort(np.argsort(-score, axis=1, kind="stable"), axis=1)
+    near = neighbour_graph(x, min(k, len(x) - 1))
+    return int(np.quantile(np.take_along_axis(place, score.argmax(1)[near], 1), RECALL, method="inverted_cdf")) + 1
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), float).reshape(len(column), -1)
 
 
-def _router(weights: np.ndarray, sizes: np.ndarray | None, least: int):
-    """A function from vectors to their most probable parts: one, or with ``sizes`` enough to hold ``least`` rows."""
+def _router(weights: np.ndarray, probes: int = 1, sizes: np.ndarray | None = None, least: int = 0):
+    """A function from vectors to their ``probes`` most probable parts, or with ``sizes`` more if these hold under ``least`` rows."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def parts(vectors: pa.Array) -> pa.Array:
         x = _matrix(vectors)
         ranked = np.argsort(-(x @ weights[:-1] + weights[-1]), axis=1, kind="stable") if len(x) else []
         if sizes is None:
-            return pa.array([r[:1].tolist() for r in ranked], pa.list_(pa.int32()))
-        enough = [max(PROBES, int(np.searchsorted(np.cumsum(sizes[r]), least)) + 1) for r in ranked]
+            return pa.array([r[:probes].tolist() for r in ranked], pa.list_(pa.int32()))
+        enough = [max(probes, int(np.searchsorted(np.cumsum(sizes[r]), least)) + 1) for r in ranked]
         return pa.array([r[:n].tolist() for r, n in zip(ranked, enough)], pa.list_(pa.int32()))
 
     return parts
@@ -157,8 +167,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     parts = max(1, min(PARTS, len(x) // PART_SAMPLE))
     part = balanced_parts(x, neighbour_graph(x), parts) if parts > 1 else np.zeros(len(x), int)
     weights = fit_router(x, part, parts)
+    probes = probes_needed(x, weights, k) if parts > 1 else 1
 
-    placed = materialize(rows.withColumn("part", _router(weights, None, 0)("v")[0]), "vector-parts")
+    placed = materialize(rows.withColumn("part", _router(weights)("v")[0]), "vector-parts")
     sizes = np.zeros(parts, int)
     for r in placed.groupBy("part").count().collect():
         sizes[r["part"]] = r["count"]
@@ -166,7 +177,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     key = lambda block: (F.col("part") * 1_000_000 + block).alias("key")
     blocks = splits[F.col("part")]
     candidates = placed.select(key(F.pmod(F.xxhash64("id"), blocks)), F.lit(1).alias("candidate"), "id", "v")
-    sent = asked.withColumn("part", F.explode(_router(weights, sizes, k + 1)("v")))
+    sent = asked.withColumn("part", F.explode(_router(weights, probes, sizes, k + 1)("v")))
     sent = sent.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(key(F.col("block")), F.lit(0).alias("candidate"), "id", "v")
     together = sent.unionByName(candidates).repartition("key").sortWithinPartitions("key", "candidate")
     found = together.mapInArrow(_search(k), "query_id long, vec_id long, score double")
