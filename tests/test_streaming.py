@@ -128,3 +128,17 @@ def test_manual_rollback_is_idempotent(spark, small_dir, tmp_path):
     kept = after.count()
     ix.rollback_after(cut)
     assert ix.live_events().count() == kept
+
+
+def test_first_arrival_is_kept_whatever_order_files_are_read_in(spark, tmp_path):
+    # Made-up deliveries: log 0 is delivered three times, and the file with its first arrival is read second.
+    files = [[(0, 30, "0xLATE"), (1, 31, "0xB")], [(0, 10, "0xFIRST"), (0, 20, "0xAGAIN")], [(2, 40, "0xC")]]
+    for n, rows in enumerate(files):
+        logs = spark.createDataFrame(rows, "log_index int, at long, address string")
+        logs = logs.select(F.lit("0x1").alias("block_hash"), "log_index", "address", F.timestamp_seconds("at").alias("landed_at"))
+        logs.coalesce(1).write.parquet(f"{tmp_path}/landing/{n}")
+        for file in glob.glob(f"{tmp_path}/landing/{n}/*.parquet"):
+            os.utime(file, (1_000_000 + n, 1_000_000 + n))
+    got = jobs.dedup_logs(spark, f"{tmp_path}/landing/*", f"{tmp_path}/work")
+    rows = got.select("log_index", "address", F.unix_seconds("first_landed_at"), "deliveries").collect()
+    assert sorted(map(tuple, rows)) == [(0, "0xfirst", 10, 3), (1, "0xb", 31, 1), (2, "0xc", 40, 1)]

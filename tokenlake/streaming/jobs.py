@@ -127,17 +127,16 @@ def _mkdirs(spark: SparkSession, *paths: str) -> None:
 def dedup_logs(spark: SparkSession, landing: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """One row per log version (block_hash, log_index): first arrival kept, deliveries counted.
 
-    Each batch appends the versions it sees for the first time (an
-    anti-join against versions already written) and its delivery counts,
-    both under its own batch folder, so a replayed batch rewrites instead of
-    duplicating.
+    Each batch writes the earliest copy it has of every version and its
+    delivery counts, both under its own batch folder, so a replayed batch
+    rewrites instead of duplicating. A read takes the earliest copy over all
+    batches, because files may be read in another order than their rows landed.
     """
     versions, counts = f"{work}/versions", f"{work}/deliveries"
     vschema = "block_hash string, log_index int, block_number long, address string, topic0 string, transaction_hash string, first_landed_at timestamp, batch_id long"
     cschema = "block_hash string, log_index int, deliveries long, batch_id long"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = spark.read.schema(vschema).option("basePath", versions).parquet(versions).where(F.col("batch_id") < batch_id)
         first = (
             batch.groupBy("block_hash", "log_index")
             .agg(
@@ -148,8 +147,7 @@ def dedup_logs(spark: SparkSession, landing: str, work: str, files_per_batch: in
             )
             .select("block_hash", "log_index", "f.block_number", "f.address", "f.topic0", "f.transaction_hash", F.col("f.landed_at").alias("first_landed_at"))
         )
-        fresh = first.join(seen.select("block_hash", "log_index"), ["block_hash", "log_index"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+        first.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
         batch.groupBy("block_hash", "log_index").agg(F.count(F.lit(1)).alias("deliveries")).write.mode("overwrite").parquet(
             f"{counts}/batch_id={batch_id}"
         )
@@ -158,10 +156,12 @@ def dedup_logs(spark: SparkSession, landing: str, work: str, files_per_batch: in
     stream = spark.readStream.schema(TB.CHAIN_LOGS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     q = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{work}/dedup_checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
-    v = spark.read.schema(vschema).option("basePath", versions).parquet(versions)
+    v = spark.read.schema(vschema).option("basePath", versions).parquet(versions).groupBy("block_hash", "log_index").agg(
+        F.min(F.struct("first_landed_at", "block_number", "address", "topic0", "transaction_hash")).alias("f")
+    )
     c = spark.read.schema(cschema).option("basePath", counts).parquet(counts).groupBy("block_hash", "log_index").agg(
         F.sum("deliveries").alias("deliveries")
     )
     return v.join(c, ["block_hash", "log_index"]).select(
-        "block_hash", "log_index", "block_number", "address", "topic0", "transaction_hash", "first_landed_at", "deliveries"
+        "block_hash", "log_index", "f.block_number", "f.address", "f.topic0", "f.transaction_hash", "f.first_landed_at", "deliveries"
     )
