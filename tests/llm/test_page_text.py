@@ -30,3 +30,13 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert got[3] == "Welcome to Site Alone All rights reserved"
     assert got[1] == "First text" and got[2] == "Second text"
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_copied_pages_keep_their_text(spark):
+    texts = ["One", "One", "Two", "Two", "Two", "One"]
+    rows = [(i, f"http://a.org/{i}", PAGE.format(f"<p>{t} text")) for i, t in enumerate(texts)]
+    rows += [(i, "http://b.org/x", PAGE.format("<p>Repeated")) for i in (10, 11)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert [got[i] for i in range(6)] == [f"{t} text" for t in texts]
+    assert got[10] == got[11] == "Welcome to Site Repeated All rights reserved"

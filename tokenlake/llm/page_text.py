@@ -1,8 +1,8 @@
 """The main text of web pages, with what neighbouring pages share taken out.
 
 Pages of one site repeat their frame. Each page is compared with the one whose
-URL is nearest on the same host: their text lines are aligned by longest common
-subsequence, and aligned lines are frame. What a page itself declares
+URL is nearest on the same host and that is no copy of it: their text lines are
+aligned by longest common subsequence, and aligned lines are frame. What a page itself declares
 helps: scripts, menus, forms and the like are never text, and lines inside an
 article element are kept even if another page has the same article.
 """
@@ -124,30 +124,41 @@ def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] |
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages in URL order -> their text. A page's neighbour is the one before it, for a host's first the one after."""
-    waiting = before = None
+    """Pages in URL order -> their text.
+
+    A page's neighbour is the last one before it with other lines. The first
+    pages of a host, while all have the same lines, wait for the one after them.
+    """
+    host, lines, other, waiting = None, [], None, []
 
     def out(pages):
         ids, urls, found = zip(*pages)
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
+    def settled(neighbour):
+        text = main_text(lines, neighbour) if waiting else ""
+        for low in range(0, len(waiting), 1000):
+            yield out([(*page, text) for page in waiting[low : low + 1000]])
+        waiting.clear()
+
     for batch in batches:
         done = []
-        for page, url, html, host in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "host"))):
-            lines = page_lines(html)
-            same = before is not None and host and before[0] == host
-            if waiting:
-                done.append((*waiting[:2], main_text(waiting[2], lines if same else None)))
-                waiting = None
-            if same:
-                done.append((page, url, main_text(lines, before[1])))
+        for page, url, html, own_host in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "host"))):
+            own = page_lines(html)
+            if not own_host or own_host != host:
+                yield from settled(None)
+                other = None
+            elif own != lines:
+                yield from settled(own)
+                other = lines
+            host, lines = own_host, own
+            if other is None:
+                waiting.append((page, url))
             else:
-                waiting = (page, url, lines)
-            before = (host, lines)
+                done.append((page, url, main_text(own, other)))
         if done:
             yield out(done)
-    if waiting:
-        yield out([(*waiting[:2], main_text(waiting[2], None))])
+    yield from settled(None)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -155,7 +166,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Pages are dealt out in ranges of host and path, so a large host is spread
     over many tasks. Missing or empty pages have an empty text. Pages without
-    a URL, and hosts with one page, are read without a neighbour.
+    a URL, and pages whose range has only copies of them on their host, are read
+    without a neighbour and keep their frame.
     """
     host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1)
