@@ -1,3 +1,4 @@
+import duckdb
 import pytest
 
 DOC_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -13,3 +14,11 @@ def documents(spark):
         return spark.createDataFrame(rows, DOC_COLUMNS)
 
     return make
+
+
+@pytest.fixture(scope="session")
+def corpus_duck(data_dir):
+    con = duckdb.connect()
+    for t in ("documents", "embeddings"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
