@@ -34,7 +34,7 @@ SCORE_SCALE = 2_000_000
 TOP = 2_000
 # Documents sampled for the trie, and phrases in it at most.
 SAMPLE_DOCUMENTS = 5_000
-TRIE_PHRASES = 200_000
+TRIE_PHRASES = 50_000
 # Words that a task works on at a time; a longer text is taken alone.
 CHUNK_WORDS = 1_000_000
 # Frequent phrases are remembered in a bitmap of 2 ** FILTER_BITS; clashes cost work, not correctness.
@@ -65,32 +65,35 @@ class Trie:
         room = len(self.names) + 1
         self.base, self.parent = np.zeros(2 * room, np.int64), np.full(2 * room, -1, np.int64)
         self.parent[:2] = -2
-        states, low = {(): 1}, 2
-        for path in sorted(children, key=len):
+        states = {(): 1}
+        # Where to look next, by the binary length of the number of children: slots before it were too full.
+        start: dict[int, int] = defaultdict(lambda: 2)
+        for path in sorted(children, key=lambda p: (len(p), -len(children[p]))):
             wanted = np.array(sorted(children[path]))
-            slot = self._free(wanted - wanted[0], low)
+            size = len(wanted).bit_length()
+            slot = start[size] = self._free(wanted - wanted[0], start[size])
             state = states[path]
             self.base[state] = slot - wanted[0]
             self.parent[slot + wanted - wanted[0]] = state
             states.update({(*path, int(s)): int(self.base[state] + s) for s in wanted if (*path, int(s)) in children})
-            while self.parent[low] != -1:
-                low += 1
         self._grow(len(self.parent) + room)
 
     def _grow(self, size: int) -> None:
-        more = max(0, size - len(self.parent))
-        self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-        self.parent = np.concatenate([self.parent, np.full(more, -1, np.int64)])
+        if size > len(self.parent):
+            self.base = np.concatenate([self.base, np.zeros(size, np.int64)])
+            self.parent = np.concatenate([self.parent, np.full(size, -1, np.int64)])
 
     def _free(self, offsets: np.ndarray, low: int, block: int = 1024) -> int:
         """First slot from ``low`` on where all ``offsets`` are free."""
         while True:
-            self._grow(2 * low + block + int(offsets[-1]))
-            fits = np.ones(block, bool)
+            self._grow(low + block + int(offsets[-1]))
+            fits = np.arange(low, low + block)
             for o in offsets:
-                fits &= self.parent[low + o : low + o + block] == -1
-            if fits.any():
-                return low + int(fits.argmax())
+                fits = fits[self.parent[fits + o] == -1]
+                if not len(fits):
+                    break
+            else:
+                return int(fits[0])
             low += block
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
