@@ -36,7 +36,7 @@ TOP = 2_000
 SAMPLE_DOCUMENTS = 5_000
 TRIE_PHRASES = 50_000
 # Words that a task works on at a time; a longer text is taken alone.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 400_000
 # Frequent phrases are remembered in a bitmap of 2 ** FILTER_BITS; clashes cost work, not correctness.
 FILTER_BITS = 26
 
@@ -115,11 +115,16 @@ class Trie:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
     """(languages, language number of each position, words, word number of each position); word 0 is a break."""
+
+    def numbers(*first) -> defaultdict:
+        found = defaultdict()
+        found.default_factory = found.__len__
+        for x in first:
+            found[x]
+        return found
+
     for batch in batches:
-        langs, words, lang_ids, ids, size = defaultdict(), defaultdict(), [], [], 0
-        for numbers in (langs, words):
-            numbers.default_factory = numbers.__len__
-        words[BREAK]
+        langs, words, lang_ids, ids, size = numbers(), numbers(BREAK), [], [], 0
         for row, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), batch.column("text")), 1):
             found = text.as_py().encode().translate(_READ).replace(BREAK, b" . ").split()
             found.append(BREAK)
@@ -128,7 +133,20 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.n
             size += len(found)
             if size >= CHUNK_WORDS or row == batch.num_rows:
                 yield list(langs), np.concatenate(lang_ids), list(words), np.concatenate(ids)
-                lang_ids, ids, size = [], [], 0
+                langs, words, lang_ids, ids, size = numbers(), numbers(BREAK), [], [], 0
+
+
+def _distinct(lang: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int, sizes: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct phrase that starts at one of ``at``, and how often it does."""
+    key, largest = lang[at], sizes[0]
+    for i in range(length):
+        if largest * sizes[1] >= 2**63:
+            key = np.unique(key, return_inverse=True)[1]
+            largest = len(key)
+        key = key * sizes[1] + ids[at + i]
+        largest *= sizes[1]
+    _, first, times = np.unique(key, return_index=True, return_counts=True)
+    return at[first], times
 
 
 def _hashes(names: list) -> np.ndarray:
@@ -188,12 +206,8 @@ def _count(docs: DataFrame, length: int, trie: Trie, shorter: np.ndarray | None
                 slots = _slots(_hashes(langs)[lang], _hashes(words)[ids], length - 1).astype(np.int64)
                 known = (shorter[slots >> 6] >> (slots & 63)) & 1 == 1
                 other &= known[:n] & known[1 : n + 1]
-            at = np.flatnonzero(other)
-            key = lang[at]
-            for i in range(length):
-                key = np.unique(key, return_inverse=True)[1] * len(words) + ids[at + i]
-            _, first, times = np.unique(key, return_index=True, return_counts=True)
-            at, times = at[first][times >= least], times[times >= least]
+            at, times = _distinct(lang, ids, np.flatnonzero(other), length, (len(langs), len(words)))
+            at, times = at[times >= least], times[times >= least]
             names = np.array(words, object)
             texts = names[ids[at]]
             for i in range(1, length):
