@@ -8,10 +8,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tokenlake.plans.events import TokenContext, generic_events, live_logs
-from tokenlake.plans.state import balances_of, typed_events
+from tokenlake.plans.events import MAINNET, TokenContext, generic_events, live_logs
+from tokenlake.plans.state import balances_of, current_votes_of, typed_events
 from tokenlake.streaming import jobs
-from tokenlake.sources.config import Signal
+from tokenlake.sources.config import EventSpec, Param, Signal, Stream
 from tokenlake.streaming.indexer import EventIndexer
 
 
@@ -101,6 +101,89 @@ def test_signal_known_late_appends_cancellations(spark, small_dir, tmp_path):
     assert norm(late.live_events()) == norm(generic_events(live_logs(with_extra), with_extra.specs))
 
 
+LOG = "block_number long, at long, landed long, address string, value long"
+SPEC = EventSpec("Transfer", "0x" + "d" * 64, "Transfer(address,address,uint256)", (Param("from", "address", True), Param("to", "address", True), Param("value", "uint256")))
+
+
+def made_up_logs(spark, rows):
+    """Landed Transfers of made-up contracts: (block, block time, landing time, contract, value)."""
+    topics = F.array(F.lit(SPEC.topic0), *[F.lit("0x" + d * 64) for d in "12"])
+    return spark.createDataFrame(rows, LOG).select(
+        "block_number", F.concat(F.lit("0x"), F.col("landed").cast("string")).alias("block_hash"), F.col("at").alias("block_timestamp"), "address",
+        F.lit(SPEC.topic0).alias("topic0"), topics.alias("topics"), F.concat(F.lit("0x"), F.lpad(F.hex("value"), 64, "0")).alias("data"),
+        F.lit("0xt").alias("transaction_hash"), F.lit(0).alias("log_index"), F.lit(0).alias("transaction_index"), F.timestamp_seconds("landed").alias("landed_at"),
+    )
+
+
+def made_up_stream(spark, signals, contracts=("0xA",)):
+    signals = [Signal(i, MAINNET, at * 1_000_000, cut, None) for i, (at, cut) in enumerate(signals, 1)]
+    return TokenContext(spark, "", Stream("made-up", MAINNET, "", 0, "t"), [SPEC], signals, list(contracts))
+
+
+def values(ix):
+    return sorted((r.block_number, int(r.args["value"])) for r in ix.live_events().collect())
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_older_version_returns_when_a_newer_one_is_retracted(spark, tmp_path, order):
+    # Block 5 has time 50. Its second version lands before the signal of time 300 and is cut off; the first one landed
+    # with a block time before the cut. The last file brings a lower block late.
+    files = [[(5, 50, 100, "0xa", 1)], [(5, 90, 200, "0xa", 2), (6, 95, 210, "0xa", 3)], [(4, 40, 400, "0xa", 4)]]
+    ix = EventIndexer(made_up_stream(spark, [(300, 60)]), str(tmp_path))
+    ix.ensure_tables()
+    for n, i in enumerate(order):
+        ix.process_batch(made_up_logs(spark, files[i]), n)
+    ix.drain()
+    assert values(ix) == [(4, 4), (5, 1)]
+    assert jobs.sync_position(ix).select("block_number", "block_hash").collect() == [(5, "0x100")]
+
+
+def test_several_contracts_share_tables_and_position(spark, tmp_path):
+    rows = [(1, 10, 11, "0xA", 1), (2, 20, 21, "0xb", 2), (3, 30, 31, "0xC", 3)]
+    for contracts, found in (["0xa"], [1]), (["0xB", "0xa"], [1, 2]), ([], [1, 2, 3]):
+        ix = EventIndexer(made_up_stream(spark, [], contracts), f"{tmp_path}/{len(found)}", views=())
+        ix.ensure_tables()
+        ix.process_batch(made_up_logs(spark, rows), 0)
+        assert [v for _, v in values(ix)] == found
+        assert ix.committed().position["block_number"] == 3
+
+
+def test_rollback_function_sees_each_signal_once_and_can_stop_the_batch(spark, tmp_path):
+    rows = [(1, 10, 11, "0xa", 1), (2, 20, 21, "0xa", 2), (2, 20, 45, "0xa", 5), (3, 30, 55, "0xa", 3)]
+    seen, fail = [], [3]
+
+    def hook(rollback):
+        if rollback.signal_id in fail:
+            raise RuntimeError("made-up failure")
+        seen.append((rollback.signal_id, rollback.latest_timestamp, sorted(int(r.args["value"]) for r in rollback.live.collect())))
+
+    ix = EventIndexer(made_up_stream(spark, [(30, None), (40, 15), (50, 5)]), str(tmp_path), on_rollback=hook, views=())
+    ix.ensure_tables()
+    with pytest.raises(RuntimeError):
+        ix.process_batch(made_up_logs(spark, rows), 0)
+    assert ix.committed().batch_id == -1 and values(ix) == []
+    seen.clear()
+    fail.clear()
+    ix.process_batch(made_up_logs(spark, rows), 0)
+    ix.drain()
+    assert seen == [(1, None, [1, 2]), (2, 15, [1, 2]), (3, 5, [1, 5])]
+    assert values(ix) == [(3, 3)]
+
+
+def test_votes_return_to_the_earlier_value_after_a_rollback(spark, small_dir, tmp_path):
+    ctx = TokenContext.load(spark, small_dir, "token_events_l2")
+    ix = EventIndexer(ctx, str(tmp_path), views=["votes"])
+    ix.ensure_tables()
+    ix.process_batch(spark.read.schema(ix.source_schema()).parquet(f"{small_dir}/chain_blocks.parquet"), 0)
+    ix.drain()
+    votes = lambda: sorted(jobs.current_votes(ix).collect())
+    events = lambda: typed_events(live_logs(ctx), ctx.spec("DelegateVotesChanged"))
+    assert votes() == sorted(current_votes_of(events()).collect())
+    cut = events().agg(F.percentile_approx(F.unix_seconds("timestamp"), 0.5)).first()[0]
+    ix.rollback_after(cut)
+    assert votes() == sorted(current_votes_of(events().where(F.unix_seconds("timestamp") <= cut)).collect()) != []
+
+
 def test_l2_stream_equals_batch(spark, small_dir, tmp_path):
     base = str(tmp_path)
     landing = land(spark, f"{small_dir}/chain_blocks.parquet", "received_at", f"{base}/landing")

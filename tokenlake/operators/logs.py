@@ -46,11 +46,12 @@ def filter_block_range(df: DataFrame, from_block: int, block: str = "block_numbe
     return df.where(F.col(block) >= F.lit(from_block))
 
 
-def flatten_blocks(blocks: DataFrame, with_transaction: bool = False) -> DataFrame:
+def flatten_blocks(blocks: DataFrame, with_transaction: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Nested blocks to one row per log, header fields carried along; null or empty logs give none.
 
     With ``with_transaction`` a struct ``transaction`` holds the first of the
     block's transactions that has the log's hash, null when it has none.
+    ``keep`` names further columns of ``blocks`` to carry along.
     """
     sent = F.get(F.filter("transactions", lambda t: t["hash"] == F.col("log.transactionHash")), F.lit(0)).alias("transaction")
     return blocks.select(
@@ -58,6 +59,7 @@ def flatten_blocks(blocks: DataFrame, with_transaction: bool = False) -> DataFra
         F.col("header.hash").alias("block_hash"),
         F.col("header.timestamp").alias("block_timestamp"),
         F.col("received_at"),
+        *keep,
         *([F.col("transactions")] if with_transaction else []),
         F.explode("logs").alias("log"),
     ).select(
@@ -72,6 +74,7 @@ def flatten_blocks(blocks: DataFrame, with_transaction: bool = False) -> DataFra
         F.col("log.logIndex").alias("log_index"),
         F.col("log.transactionIndex").alias("transaction_index"),
         "received_at",
+        *keep,
         *([sent] if with_transaction else []),
     )
 

@@ -101,7 +101,8 @@ sig AS (
 blk AS (
   SELECT * FROM chain_blocks b
   WHERE NOT EXISTS (SELECT 1 FROM sig WHERE sig.signaled_at > b.received_at AND b.header.timestamp > sig.rollback_timestamp)
-  QUALIFY row_number() OVER (PARTITION BY header.number ORDER BY received_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY header.number
+    ORDER BY received_at DESC, coalesce(len(logs), 0) DESC, coalesce(len(transactions), 0) DESC) = 1),
 flat AS (
   SELECT header.number AS block_number, header.hash AS block_hash, header.timestamp AS block_timestamp,
          u.log.address AS address, u.log.topics AS topics, u.log.topics[1] AS topic0, u.log.data AS data,

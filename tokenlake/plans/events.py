@@ -15,6 +15,7 @@ pick the winning copy. Decoding runs after that shuffle, on winners only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,20 @@ class TokenContext:
     stream: Stream
     specs: list[EventSpec]
     signals: list[Signal]
+    # Addresses to read instead of the stream's own contract; an empty list reads every contract.
+    contracts: list[str] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, stream_id: str = MAIN_STREAM, events: list[str] | None = None):
         stream = load_stream(spark, root, stream_id)
         return cls(spark, root, stream, load_event_specs(spark, root, events), load_signals(spark, root, stream.network))
 
+    @classmethod
+    def of_contracts(cls, spark: SparkSession, root: str, contracts: list[str], table_prefix: str = "evt"):
+        """The registered events of several mainnet contracts, or of every one if none is given, from the first block on."""
+        stream = Stream(table_prefix, MAINNET, "", 0, table_prefix)
+        return cls(spark, root, stream, load_event_specs(spark, root), load_signals(spark, root, MAINNET), list(contracts))
+
     def spec(self, name: str) -> EventSpec:
         for s in self.specs:
             if s.name == name:
@@ -79,10 +88,13 @@ def landed_candidates(ctx: TokenContext, logs: DataFrame | None = None) -> DataF
     """
     if logs is None:
         logs = tables.chain_logs(ctx.spark, ctx.root)
+    if ctx.contracts is not None:
+        # Contracts outside the watched list are only as good as their topics.
+        logs = logs.withColumn("topic0", F.get("topics", F.lit(0)))
     df = logs.where(
         D.topic_filter(F.col("topic0"), ctx.specs)
         & (F.col("block_number") >= F.lit(ctx.stream.from_block))
-        & contract_match(F.col("address"), [ctx.stream.contract])
+        & contract_match(F.col("address"), [ctx.stream.contract] if ctx.contracts is None else ctx.contracts)
     ).withColumn("arrival", F.col("landed_at"))
     return df.transform(D.with_routing(ctx.specs))
 
@@ -95,16 +107,17 @@ def live_mainnet_logs(ctx: TokenContext, logs: DataFrame | None = None) -> DataF
 
 
 def live_blocks(ctx: TokenContext, blocks: DataFrame | None = None) -> DataFrame:
-    """Per block number, the unretracted block row received last."""
+    """Per block number, the unretracted block row received last; of several, that with most logs, then most transactions."""
     if blocks is None:
         blocks = tables.chain_blocks(ctx.spark, ctx.root)
     df = blocks.withColumn("__number", F.col("header.number")).withColumn("__time", F.col("header.timestamp"))
     df = drop_retracted(df, ctx.signals, "received_at", "__time")
-    return latest_per(df, ["__number"], [F.col("received_at").desc()]).drop("__number", "__time")
+    order = [F.col("received_at").desc(), *[F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)).desc() for c in ("logs", "transactions")]]
+    return latest_per(df, ["__number"], order).drop("__number", "__time")
 
 
-def l2_candidates(ctx: TokenContext, blocks: DataFrame, with_transaction: bool = False) -> DataFrame:
-    flat = flatten_blocks(blocks, with_transaction).withColumn("arrival", F.col("received_at"))
+def l2_candidates(ctx: TokenContext, blocks: DataFrame, with_transaction: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    flat = flatten_blocks(blocks, with_transaction, keep).withColumn("arrival", F.col("received_at"))
     df = flat.where(
         D.topic_filter(F.col("topic0"), ctx.specs)
         & (F.col("block_number") >= F.lit(ctx.stream.from_block))

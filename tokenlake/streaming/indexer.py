@@ -1,40 +1,34 @@
-"""Restartable indexing of a watched token's events from a landing stream, with rollbacks.
-
-The indexer is a Structured Streaming query whose ``foreachBatch`` keeps the
-token's event tables current. The tables are signed changelogs, and they
-are the indexer's state:
-
-* ``<prefix>_<event>``: one table per event spec, metadata + parameters +
-  ``sign``, plus the storage column ``landed_at`` (arrival of the row a +1
-  records), stored as ``batch_id=N/yyyymm=M``. A batch writes only its own
-  ``batch_id`` folder, with overwrite, so replaying a batch after a crash
-  rewrites the same rows instead of adding them twice.
-* ``<prefix>_rejects``: registered-topic logs that do not decode, with why.
-* ``<prefix>_blocks``: per batch, each block version seen and its latest arrival.
-* ``<prefix>_views/<name>``: per-batch signed partial aggregates (balances,
-  hourly and daily volume, reject counts); a read sums the partials.
-* ``<prefix>_sync_status``: written last in every batch; it marks the batch
-  committed. Readers use only batches up to the last committed one, and a
-  replayed batch that is already committed is skipped.
-
-Per batch, with the stream's landing time advanced to ``high``:
-
-1. fork signals announced at or before ``high`` and not applied yet become due;
-2. new rows retracted by an applied signal are dropped; the last arrival per
-   key (log position, or block for block streams) is the new version;
-3. live rows are read from the committed tables only where needed: at the
-   batch's keys, and where a due signal's cut reaches;
-4. changes are ``+new version - live row at its key - live rows a due
-   signal retracts``, netted per row identity and arrival, and written with
-   that sign; a signal retracts a live row only if its latest copy landed
-   before the signal.
-
-The final state equals the batch definition in ``plans.events`` (tested).
-Signals announced after the last landed row are applied by :meth:`drain`.
+"""Restartable indexing of contract events from a landing stream, with rollbacks.
+
+The indexer is a Structured Streaming query whose ``foreachBatch`` keeps event
+tables current. What arrived is never forgotten: every version of a log (or, for
+block streams, of a block) is stored with the time it arrived, and the valid one
+follows from the stored versions and the fork signals alone. So the tables do not
+depend on the order in which files land, and when a newer version is retracted, an
+older valid one returns. Under ``<base>/<prefix>_``:
+
+* ``<event>``: one table per event spec, metadata + parameters + ``sign``, stored
+  as ``batch_id=N/yyyymm=M``: a changelog of +1 and -1 rows.
+* ``versions``: decoded events of every version, partitioned by block range.
+* ``rejects``: registered-topic logs that do not decode, with why.
+* ``blocks``: per batch, each block version seen and its latest arrival.
+* ``views/<name>``: per-batch signed partial aggregates (balances, hourly and
+  daily volume, reject counts); a read sums the partials. ``views/votes`` holds the
+  votes of each delegate that a batch touched, worked out from ``vote_changes``.
+* ``sync_status``: written last in every batch; it marks the batch committed.
+
+Tables are read up to the last committed batch. A batch writes only its own
+``batch_id`` folders, with overwrite, so replaying it after a crash rewrites the
+same rows. A committed batch is skipped.
+
+A batch reads the stored versions of the logs it brings, and of those that a newly
+announced signal retracts. It writes the difference between the events valid before
+and after. Signals announced after the last landed row are applied by :meth:`drain`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -45,189 +39,138 @@ from pyspark.sql import types as T
 from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators import decode as D
-from tokenlake.operators.logs import latest_per
-from tokenlake.operators.rollback import drop_retracted, is_retracted
-from tokenlake.plans.events import L2, MAINNET, META, TokenContext, l2_candidates, landed_candidates, with_metadata
+from tokenlake.operators.rollback import is_retracted
+from tokenlake.operators.sequence import block_bucket
+from tokenlake.plans.events import L2, MAINNET, TokenContext, l2_candidates, landed_candidates
 from tokenlake.sources import tables as TB
 from tokenlake.sources.config import METADATA_COLUMNS, ZERO_ADDRESS, EventSpec, Signal
 from tokenlake.sources.sinks import event_table_name, event_table_schema
 
 ROWS_PER_TASK = 1_000_000
+VOTE_SHARDS = 64
 IDENTITY = ["event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp", "args_json"]
-STATUS = T.StructType(
-    [
-        T.StructField("stream_id", T.StringType()),
-        T.StructField("source_batch", T.LongType()),
-        T.StructField("block_number", T.LongType()),
-        T.StructField("block_hash", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("high_us", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("applied", T.ArrayType(T.LongType())),
-    ]
+UNIT = ["block_number", "position"]
+EVENTS = "array<struct<event_name: string, log_index: int, transaction_hash: string, contract: string, args_json: string>>"
+# Fields of a version in the order that decides between versions: the largest is valid.
+VERSION = f"arrival_us long, n_logs int, n_transactions int, time long, events {EVENTS}"
+VERSIONS = f"block_number long, position int, {VERSION}, bucket long, batch_id long"
+STATUS = (
+    "stream_id string, source_batch long, high_us long, applied array<long>, "
+    "position struct<block_number: long, arrival_us: long, block_hash: string, time: long>, batch_id long"
 )
-BLOCKS = T.StructType(
-    [
-        T.StructField("block_number", T.LongType()),
-        T.StructField("block_hash", T.StringType()),
-        T.StructField("time", T.LongType()),
-        T.StructField("arrival_us", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+BLOCKS = "block_number long, block_hash string, time long, arrival_us long, batch_id long"
+REJECTS = (
+    "block_number long, block_hash string, log_index int, transaction_hash string, event_name string, reason string, "
+    "arrival timestamp, batch_id long"
 )
-REJECTS = T.StructType(
-    [
-        T.StructField("block_number", T.LongType()),
-        T.StructField("block_hash", T.StringType()),
-        T.StructField("log_index", T.IntegerType()),
-        T.StructField("transaction_hash", T.StringType()),
-        T.StructField("event_name", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("arrival", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-LIMB_FIELDS = [T.StructField(f"_l{i}", T.DecimalType(38, 0)) for i in range(W.N_LIMBS)]
-VIEWS = {
-    "balances": T.StructType(
-        [T.StructField("contract", T.StringType()), T.StructField("account", T.StringType()), T.StructField("legs", T.LongType())]
-        + LIMB_FIELDS
-        + [T.StructField("batch_id", T.LongType())]
-    ),
-    "hourly": T.StructType(
-        [T.StructField("window_start", T.TimestampType()), T.StructField("transfers", T.LongType())]
-        + LIMB_FIELDS
-        + [T.StructField("batch_id", T.LongType())]
-    ),
-    "daily": T.StructType(
-        [T.StructField("day", T.DateType()), T.StructField("transfers", T.LongType())]
-        + LIMB_FIELDS
-        + [T.StructField("batch_id", T.LongType())]
-    ),
-    "rejects_hourly": T.StructType(
-        [T.StructField("hour_start", T.TimestampType()), T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("batch_id", T.LongType())]
-    ),
+VOTE_CHANGES = "contract string, delegate string, block_number long, log_index int, votes string, sign long, shard int, batch_id long"
+LIMBS = ", ".join(f"_l{i} decimal(38,0)" for i in range(W.N_LIMBS))
+TOTALS = {
+    "balances": f"contract string, account string, legs long, {LIMBS}, batch_id long",
+    "hourly": f"window_start timestamp, transfers long, {LIMBS}, batch_id long",
+    "daily": f"day date, transfers long, {LIMBS}, batch_id long",
+}
+VIEWS = TOTALS | {
+    "rejects_hourly": "hour_start timestamp, reason string, rows long, batch_id long",
+    "votes": "contract string, delegate string, votes string, block_number long, batch_id long",
 }
 
 
 @dataclass
 class Committed:
-    batch_id: int
-    source_batch: int
-    high_us: int | None
-    applied: set[int]
-    block_number: int | None
-    block_hash: str | None
-    block_time: object
+    """What the last committed batch left; ``position`` is the highest valid block with its last arrival."""
+
+    batch_id: int = -1
+    source_batch: int = -1
+    high_us: int | None = None
+    applied: frozenset[int] = frozenset()
+    position: dict | None = None
 
 
-def _args_json(spec: EventSpec, cols: list[str]) -> F.Column:
-    pairs = []
-    for p, name in zip(spec.params, cols):
-        pairs += [F.lit(p.snake), F.col(name)]
-    return F.to_json(F.create_map(*pairs)) if pairs else F.lit("{}")
+@dataclass(frozen=True)
+class Rollback:
+    """A fork signal about to be applied: live events after ``latest_timestamp`` (epoch seconds) will be retracted.
+
+    Without a saved timestamp it is None, and nothing is retracted. ``live`` holds the events valid just before.
+    """
+
+    stream_id: str
+    signal_id: int
+    latest_timestamp: int | None
+    live: DataFrame
 
 
 class EventIndexer:
-    """Keeps one watched stream's event tables current from its landing stream."""
+    """Keeps the event tables of one watched stream current from its landing stream.
+
+    ``on_rollback`` is called at every fork signal, in the order of announcement, with a
+    :class:`Rollback`; then the events are retracted. If it fails, the stream stops with its
+    error and the batch stays uncommitted, so after a restart the batch's calls are made again.
+    ``views`` names the views to maintain.
+    """
 
-    def __init__(self, ctx: TokenContext, base: str):
+    def __init__(self, ctx: TokenContext, base: str, on_rollback: Callable[[Rollback], None] | None = None, views: Sequence[str] = tuple(VIEWS)):
         self.ctx = ctx
         self.spark: SparkSession = ctx.spark
         self.base = base.rstrip("/")
         self.prefix = ctx.stream.table_prefix
+        self.on_rollback = on_rollback
+        self.views = set(views)
         if ctx.stream.network not in (MAINNET, L2):
             raise ValueError(f"no landing format for network {ctx.stream.network!r}")
         self.blocks_stream = ctx.stream.network == L2
 
     # ----- layout -------------------------------------------------------
-    def table_path(self, spec: EventSpec) -> str:
-        return f"{self.base}/{self.prefix}_{spec.snake}"
-
     def path(self, name: str) -> str:
         return f"{self.base}/{self.prefix}_{name}"
 
+    def table_path(self, spec: EventSpec) -> str:
+        return self.path(spec.snake)
+
     def source_schema(self) -> T.StructType:
         return TB.CHAIN_BLOCKS if self.blocks_stream else TB.CHAIN_LOGS
 
+    def _folder(self, path: str):
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
     def ensure_tables(self) -> None:
         """Create the folder of every table if absent (an empty folder reads as an empty table)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        paths = [self.table_path(s) for s in self.ctx.specs]
-        paths += [self.path(n) for n in ("rejects", "blocks", "sync_status")]
-        paths += [self.path(f"views/{v}") for v in VIEWS]
-        for p in paths:
-            hp = jvm.org.apache.hadoop.fs.Path(p)
-            hp.getFileSystem(conf).mkdirs(hp)
+        names = [s.snake for s in self.ctx.specs] + ["versions", "rejects", "blocks", "sync_status", "vote_changes"]
+        for name in names + [f"views/{v}" for v in VIEWS]:
+            files, path = self._folder(self.path(name))
+            files.mkdirs(path)
 
     # ----- reading ------------------------------------------------------
-    def _read(self, path: str, schema: T.StructType, upto: int | None) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType | str, upto: int | None) -> DataFrame:
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return df if upto is None else df.where(F.col("batch_id") <= F.lit(upto))
 
     def committed(self) -> Committed:
         rows = self._read(self.path("sync_status"), STATUS, None).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not rows:
-            return Committed(-1, -1, None, set(), None, None, None)
+            return Committed()
         r = rows[0]
-        return Committed(
-            int(r["batch_id"]), int(r["source_batch"]), r["high_us"], set(r["applied"] or []),
-            r["block_number"], r["block_hash"], r["timestamp"],
-        )
+        position = r["position"].asDict() if r["position"] else None
+        return Committed(int(r["batch_id"]), int(r["source_batch"]), r["high_us"], frozenset(r["applied"] or []), position)
 
-    def signed_rows(self, upto: int | None = None) -> DataFrame:
-        """All signed event rows in generic identity form, of batches up to ``upto``."""
-        parts = []
+    def signed_rows(self) -> DataFrame:
+        """All committed event rows in generic identity form, with their sign."""
+        upto, out = self.committed().batch_id, None
         for spec in self.ctx.specs:
-            schema = T.StructType(
-                list(event_table_schema(spec).fields)
-                + [
-                    T.StructField("landed_at", T.TimestampType()),
-                    T.StructField("batch_id", T.LongType()),
-                    T.StructField("yyyymm", T.IntegerType()),
-                ]
+            schema = T.StructType([*event_table_schema(spec), T.StructField("batch_id", T.LongType()), T.StructField("yyyymm", T.IntegerType())])
+            pairs = [c for p, name in zip(spec.params, spec.column_names()) for c in (F.lit(p.snake), F.col(name))]
+            args = F.to_json(F.create_map(*pairs)) if pairs else F.lit("{}")
+            rows = self._read(self.table_path(spec), schema, upto).select(
+                F.lit(spec.name).alias("event_name"), *METADATA_COLUMNS, args.alias("args_json"), F.col("sign").cast("int").alias("sign")
             )
-            df = self._read(self.table_path(spec), schema, upto)
-            parts.append(
-                df.select(
-                    F.lit(spec.name).alias("event_name"),
-                    *METADATA_COLUMNS,
-                    _args_json(spec, spec.column_names()).alias("args_json"),
-                    F.col("sign").cast("int").alias("sign"),
-                    "landed_at",
-                    "yyyymm",
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = rows if out is None else out.unionByName(rows)
         return out
 
-    def live_rows(self, upto: int | None = None, where: F.Column | None = None) -> DataFrame:
-        """Identities whose signs sum above zero (one row each), with ``arrival``: their latest landing."""
-        rows = self.signed_rows(upto)
-        if where is not None:
-            rows = rows.where(where)
-        return self._collapse(rows)
-
-    @staticmethod
-    def _collapse(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*IDENTITY)
-            .agg(F.sum("sign").alias("__net"), F.max(F.when(F.col("sign") > 0, F.col("landed_at"))).alias("arrival"))
-            .where(F.col("__net") > 0)
-            .drop("__net")
-        )
-
     def live_events(self) -> DataFrame:
-        """Committed live events in generic form: event_name, metadata, args map."""
-        upto = self.committed().batch_id
-        live = self.live_rows(upto).drop("arrival")
-        return live.select(
-            "event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp",
-            F.from_json("args_json", "map<string,string>").alias("args"),
-        )
+        """Committed live events, those whose signs sum above zero: event_name, metadata, args map."""
+        live = self.signed_rows().groupBy(*IDENTITY).agg(F.sum("sign").alias("net")).where("net > 0")
+        return live.select(*IDENTITY[:-1], F.from_json("args_json", "map<string,string>").alias("args"))
 
     def create_views(self) -> list[str]:
         """Make each event table's live rows a temporary view, named like the table, for use in SQL."""
@@ -242,61 +185,87 @@ class EventIndexer:
     def view(self, name: str) -> DataFrame:
         return self._read(self.path(f"views/{name}"), VIEWS[name], self.committed().batch_id)
 
-    # ----- one batch ----------------------------------------------------
-    def _units(self, batch: DataFrame) -> DataFrame:
-        """Rows that carry versions, with key, arrival and block time columns."""
+    # ----- versions -----------------------------------------------------
+    def _versions(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The versions that ``batch`` brings, and its rejected logs."""
         if self.blocks_stream:
-            return batch.withColumn("__key_block", F.col("header.number")).withColumn("__time", F.col("header.timestamp")).withColumn(
-                "__arrival", F.col("received_at")
+            count = lambda c: F.coalesce(F.size(c), F.lit(0))
+            blocks = batch.withColumns({"n_logs": F.greatest(count("logs"), F.lit(0)), "n_transactions": F.greatest(count("transactions"), F.lit(0))})
+            logs = l2_candidates(self.ctx, blocks, keep=["n_logs", "n_transactions"])
+        else:
+            logs = landed_candidates(self.ctx, batch).withColumns({"n_logs": F.lit(0), "n_transactions": F.lit(0)})
+        rejects = logs.where(F.col("reason").isNotNull()).select("block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason", "arrival")
+        valid = logs.where(F.col("reason").isNull()).transform(D.with_args(self.ctx.specs))
+        event = F.struct("event_name", "log_index", "transaction_hash", F.lower("address").alias("contract"), F.to_json("args").alias("args_json"))
+        us = F.unix_micros("arrival").alias("arrival_us")
+        if not self.blocks_stream:
+            versions = valid.select("block_number", F.col("log_index").alias("position"), us, "n_logs", "n_transactions", F.col("block_timestamp").alias("time"), F.array(event).alias("events"))
+        else:
+            # A block without events is a version too: it can replace one with events.
+            keys = ["block_number", "position", "arrival_us", "n_logs", "n_transactions", "time"]
+            empty = blocks.select(
+                F.col("header.number").alias("block_number"), F.lit(0).alias("position"), F.unix_micros("received_at").alias("arrival_us"),
+                "n_logs", "n_transactions", F.col("header.timestamp").alias("time"), F.lit(None).cast(EVENTS[6:-1]).alias("event"),
             )
-        return batch.withColumn("__time", F.col("block_timestamp")).withColumn("__arrival", F.col("landed_at"))
+            filled = valid.select("block_number", F.lit(0).alias("position"), us, "n_logs", "n_transactions", F.col("block_timestamp").alias("time"), event.alias("event"))
+            versions = empty.unionByName(filled).groupBy(*keys).agg(F.sort_array(F.collect_set("event")).alias("events"))
+        return versions.withColumn("bucket", block_bucket(F.col("block_number"))), rejects
 
-    def _new_versions(self, batch: DataFrame, applied: list[Signal]):
-        """(new event rows, keys they replace, rejects, key columns) of this batch."""
-        ctx = self.ctx
-        if self.blocks_stream:
-            blocks = drop_retracted(self._units(batch), applied, "__arrival", "__time")
-            winners = latest_per(blocks, ["__key_block"], [F.col("__arrival").desc()]).drop("__key_block", "__time", "__arrival")
-            cand = l2_candidates(ctx, winners)
-            keys = winners.select(F.col("header.number").alias("block_number"), F.col("received_at").alias("version")).persist()
-            key_cols = ["block_number"]
-        else:
-            cand = landed_candidates(ctx, batch)
-            valid = drop_retracted(cand.where(F.col("reason").isNull()), applied, "arrival", "block_timestamp")
-            cand_w = latest_per(valid, ["block_number", "log_index"], [F.col("arrival").desc()])
-            keys = None
-            key_cols = ["block_number", "log_index"]
-            rejects = cand.where(F.col("reason").isNotNull())
-            events = self._events(cand_w)
-            return self._as_identity(events), keys, rejects.select(*[f.name for f in REJECTS.fields if f.name != "batch_id"]), key_cols
-        rejects = cand.where(F.col("reason").isNotNull())
-        events = self._events(cand.where(F.col("reason").isNull()))
-        return self._as_identity(events), keys, rejects.select(*[f.name for f in REJECTS.fields if f.name != "batch_id"]), key_cols
-
-    def _events(self, logs: DataFrame) -> DataFrame:
-        """Generic event rows of decodable logs, keeping their arrival."""
-        df = with_metadata(logs).transform(D.with_args(self.ctx.specs))
-        return df.select("event_name", *META, "args", "arrival")
+    @staticmethod
+    def _valid(signals: Sequence[Signal]) -> F.Column:
+        """The version, unless one of ``signals`` retracts it."""
+        gone = is_retracted(F.timestamp_micros("arrival_us"), F.col("time"), signals)
+        return F.when(~gone, F.struct("arrival_us", "n_logs", "n_transactions", "time", "events"))
 
     @staticmethod
-    def _as_identity(events: DataFrame) -> DataFrame:
-        return events.select(*[c for c in IDENTITY if c != "args_json"], F.to_json("args").alias("args_json"), "arrival")
+    def _events_of(units: DataFrame, signs: dict[str, int]) -> DataFrame:
+        """Event rows in identity form, with the sign of the version column that holds them."""
+        def rows(version: str, sign: int) -> F.Column:
+            row = lambda e: F.struct(F.lit(sign).alias("sign"), F.col(version)["time"].alias("time"), e.alias("event"))
+            return F.coalesce(F.transform(F.col(version)["events"], row), F.array().cast(f"array<struct<sign int, time long, event {EVENTS[6:-1]}>>"))
+
+        found = units.select("block_number", F.inline(F.concat(*[rows(v, sign) for v, sign in signs.items()])))
+        return found.select("block_number", "event.*", C.block_timestamp(F.col("time")).alias("timestamp"), "sign").select(*IDENTITY, "sign")
+
+    def _stored(self, upto: int) -> DataFrame:
+        return self._read(self.path("versions"), VERSIONS, upto).drop("batch_id")
+
+    def _changes(self, new: DataFrame, upto: int, applied: Sequence[Signal], due: Sequence[Signal]) -> DataFrame:
+        """Signed event rows that turn the tables of batch ``upto`` into those with ``new`` versions and ``due`` signals."""
+        stored, units = self._stored(upto), new.select(*UNIT, "bucket")
+        cuts = [s.rollback_timestamp for s in due if s.effective]
+        if cuts:
+            gone = is_retracted(F.timestamp_micros("arrival_us"), F.col("time"), due)
+            units = units.unionByName(stored.where((F.col("time") > min(cuts)) & gone).select(*UNIT, "bucket"))
+        buckets = [r["bucket"] for r in units.select("bucket").distinct().collect()]
+        touched = stored.where(F.col("bucket").isin(buckets)).join(units.select(*UNIT), UNIT, "left_semi")
+        before, after = self._valid(applied), self._valid([*applied, *due])
+        both = touched.select(*UNIT, before.alias("before"), after.alias("after")).unionByName(
+            new.select(*UNIT, F.lit(None).cast(f"struct<{VERSION}>").alias("before"), after.alias("after"))
+        )
+        units = both.groupBy(*UNIT).agg(F.max("before").alias("before"), F.max("after").alias("after")).where("not (before <=> after)")
+        return self._events_of(units, {"before": -1, "after": 1}).groupBy(*IDENTITY).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+    def _live_at(self, batch_id: int, applied: Sequence[Signal]) -> DataFrame:
+        """The events valid after ``batch_id``, which may not be committed yet."""
+        units = self._stored(batch_id).groupBy(*UNIT).agg(F.max(self._valid(applied)).alias("valid"))
+        events = self._events_of(units, {"valid": 1})
+        return events.select(*IDENTITY[:-1], F.from_json("args_json", "map<string,string>").alias("args"))
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    # ----- one batch ----------------------------------------------------
+    def process_batch(self, batch: DataFrame, source_batch: int) -> None:
         """foreachBatch body; safe to call again for the same source batch id.
 
         Commits are numbered by the indexer itself (``batch_id`` of the
         tables), not by the stream, so :meth:`drain` can commit between runs.
         """
         state = self.committed()
-        if batch_id <= state.source_batch:
+        if source_batch <= state.source_batch:
             return
         batch = batch.persist()
         try:
-            arrival = "received_at" if self.blocks_stream else "landed_at"
-            top = batch.agg(F.max(F.unix_micros(arrival))).first()[0]
-            high = max(x for x in (state.high_us, top) if x is not None) if (state.high_us or top) else None
-            self._apply(batch, state.batch_id + 1, batch_id, state, high)
+            top = batch.agg(F.max(F.unix_micros(self._arrival()))).first()[0]
+            self._advance(batch, source_batch, state, max((x for x in (state.high_us, top) if x is not None), default=None))
         finally:
             batch.unpersist()
 
@@ -313,183 +282,153 @@ class EventIndexer:
         state = self.committed()
         at = announced_us if announced_us is not None else (state.high_us or 0) + 1
         ids = [s.signal_id for s in self.ctx.signals]
-        manual = Signal(min(ids + [0]) - 1, self.ctx.stream.network, at, int(cut), None)
-        self.ctx.signals.append(manual)
-        empty = self.spark.createDataFrame([], self.source_schema())
-        self._apply(empty, state.batch_id + 1, state.source_batch, state, max(at, state.high_us or 0))
+        self.ctx.signals.append(Signal(min(ids + [0]) - 1, self.ctx.stream.network, at, int(cut), None))
+        self._advance(self._nothing(), state.source_batch, state, max(at, state.high_us or 0))
 
     def drain(self) -> None:
         """Apply every known signal not applied yet, as one more committed batch with no new rows."""
         state = self.committed()
-        pending = [s for s in self.ctx.signals if s.effective and s.signal_id not in state.applied]
-        if not pending:
-            return
-        empty = self.spark.createDataFrame([], self.source_schema())
-        self._apply(empty, state.batch_id + 1, state.source_batch, state, 2**62)
-
-    def _apply(self, batch: DataFrame, batch_id: int, source_batch: int, state: Committed, high: int | None) -> None:
-        ctx = self.ctx
-        effective = [s for s in ctx.signals if s.effective]
-        due = [s for s in effective if s.signal_id not in state.applied and high is not None and s.signaled_at_us <= high]
-        applied = [s for s in effective if s.signal_id in state.applied] + due
-        prev = state.batch_id
-
-        new_rows, keys, rejects, key_cols = self._new_versions(batch, applied)
-        new_rows = new_rows.persist()
-        if keys is None:
-            # log streams: the keys are exactly the positions of the new rows
-            keys = new_rows.select("block_number", "log_index", F.col("arrival").alias("version"))
-        # Live rows that can change: at this batch's keys, or reached by a due signal's cut.
-        bounds = keys.agg(F.min("block_number"), F.max("block_number")).first()
-        # Live rows that can change, read narrowly: every row of an identity shares
-        # its key and its block time, so rows are cut down to the batch's keys (by
-        # block range, then a semi-join) or to a due signal's reach before the
-        # signs are summed.
-        at_keys = self.spark.createDataFrame([], self.live_rows(prev).schema)
-        if bounds[0] is not None:
-            near = F.col("block_number").between(bounds[0], bounds[1])
-            at_keys = self._collapse(self.signed_rows(prev).where(near).join(keys, key_cols, "left_semi"))
-        at_keys = at_keys.persist()
-        # Files may land out of order: where the live version arrived later than the batch's, it stays.
-        held = at_keys.groupBy(*key_cols).agg(F.max("arrival").alias("held"))
-        older = keys.join(held, key_cols).where(F.col("version") < F.col("held")).select(*key_cols)
-        retracted = self.spark.createDataFrame([], at_keys.schema)
-        if due:
-            cut = min(s.rollback_timestamp for s in due)
-            reach = (F.col("yyyymm") >= F.lit(_month(cut))) & (F.unix_seconds("timestamp") > F.lit(cut))
-            retract = F.lit(False)
-            for s in due:
-                # a signal retracts rows that landed before it and whose block is after its cut
-                retract = retract | (
-                    (F.unix_seconds("timestamp") > F.lit(s.rollback_timestamp))
-                    & (F.unix_micros("arrival") < F.lit(s.signaled_at_us))
-                )
-            retracted = self._collapse(self.signed_rows(prev).where(reach)).where(retract).join(keys, key_cols, "left_anti")
-        live = at_keys
-        changes = (
-            new_rows.withColumn("sign", F.lit(1))
-            .unionByName(at_keys.withColumn("sign", F.lit(-1)))
-            .join(older, key_cols, "left_anti")
-            .unionByName(retracted.withColumn("sign", F.lit(-1)))
-            # Netted per identity and arrival: a later identical copy replaces the
-            # earlier one (-1 old arrival, +1 new), so the table keeps the
-            # latest landing of every live row for rollback decisions.
-            .groupBy(*IDENTITY, "arrival")
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") != 0)
-            .persist()
-        )
-        counts = {r["event_name"]: r["n"] for r in changes.groupBy("event_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        touched = set(counts)
+        if any(s.signal_id not in state.applied for s in self.ctx.signals):
+            self._advance(self._nothing(), state.source_batch, state, 2**62)
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.source_schema())
+
+    def _arrival(self) -> str:
+        return "received_at" if self.blocks_stream else "landed_at"
+
+    def _advance(self, batch: DataFrame, source_batch: int, state: Committed, high: int | None) -> None:
+        """Write ``batch`` and the signals announced up to ``high``, then commit both.
+
+        With a rollback function the rows are taken in steps that end where a signal was
+        announced, so that the function sees the events of that moment.
+        """
+        known = sorted(self.ctx.signals, key=lambda s: (s.signaled_at_us, s.signal_id))
+        applied = [s for s in known if s.signal_id in state.applied]
+        due = [s for s in known if s.signal_id not in state.applied and high is not None and s.signaled_at_us <= high]
+        last = state.batch_id + 1
+        if self.on_rollback is None:
+            self._write_batch(batch, last, applied, due)
+        else:
+            us = F.unix_micros(self._arrival())
+            ends = [s.signaled_at_us for s in due]
+            self._write_batch(batch.where(us < ends[0]) if due else batch, last, applied, [])
+            for i, signal in enumerate(due):
+                before = applied + due[:i]
+                latest = signal.rollback_timestamp if signal.effective else None
+                self.on_rollback(Rollback(self.ctx.stream.stream_id, signal.signal_id, latest, self._live_at(last, before)))
+                rows = batch.where((us >= ends[i]) & (us < ends[i + 1])) if i + 1 < len(due) else batch.where(us >= ends[i])
+                last += 1
+                self._write_batch(rows, last, before, [signal])
+        self._commit(last, source_batch, high, state, applied + due, any(s.effective for s in due))
+
+    def _write_batch(self, batch: DataFrame, batch_id: int, applied: Sequence[Signal], due: Sequence[Signal]) -> None:
+        new, rejects = self._versions(batch)
+        new = new.persist()
+        stored = self._changes(new, batch_id - 1, applied, due).persist()
+        counts = {r["event_name"]: r["count"] for r in stored.groupBy("event_name").count().collect()}
         # Size the batch's writes to its changes: a few hundred rows need one task
         # per table, a large batch gets one task per ROWS_PER_TASK rows.
-        stored = changes
         changes = stored.coalesce(max(1, -(-sum(counts.values()) // ROWS_PER_TASK)))
         # The batch's table writes are independent jobs; Spark runs them side by
-        # side when they are submitted from several threads. The status row,
-        # which commits the batch, is written only after all of them succeed.
-        writes = self._change_writes(changes, batch_id, touched)
-        writes.append(lambda: self._write(rejects.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path("rejects"), batch_id))
-        writes += self._view_writes(changes, batch, batch_id, "Transfer" in touched)
-        writes.append(lambda: self._write_blocks(batch, batch_id))
+        # side when they are submitted from several threads.
+        writes = [
+            lambda: self._write(new, "versions", batch_id, ["bucket"]),
+            lambda: self._write(rejects, "rejects", batch_id),
+            lambda: self._write(self._block_versions(batch), "blocks", batch_id),
+            *self._table_writes(changes, batch_id, set(counts)),
+            *self._view_writes(changes, batch, batch_id, set(counts)),
+        ]
         with ThreadPoolExecutor(max_workers=8) as pool:
             for f in [pool.submit(w) for w in writes]:
                 f.result()
-        self._write_status(batch_id, source_batch, high, state, applied, due)
-        for df in (stored, live, new_rows, keys):
+        for df in (stored, new):
             df.unpersist()
 
     # ----- writing ------------------------------------------------------
-    def _write(self, df: DataFrame, table: str, batch_id: int, partition: list[str] | None = None) -> None:
+    def _write(self, df: DataFrame, name: str, batch_id: int, partition: Sequence[str] = ()) -> None:
         """Overwrite this batch's folder of a table: replaying the batch rewrites the same rows."""
-        out = df.drop("batch_id")
-        w = out.write.mode("overwrite").option("compression", "zstd")
-        if partition:
-            w = w.partitionBy(*partition)
-        w.parquet(f"{table}/batch_id={batch_id}")
-
-    def _change_writes(self, changes: DataFrame, batch_id: int, touched: set[str]) -> list:
-        """One write per event table with signed rows; tables without changes get no folder for the batch."""
+        df.write.mode("overwrite").option("compression", "zstd").partitionBy(*partition).parquet(f"{self.path(name)}/batch_id={batch_id}")
+
+    def _needs_write(self, name: str, batch_id: int, changed: bool) -> bool:
+        """Tables without changes get no folder, unless a failed attempt at the batch left one."""
+        files, path = self._folder(f"{self.path(name)}/batch_id={batch_id}")
+        return changed or files.exists(path)
+
+    def _table_writes(self, changes: DataFrame, batch_id: int, changed: set[str]) -> list[Callable]:
+        """One write per event table with signed rows."""
         writes = []
         for spec in self.ctx.specs:
-            if spec.name not in touched:
+            if not self._needs_write(spec.snake, batch_id, spec.name in changed):
                 continue
-            names = spec.column_names()
-            rows = changes.where(F.col("event_name") == spec.name).withColumn(
-                "__args", F.from_json("args_json", "map<string,string>")
-            )
-            cols = [F.col("__args")[p.snake].alias(n) for p, n in zip(spec.params, names)]
+            args = F.from_json("args_json", "map<string,string>")
+            rows = changes.where(F.col("event_name") == spec.name).withColumn("__args", args)
             out = rows.select(
                 *METADATA_COLUMNS,
-                *cols,
+                *[F.col("__args")[p.snake].alias(n) for p, n in zip(spec.params, spec.column_names())],
                 F.col("sign").cast("tinyint").alias("sign"),
-                F.col("arrival").alias("landed_at"),
                 C.month_key(F.col("timestamp")).alias("yyyymm"),
             ).sortWithinPartitions("yyyymm", "block_number", "log_index")
-            writes.append(lambda out=out, path=self.table_path(spec): self._write(out, path, batch_id, ["yyyymm"]))
+            writes.append(lambda out=out, name=spec.snake: self._write(out, name, batch_id, ["yyyymm"]))
         return writes
 
-    def _view_writes(self, changes: DataFrame, batch: DataFrame, batch_id: int, transfers_changed: bool) -> list:
-        writes = []
-        if transfers_changed:
-            tr = changes.where(F.col("event_name") == "Transfer").withColumn("__a", F.from_json("args_json", "map<string,string>"))
-            tr = tr.select("contract", "timestamp", "sign", F.col("__a")["from"].alias("from"), F.col("__a")["to"].alias("to"), F.col("__a")["value"].alias("value"))
-            parts = W.limbs(F.col("value"))
-            signed = [p * F.col("sign").cast("decimal(38,0)") for p in parts]
+    def _view_writes(self, changes: DataFrame, batch: DataFrame, batch_id: int, changed: set[str]) -> list[Callable]:
+        frames = {}
+        args = changes.withColumn("__a", F.from_json("args_json", "map<string,string>"))
+        if self.views & set(TOTALS):
+            tr = args.where("event_name = 'Transfer'").select("contract", "timestamp", "sign", *[F.col("__a")[p].alias(p) for p in ("from", "to", "value")])
+            signed = [p * F.col("sign").cast("decimal(38,0)") for p in W.limbs(F.col("value"))]
             legs = tr.select(
                 "contract", "sign", *[s.alias(f"_v{i}") for i, s in enumerate(signed)],
                 F.inline(F.array(F.struct(F.col("to").alias("account"), F.lit(1).alias("dir")), F.struct(F.col("from").alias("account"), F.lit(-1).alias("dir")))),
             ).where(F.col("account") != F.lit(ZERO_ADDRESS))
-            bal = legs.groupBy("contract", "account").agg(
+            frames["balances"] = legs.groupBy("contract", "account").agg(
                 F.sum("sign").cast("long").alias("legs"),
                 *[F.sum(F.col(f"_v{i}") * F.col("dir").cast("decimal(38,0)")).alias(f"_l{i}") for i in range(W.N_LIMBS)],
             )
-            writes.append(lambda: self._write(bal, self.path("views/balances"), batch_id))
             for name, key in (("hourly", F.date_trunc("hour", "timestamp").alias("window_start")), ("daily", C.utc_day(F.col("timestamp")).alias("day"))):
-                agg = tr.groupBy(key).agg(
-                    F.sum("sign").cast("long").alias("transfers"),
-                    *[F.sum(s).alias(f"_l{i}") for i, s in enumerate(signed)],
-                )
-                writes.append(lambda agg=agg, name=name: self._write(agg, self.path(f"views/{name}"), batch_id))
-        if not self.blocks_stream:
-            routed = landed_candidates(self.ctx, batch)
-            counts = routed.groupBy(
-                F.date_trunc("hour", "landed_at").alias("hour_start"), F.coalesce("reason", F.lit("ok")).alias("reason")
-            ).agg(F.count(F.lit(1)).alias("rows"))
-            writes.append(lambda: self._write(counts, self.path("views/rejects_hourly"), batch_id))
+                frames[name] = tr.groupBy(key).agg(F.sum("sign").cast("long").alias("transfers"), *[F.sum(s).alias(f"_l{i}") for i, s in enumerate(signed)])
+        frames = {n: df for n, df in frames.items() if n in self.views and self._needs_write(f"views/{n}", batch_id, "Transfer" in changed)}
+        if "rejects_hourly" in self.views and not self.blocks_stream:
+            hour, reason = F.date_trunc("hour", "landed_at").alias("hour_start"), F.coalesce("reason", F.lit("ok")).alias("reason")
+            frames["rejects_hourly"] = landed_candidates(self.ctx, batch).groupBy(hour, reason).agg(F.count(F.lit(1)).alias("rows"))
+        writes = [lambda df=df, n=n: self._write(df, f"views/{n}", batch_id) for n, df in frames.items()]
+        if "votes" in self.views and self._needs_write("views/votes", batch_id, "DelegateVotesChanged" in changed):
+            moved = args.where("event_name = 'DelegateVotesChanged'").select(
+                "contract", F.col("__a")["delegate"].alias("delegate"), "block_number", "log_index", F.col("__a")["new_balance"].alias("votes"), "sign"
+            )
+            moved = moved.withColumn("shard", F.pmod(F.hash("delegate"), F.lit(VOTE_SHARDS)))
+            writes.append(lambda: self._write(moved, "vote_changes", batch_id, ["shard"]))
+            writes.append(lambda: self._write(self._votes(moved, batch_id - 1), "views/votes", batch_id))
         return writes
 
-    def _write_blocks(self, batch: DataFrame, batch_id: int) -> None:
-        u = self._units(batch)
-        number = F.col("header.number") if self.blocks_stream else F.col("block_number")
-        bhash = F.col("header.hash") if self.blocks_stream else F.col("block_hash")
-        rows = u.where(number >= F.lit(self.ctx.stream.from_block)).groupBy(
-            number.alias("block_number"), bhash.alias("block_hash"), F.col("__time").alias("time")
-        ).agg(F.max(F.unix_micros("__arrival")).alias("arrival_us"))
-        self._write(rows, self.path("blocks"), batch_id)
-
-    def _write_status(
-        self, batch_id: int, source_batch: int, high: int | None, state: Committed, applied: list[Signal], due: list[Signal]
-    ) -> None:
+    def _votes(self, moved: DataFrame, upto: int) -> DataFrame:
+        """The latest valid votes of every delegate in ``moved``, null if none is left; reads only these delegates' changes."""
+        delegate = ["contract", "delegate"]
+        shards = [r["shard"] for r in moved.select("shard").distinct().collect()]
+        past = self._read(self.path("vote_changes"), VOTE_CHANGES, upto).where(F.col("shard").isin(shards)).drop("batch_id")
+        rows = past.join(moved.select(*delegate), delegate, "left_semi").unionByName(moved)
+        net = rows.groupBy(*delegate, "block_number", "log_index", "votes").agg(F.sum("sign").alias("sign"))
+        latest = F.max(F.when(F.col("sign") > 0, F.struct("block_number", "log_index", "votes"))).alias("latest")
+        return net.groupBy(*delegate).agg(latest).select(*delegate, "latest.votes", "latest.block_number")
+
+    def _block_versions(self, batch: DataFrame) -> DataFrame:
+        header = {"block_number": "header.number", "block_hash": "header.hash", "time": "header.timestamp"}
+        columns = header if self.blocks_stream else {"block_number": "block_number", "block_hash": "block_hash", "time": "block_timestamp"}
+        rows = batch.select(*[F.col(c).alias(n) for n, c in columns.items()], F.unix_micros(self._arrival()).alias("arrival_us"))
+        return rows.where(F.col("block_number") >= self.ctx.stream.from_block).groupBy(*columns).agg(F.max("arrival_us").alias("arrival_us"))
+
+    def _commit(self, batch_id: int, source_batch: int, high: int | None, state: Committed, applied: Sequence[Signal], rolled_back: bool) -> None:
+        """Save the position: the highest valid block, and of its versions the one that arrived last."""
         blocks = self._read(self.path("blocks"), BLOCKS, batch_id)
-        if not due and state.block_number is not None:
-            blocks = blocks.where(F.col("batch_id") == F.lit(batch_id))
-        arrival = F.timestamp_micros(F.col("arrival_us"))
-        live = blocks.where(~is_retracted(arrival, F.col("time"), applied))
-        best = live.agg(F.max_by(F.struct("block_number", "block_hash", "time"), F.struct("block_number", "arrival_us")).alias("p")).first()["p"]
-        number, bhash, btime = state.block_number, state.block_hash, None
-        if best is not None and (number is None or due or best["block_number"] >= number):
-            number, bhash, btime = best["block_number"], best["block_hash"], best["time"]
-        row = self.spark.createDataFrame(
-            [(self.ctx.stream.stream_id, source_batch, number, bhash, btime, high, sorted(s.signal_id for s in applied))],
-            "stream_id string, source_batch long, block_number long, block_hash string, time long, high_us long, applied array<long>",
-        )
-        row = row.select(
-            "stream_id", "source_batch", "block_number", "block_hash",
-            F.coalesce(C.block_timestamp(F.col("time")), F.lit(state.block_time).cast("timestamp")).alias("timestamp"),
-            "high_us", "applied",
-        )
-        self._write(row, self.path("sync_status"), batch_id)
+        if not rolled_back:
+            blocks = blocks.where(F.col("batch_id") > state.batch_id)
+        valid = blocks.where(~is_retracted(F.timestamp_micros("arrival_us"), F.col("time"), applied))
+        best = valid.agg(F.max(F.struct("block_number", "arrival_us", "block_hash", "time")).alias("p")).first()["p"]
+        saved = None if rolled_back else state.position
+        found = [tuple(p.values()) for p in (saved, best and best.asDict()) if p]
+        row = (self.ctx.stream.stream_id, source_batch, high, sorted(s.signal_id for s in applied), max(found, default=None))
+        self._write(self.spark.createDataFrame([row], STATUS.removesuffix(", batch_id long")), "sync_status", batch_id)
 
     # ----- running ------------------------------------------------------
     def run(self, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
@@ -508,10 +447,3 @@ class EventIndexer:
         )
         query.awaitTermination()
         self.drain()
-
-
-def _month(epoch_seconds: int) -> int:
-    import datetime as dt
-
-    d = dt.datetime.fromtimestamp(epoch_seconds, dt.timezone.utc)
-    return d.year * 100 + d.month

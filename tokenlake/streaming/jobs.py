@@ -10,6 +10,8 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,15 @@ from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators.logs import contract_match
 from tokenlake.plans.events import TokenContext
-from tokenlake.plans.state import current_votes_of
 from tokenlake.sources import tables as TB
-from tokenlake.streaming.indexer import EventIndexer
+from tokenlake.streaming.indexer import EventIndexer, Rollback
 
 LATE_SECONDS = 3600
 
 
-def index(spark: SparkSession, root: str, stream_id: str, landing: str, work: str, files_per_batch: int = 1) -> EventIndexer:
-    """Index (or resume indexing) one watched stream from files landed in arrival order."""
-    ctx = TokenContext.load(spark, root, stream_id)
-    ix = EventIndexer(ctx, f"{work}/tables")
+def index(ctx: TokenContext, landing: str, work: str, files_per_batch: int = 1, **options) -> EventIndexer:
+    """Index (or resume indexing) a stream from files landed in arrival order; ``options`` go to :class:`EventIndexer`."""
+    ix = EventIndexer(ctx, f"{work}/tables", **options)
     ix.run(landing, f"{work}/checkpoint", files_per_batch)
     return ix
 
@@ -64,17 +64,37 @@ def reject_monitor(ix: EventIndexer) -> DataFrame:
 
 
 def current_votes(ix: EventIndexer) -> DataFrame:
-    """Latest new_balance per delegate among the live DelegateVotesChanged rows."""
-    ev = ix.live_events().where(F.col("event_name") == "DelegateVotesChanged").select(
-        "contract", F.col("args")["delegate"].alias("delegate"), F.col("args")["new_balance"].alias("new_balance"), "block_number", "log_index"
-    )
-    return current_votes_of(ev)
+    """Each delegate's votes, as the last batch that touched the delegate left them."""
+    latest = ix.view("votes").groupBy("contract", "delegate").agg(F.max_by(F.struct("votes", "block_number"), "batch_id").alias("r"))
+    return latest.where("r.votes is not null").select("contract", "delegate", "r.votes", "r.block_number")
 
 
 def sync_position(ix: EventIndexer) -> DataFrame:
-    st = ix.committed()
-    schema = "stream_id string, block_number long, block_hash string, timestamp timestamp"
-    return ix.spark.createDataFrame([(ix.ctx.stream.stream_id, st.block_number, st.block_hash, st.block_time)], schema)
+    at = ix.committed().position or dict.fromkeys(("block_number", "block_hash", "time"))
+    row = (ix.ctx.stream.stream_id, at["block_number"], at["block_hash"], at["time"])
+    df = ix.spark.createDataFrame([row], "stream_id string, block_number long, block_hash string, time long")
+    return df.select("stream_id", "block_number", "block_hash", C.block_timestamp(F.col("time")).alias("timestamp"))
+
+
+def rollback_report(out: str) -> Callable[[Rollback], None]:
+    """A function for ``on_rollback`` that writes, under ``out``, how many live events each rollback removes and keeps.
+
+    A rollback that is reported again after a restart replaces its row.
+    """
+
+    def report(rollback: Rollback) -> None:
+        latest = F.lit(rollback.latest_timestamp).cast("long")
+        removed = F.coalesce(F.unix_seconds("timestamp") > latest, F.lit(False))
+        counts = rollback.live.agg(F.count(F.when(removed, 1)).alias("removed"), F.count(F.when(~removed, 1)).alias("kept"))
+        row = counts.select(C.block_timestamp(latest).alias("latest_timestamp"), "removed", "kept")
+        row.write.mode("overwrite").parquet(f"{out}/stream_id={rollback.stream_id}/signal_id={rollback.signal_id}")
+
+    return report
+
+
+def read_rollback_report(spark: SparkSession, out: str) -> DataFrame:
+    rows = spark.read.schema("latest_timestamp timestamp, removed long, kept long, stream_id string, signal_id long").parquet(out)
+    return rows.select("stream_id", "signal_id", "latest_timestamp", "removed", "kept")
 
 
 def late_arrivals(spark: SparkSession, root: str, landing: str, work: str, files_per_batch: int = 1) -> DataFrame:
