@@ -3,7 +3,7 @@
 import pytest
 
 from table_compare import assert_same
-from tokenlake.plans import analytics, decoding, nft, quality, state, transactions, views
+from tokenlake.plans import analytics, decoding, holdings, nft, quality, revisions, state, transactions, views
 
 CASES = [
     (decoding.decode_transfer, decoding.DECODE_TRANSFER_SQL),
@@ -33,6 +33,10 @@ CASES = [
     (views.all_transfers, views.ALL_TRANSFERS_SQL),
     (analytics.airdrop_collectors, analytics.AIRDROP_COLLECTORS_SQL),
     (analytics.token_velocity_daily, analytics.TOKEN_VELOCITY_DAILY_SQL),
+    (holdings.holder_concentration_by_token, holdings.HOLDER_CONCENTRATION_SQL),
+    (holdings.delegate_turnover_monthly, holdings.DELEGATE_TURNOVER_SQL),
+    (holdings.approval_spend_gap, holdings.APPROVAL_SPEND_GAP_SQL),
+    (revisions.daily_volume_revisions, revisions.DAILY_VOLUME_REVISIONS_SQL),
     (transactions.l2_events_with_transactions, transactions.L2_EVENTS_WITH_TRANSACTIONS_SQL),
 ]
 

@@ -54,6 +54,23 @@ def is_retracted(arrival: Column, block_time: Column, signals: Sequence[Signal])
     return F.coalesce(block_time > smallest_cut_after(F.unix_micros(arrival), signals), F.lit(False))
 
 
+def _listed(signals: Sequence[Signal]) -> Column:
+    """The signals that retract anything, in announcement order, as an array of structs id, at, cut."""
+    ordered = sorted((s for s in signals if s.effective), key=lambda s: (s.signaled_at_us, s.signal_id))
+    rows = json.dumps([{"id": s.signal_id, "at": s.signaled_at_us, "cut": s.rollback_timestamp} for s in ordered])
+    return F.from_json(F.lit(rows), "array<struct<id: bigint, at: bigint, cut: bigint>>")
+
+
+def was_retracted_by(known_us: Column, arrival: Column, block_time: Column, signals: Sequence[Signal]) -> Column:
+    """True for rows that a signal announced before ``known_us`` retracts.
+
+    Only rows that some signal retracts at all look through the list.
+    """
+    arrival_us = F.unix_micros(arrival)
+    hit = F.exists(_listed(signals), lambda s: (arrival_us < s["at"]) & (s["at"] < known_us) & (block_time > s["cut"]))
+    return F.when(is_retracted(arrival, block_time, signals), hit).otherwise(F.lit(False))
+
+
 def drop_retracted(df: DataFrame, signals: Sequence[Signal], arrival: str, block_time: str) -> DataFrame:
     """Rows of ``df`` that no signal retracts."""
     return df.where(~is_retracted(F.col(arrival), F.col(block_time), signals))
@@ -65,8 +82,5 @@ def first_retracting_signal(arrival_us: Column, block_time: Column, signals: Seq
     Signals are applied in announcement order, so a row retracted by several
     belongs to the first of them. Only retracted rows look through the list.
     """
-    ordered = sorted((s for s in signals if s.effective), key=lambda s: (s.signaled_at_us, s.signal_id))
-    rows = json.dumps([{"id": s.signal_id, "at": s.signaled_at_us, "cut": s.rollback_timestamp} for s in ordered])
-    listed = F.from_json(F.lit(rows), "array<struct<id: bigint, at: bigint, cut: bigint>>")
-    hits = F.filter(listed, lambda s: (arrival_us < s["at"]) & (block_time > s["cut"]))
+    hits = F.filter(_listed(signals), lambda s: (arrival_us < s["at"]) & (block_time > s["cut"]))
     return F.when(block_time > smallest_cut_after(arrival_us, signals), F.get(hits, F.lit(0))["id"])

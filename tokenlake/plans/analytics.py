@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenlake.functions import columns as C
 from tokenlake.functions import wide as W
 from tokenlake.operators.sequence import global_rank, global_running_sum, scalar
+from tokenlake.operators.shares import fewest_above
 from tokenlake.plans import duck
 from tokenlake.plans.events import MAINNET
 from tokenlake.plans.state import (
@@ -299,54 +300,16 @@ def voting_power_quorum(spark: SparkSession, root: str) -> DataFrame:
     filled = grid.join(monthly.select("contract", "delegate", "yyyymm", "new_balance"), ["contract", "delegate", "yyyymm"], "left")
     w = Window.partitionBy("contract", "delegate").orderBy("yyyymm").rowsBetween(Window.unboundedPreceding, 0)
     state = filled.withColumn("votes", F.last("new_balance", ignorenulls=True).over(w)).where(W.is_positive(F.col("votes")))
-    state = state.withColumns({f"_l{i}": p for i, p in enumerate(W.limbs(F.col("votes")))})
-    order = Window.partitionBy("yyyymm").orderBy(W.sort_key(F.col("votes")).desc(), F.col("delegate"))
-    run = order.rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy("yyyymm")
-    state = state.withColumn("__n", F.row_number().over(order))
-    state = state.withColumns({f"_c{i}": F.sum(f"_l{i}").over(run) for i in range(W.N_LIMBS)})
-    state = state.withColumns({f"_t{i}": F.sum(f"_l{i}").over(everything) for i in range(W.N_LIMBS)})
-    state = state.withColumn("__count", F.count(F.lit(1)).over(everything))
-    state = _render(state, "total_votes", "_t")
-    per_threshold = []
-    for frac, pct in QUORUM_THRESHOLDS:
-        # cumulative * 100 > pct * total, exactly
-        cmp_parts = [F.col(f"_c{i}") * F.lit(100) - F.col(f"_t{i}") * F.lit(pct) for i in range(W.N_LIMBS)]
-        flagged = state.withColumn("__cmp", W.rendered(cmp_parts))
-        per_threshold.append(
-            flagged.groupBy("yyyymm")
-            .agg(
-                F.first("total_votes").alias("total_votes"),
-                F.first("__count").alias("delegates_with_votes"),
-                F.min(F.when(W.is_positive(F.col("__cmp")), F.col("__n"))).alias("min_delegates"),
-            )
-            .withColumn("threshold", F.lit(frac))
-        )
-    res = per_threshold[0]
-    for p in per_threshold[1:]:
-        res = res.unionByName(p)
+    found = fewest_above(state, ["yyyymm"], "votes", [percent for _, percent in QUORUM_THRESHOLDS])
     # Months where no delegate holds votes have total 0 and no delegates.
-    empty = months.join(res.select("yyyymm").distinct(), "yyyymm", "left_anti")
-    zeros = [
-        empty.select(
-            "yyyymm",
-            F.lit(frac).alias("threshold"),
-            F.lit("0").alias("total_votes"),
-            F.lit(0).cast("long").alias("delegates_with_votes"),
-            F.lit(0).cast("long").alias("min_delegates"),
-        )
-        for frac, _ in QUORUM_THRESHOLDS
-    ]
-    out = res.select(
+    thresholds = F.array(*[F.struct(F.lit(share).alias("threshold"), F.lit(percent).alias("percent")) for share, percent in QUORUM_THRESHOLDS])
+    return months.select("yyyymm", F.inline(thresholds)).join(found, ["yyyymm", "percent"], "left").select(
         "yyyymm",
         "threshold",
-        "total_votes",
-        F.col("delegates_with_votes").cast("long"),
-        F.coalesce("min_delegates", F.lit(0)).cast("long").alias("min_delegates"),
+        F.coalesce("total", F.lit("0")).alias("total_votes"),
+        F.coalesce("members", F.lit(0)).alias("delegates_with_votes"),
+        F.coalesce("fewest", F.lit(0)).alias("min_delegates"),
     )
-    for z in zeros:
-        out = out.unionByName(z)
-    return out
 
 
 def unlimited_approvals(spark: SparkSession, root: str) -> DataFrame:

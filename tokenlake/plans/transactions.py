@@ -84,10 +84,13 @@ def _bytes32_list(input_col: Column, first: Column, count: Column) -> Column:
     return F.when(count == 0, F.lit("")).otherwise(F.array_join(elems, ","))
 
 
-def decode_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Arguments of watched-token transactions calling a known state-changing function, as a name -> value map."""
+def decode_calls(spark: SparkSession, root: str, functions: Sequence[str] | None = None) -> DataFrame:
+    """Arguments of watched-token transactions calling a known state-changing function, as a name -> value map.
+
+    ``functions`` restricts the calls to those of the named functions.
+    """
     stream = load_stream(spark, root, MAIN_STREAM)
-    specs = load_function_specs(spark, root)
+    specs = [s for s in load_function_specs(spark, root) if functions is None or s.name in functions]
     txs = tables.chain_txs(spark, root).select("transaction_hash", "block_number", "from", "to", "input", "landed_at")
     txs = txs.where(contract_match(F.col("to"), [stream.contract])).withColumn(
         "function_name", function_name(F.substring("input", 1, 10), specs)
