@@ -42,7 +42,7 @@ def test_compaction_keeps_exactly_the_live_rows(spark, small_dir, scratch_dir):
     per_month = {r.yyyymm: r["count"] for r in live.groupBy("yyyymm").count().collect()}
     assert all(r.rows_after == per_month.get(r.yyyymm, 0) for r in report)
     assert all(r.rows_before >= r.rows_after for r in report)
-    assert spark.table("transfer_changelog").count() == live.count()
+    assert spark.newSession().table("transfer_changelog").count() == live.count()
 
 
 def test_fully_cancelled_table_compacts_to_empty(spark, scratch_dir):

@@ -196,6 +196,13 @@ def rendered(parts: Sequence[Column]) -> Column:
     return F.when(pos["carry"] >= 0, _text_of(pos)).otherwise(F.concat(F.lit("-"), _text_of(neg)))
 
 
+def exceeds_zero(parts: Sequence[Column]) -> Column:
+    """True where sum(parts[i] * 10**(18 i)) is positive; limbs may carry any sign."""
+    norm = _normalised_text(F.array(*[F.coalesce(p.cast(_DEC), _dec0()) for p in parts]))
+    above = lambda n: (n["carry"] > 0) | ((n["carry"] == 0) & n["text"].rlike("[1-9]"))
+    return F.exists(F.array(norm), above)
+
+
 def with_rendered(out: str, parts: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:
     """Add ``out``: the :func:`rendered` text of the limbs."""
 

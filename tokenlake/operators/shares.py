@@ -14,7 +14,7 @@ from tokenlake.sources.workspace import ensure_checkpoint_dir
 def _passes(percent: Column, totals: Sequence[Column], parts: Sequence[Column]) -> Column:
     """True where the sum in limbs ``parts`` is above ``percent`` of the one in ``totals``."""
     hundred = F.lit(100).cast("decimal(3,0)")
-    return W.is_positive(W.rendered([p * hundred - t * percent.cast("decimal(3,0)") for p, t in zip(parts, totals)]))
+    return W.exceeds_zero([p * hundred - t * percent.cast("decimal(3,0)") for p, t in zip(parts, totals)])
 
 
 def _running(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

@@ -29,6 +29,7 @@ from tokenlake.plans.state import (
 )
 from tokenlake.sources import tables
 from tokenlake.sources.config import ZERO_ADDRESS
+from tokenlake.sources.workspace import ensure_checkpoint_dir
 
 LIMBS = [f"_l{i}" for i in range(W.N_LIMBS)]
 
@@ -274,7 +275,8 @@ QUORUM_THRESHOLDS = ((0.04, 4), (0.10, 10), (0.50, 50))
 
 def voting_power_quorum(spark: SparkSession, root: str) -> DataFrame:
     """Per month end and threshold: fewest delegates (largest first) whose votes exceed the threshold of all votes."""
-    ev = events_of(spark, root, "DelegateVotesChanged").withColumn("yyyymm", C.month_key(F.col("timestamp")))
+    ensure_checkpoint_dir(spark)
+    ev = events_of(spark, root, "DelegateVotesChanged").withColumn("yyyymm", C.month_key(F.col("timestamp"))).checkpoint()
     monthly = latest_by_chain_order(ev, ["contract", "delegate", "yyyymm"], ["new_balance"])
     months = ev.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).select(
         F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))).alias("m")

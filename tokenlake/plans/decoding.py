@@ -18,6 +18,7 @@ from tokenlake.plans import duck
 from tokenlake.plans.events import MAIN_STREAM, NETWORK_TABLES, TokenContext, network_table, with_metadata
 from tokenlake.sources import tables
 from tokenlake.sources.config import load_event_specs, load_streams, snake_case_col
+from tokenlake.sources.workspace import fresh_dir
 
 VERSION_KEY = ["block_hash", "log_index"]
 
@@ -91,15 +92,18 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Registered-topic logs of the watched token (from its start block) that do not decode."""
+def decode_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the registered-topic logs of the watched token (from its start block) that do not decode, and return them."""
     ctx = TokenContext.load(spark, root, MAIN_STREAM)
     from tokenlake.plans.events import landed_candidates
 
     df = landed_candidates(ctx).where(F.col("reason").isNotNull())
-    return _one_per_version(df).select(
+    rejects = _one_per_version(df).select(
         "block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason"
     )
+    path = f"{out or fresh_dir(spark, 'rejects')}/{ctx.stream.table_prefix}_rejects"
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def uint256_amounts(spark: SparkSession, root: str) -> DataFrame:

@@ -109,17 +109,21 @@ def compact_months(spark: SparkSession, table: str, out: str) -> DataFrame:
     return report
 
 
-def compact_event_table(spark: SparkSession, root: str) -> DataFrame:
+def point_view(spark: SparkSession, name: str, path: str) -> None:
+    """Make the view ``name`` read the table at ``path``; every session of the catalog sees the switch at once."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
+def compact_event_table(spark: SparkSession, root: str, view: str = "transfer_changelog") -> DataFrame:
     """Write the signed Transfer changelog by month, compact it into a new location, report the counts.
 
-    Readers use the view ``transfer_changelog``, which moves to the compacted table once that is complete.
+    Readers use ``view``, which moves to the compacted table once that is complete.
     """
     base = fresh_dir(spark, "compact")
     write_monthly(signed_transfer_changelog(spark, root), f"{base}/changelog", ["block_number", "log_index"])
-    old = spark.read.parquet(f"{base}/changelog")
-    old.createOrReplaceTempView("transfer_changelog")
+    point_view(spark, view, f"{base}/changelog")
     report = compact_months(spark, f"{base}/changelog", f"{base}/compacted")
-    spark.read.schema(old.schema).parquet(f"{base}/compacted").createOrReplaceTempView("transfer_changelog")
+    point_view(spark, view, f"{base}/compacted")
     return report.select(F.col("yyyymm").cast("int"), "rows_before", F.col("rows_after").cast("long"))
 
 
