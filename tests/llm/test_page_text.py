@@ -1,3 +1,5 @@
+import pytest
+
 from tokenlake.llm.page_text import common_lines, extract_text, page_lines
 
 PAGE = '<html><head><title>T</title></head><body><nav>Home</nav><div>Welcome to Site</div>{}<div>All rights reserved</div></body></html>'
@@ -14,6 +16,21 @@ def test_blocks_references_and_frames():
     assert [x for x, _ in page_lines(page)] == ["A&B", "one two three", "four five", "énd"]
 
 
+@pytest.mark.parametrize(
+    "html, lines",
+    [
+        ("<article><p class='notice'>Cookies<p>First para<p>Second para</article>", ["First para", "Second para"]),
+        ("<article><ul><li class=ad>Buy<li>One<ul><li>Two</ul><li>Three</ul>End</article>", ["One", "Two", "Three", "End"]),
+        ("<article><h1 class='article-header'>Title</h1><div class='share-price'>Up 3 %</div><div class='ad-slot'>Buy</div></article>", ["Title", "Up 3 %"]),
+        ("<div class='site-header'>Site</div><table><tr><td class='menu'>Home<td>Text<tr><td>More</table>", ["Text", "More"]),
+        ("<p><b>Bold <p>next</b> line</div><span class=ad>Buy</span> end", ["Bold", "next line", "end"]),
+        ("<nav><p>Menu<div>deep</nav><p>Text", ["Text"]),
+    ],
+)
+def test_elements_end_as_in_html(html, lines):
+    assert [x for x, _ in page_lines(html)] == lines
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     rows = [
         (1, "http://a.org/x/1", PAGE.format("<p>First text")),

@@ -23,18 +23,33 @@ from tokenlake.llm.staging import read_table
 
 # Elements that never hold main text.
 FRAME = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "dialog", "menu"}
-# Names that authors give to the same things.
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|"
-    r"menu|nav\w*|breadcrumbs?|header|footer|comments?|replies|share|social|related|login)(?:$|[\s_-])",
-    re.I,
+# Names that authors give to the same things. Only a name made of such words alone counts: "ad-slot" does, "share-price" doesn't.
+_FRAME_WORD = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|"
+    r"menu|nav\w*|breadcrumbs?|footer|comments?|replies|share|social|related|login)"
 )
+_PLACE_WORD = r"(?:site|page|user|top|bottom|left|right|box|bar|block|area|list|section|wrap|wrapper|container|widget|slot|unit|links?|buttons?|\d+)"
+FRAME_NAMES = re.compile(rf"(?:^|\s)(?:{_PLACE_WORD}[_-])*{_FRAME_WORD}(?:[_-](?:{_FRAME_WORD}|{_PLACE_WORD}))*(?:$|\s)", re.I)
+HEADER_NAMES = re.compile(rf"(?:^|\s)(?:{_PLACE_WORD}[_-])*header(?:$|\s)", re.I)
 # Elements that run on inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 
 
+# Authors may leave out some end tags: such an element ends where one of these starts, unless a list or table cell lies between.
+BLOCKS = set(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main menu nav ol p pre section table ul dt dd".split()
+)
+ROWS = {"tr", "tbody", "thead", "tfoot"}
+ENDED_BY = {
+    "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"} | ROWS, "th": {"td", "th"} | ROWS,
+    "tr": ROWS, "thead": ROWS - {"tr"}, "tbody": ROWS - {"tr"}, "option": {"option", "optgroup"}, "head": {"body"},
+}
+SCOPES = {"ul", "ol", "menu", "dl", "table", "select", "button"}
+
+
 class PageLines(HTMLParser):
     """Collects (line, inside an article) for each block of visible text."""
 
@@ -42,7 +57,9 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
-        self.hidden, self.depth, self.article = "", 0, 0
+        # Open elements: tag, whether it hides its text, whether it is an article.
+        self.open: list[tuple[str, bool, bool]] = []
+        self.hidden, self.article = 0, 0
 
     def flush(self):
         line = " ".join("".join(self.text).split())
@@ -50,35 +67,48 @@ class PageLines(HTMLParser):
             self.lines.append((line, self.article > 0))
         self.text = []
 
+    def close_from(self, low: int, high: int | None = None):
+        for _, hides, article in self.open[low:high]:
+            self.hidden -= hides
+            self.article -= article
+        del self.open[low:high]
+
+    def end_open_elements(self, tag: str):
+        """Close the elements whose end tag was left out before ``tag``."""
+        low = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if tag in ENDED_BY.get(self.open[i][0], ()):
+                low = i
+            elif self.open[i][0] in SCOPES:
+                break
+        if low is not None:
+            self.close_from(low)
+
     def handle_starttag(self, tag, attrs):
-        if self.hidden:
-            self.depth += tag == self.hidden
-            return
         if tag == "br":
-            self.text.append(" ")
+            self.text.append("" if self.hidden else " ")
         elif tag not in INLINE:
             self.flush()
+            self.end_open_elements(tag)
+        if tag in VOID:
+            return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        frame = tag in FRAME or (tag == "header" and not self.article) or (tag not in ARTICLE and tag not in ("html", "body") and FRAME_NAMES.search(names))
-        if frame and tag not in VOID:
-            self.hidden, self.depth = tag, 1
-        elif tag in ARTICLE:
-            self.article += 1
+        named = tag not in ARTICLE | {"html", "body"} and (FRAME_NAMES.search(names) or (not self.article and HEADER_NAMES.search(names)))
+        hides, article = bool(tag in FRAME or (tag == "header" and not self.article) or named), tag in ARTICLE
+        self.open.append((tag, hides, article))
+        self.hidden += hides
+        self.article += article
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.hidden:
-            self.depth -= tag == self.hidden
-            if not self.depth:
-                self.hidden = ""
-            return
         if tag not in INLINE:
             self.flush()
-        if tag in ARTICLE:
-            self.article = max(0, self.article - 1)
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if at is not None:
+            self.close_from(at, at + 1 if tag in INLINE else None)
 
     def handle_data(self, data):
         if not self.hidden:
