@@ -19,12 +19,19 @@ NEAR_PERCENT = 80
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a toxic sentence."""
     weights = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = docs.withColumn("found", toxicity.score(F.col("text"), weights))
-    return scored.where(F.col("found.score") < toxicity.FLAG).select(*docs.columns)
+    return docs.where(toxicity.score(F.col("text"), weights)["score"] < toxicity.FLAG)
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every doc_id. Only rows whose id is repeated are shuffled."""
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    single = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
+    """One document of each group of near duplicates: that with the smallest id. Of a repeated row, one stays."""
+    docs = once_each(docs)
     groups = near_duplicates.group_near_duplicates(docs, NEAR_PERCENT)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
