@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from corpus_pipeline import STAGES, drop_near_duplicates, drop_repeated_text, drop_toxic, run
 
@@ -18,6 +20,13 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2, 3, 4]
 
 
+def test_a_repeated_row_stays_once_with_its_text(spark, documents):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = documents([(1, text), (1, text), (1, text), (2, "other"), (3, None), (3, None)]).withColumn("found", F.lit(1))
+    kept = drop_repeated_text(spark, drop_near_duplicates(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.text, r.found) for r in kept.collect()) == [(1, text, 1), (2, "other", 1), (3, "", 1)]
+
+
 def test_cut_characters_do_not_stay_behind(spark, documents):
     shared = "é" * 10 + "".join(chr(97 + i * i % 26) for i in range(220))
     docs = documents(["a è" + shared + "x", "b é" + shared + "y", None, "\ufffd kept"])
