@@ -49,7 +49,7 @@ def random_texts(seed, n):
 def test_equals_counting_by_hand(spark, monkeypatch, trie):
     monkeypatch.setattr(P, "SAMPLE_DOCUMENTS", trie[0])
     monkeypatch.setattr(P, "TRIE_PHRASES", trie[1])
-    monkeypatch.setattr(P, "CHUNK_WORDS", 500)
+    monkeypatch.setattr(P, "CHUNK_BYTES", 2000)
     docs = [(["en", "fr", None][i % 3], t) for i, t in enumerate(random_texts(1, 240))] + [("en", None), ("en", ""), ("xx", None), ("en", " .. ")]
     rows = [(i, lang, t, 1, "x") for i, (lang, t) in enumerate(docs)]
     got = P.collocations(spark.createDataFrame(rows, "doc_id long, lang string, text string, n int, phrase string")).orderBy("lang", "rank").collect()

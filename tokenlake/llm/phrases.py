@@ -15,11 +15,12 @@ where a phrase is counted, never whether.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ TOP = 2_000
 # Documents sampled for the trie, and phrases in it at most.
 SAMPLE_DOCUMENTS = 5_000
 TRIE_PHRASES = 50_000
-# Words that a task works on at a time; a longer text is taken alone.
-CHUNK_WORDS = 400_000
+# Bytes of text that a task works on at a time; a longer text is taken alone.
+CHUNK_BYTES = 2_000_000
 # Frequent phrases are remembered in a bitmap of 2 ** FILTER_BITS; clashes cost work, not correctness.
 FILTER_BITS = 26
 
@@ -113,27 +114,23 @@ class Trie:
             states = above
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
-    """(languages, language number of each position, words, word number of each position); word 0 is a break."""
-
-    def numbers(*first) -> defaultdict:
-        found = defaultdict()
-        found.default_factory = found.__len__
-        for x in first:
-            found[x]
-        return found
-
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+    """(language of each text, text number of each position, words, word number of each position); word 0 is a break."""
     for batch in batches:
-        langs, words, lang_ids, ids, size = numbers(), numbers(BREAK), [], [], 0
+        langs, texts, size = [], [], 0
         for row, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), batch.column("text")), 1):
-            found = text.as_py().encode().translate(_READ).replace(BREAK, b" . ").split()
-            found.append(BREAK)
-            ids.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)))
-            lang_ids.append(np.full(len(found), langs[lang]))
-            size += len(found)
-            if size >= CHUNK_WORDS or row == batch.num_rows:
-                yield list(langs), np.concatenate(lang_ids), list(words), np.concatenate(ids)
-                langs, words, lang_ids, ids, size = numbers(), numbers(BREAK), [], [], 0
+            langs.append(lang)
+            texts.append(text.as_py().encode().translate(_READ).replace(BREAK, b" . "))
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES or row == batch.num_rows:
+                # No word holds a full stop, so two of them can mark where a text starts.
+                joined = pa.array([b". .. " + b" .. ".join(texts) + b" ."], pa.binary()).cast(pa.large_string())
+                found = pc.ascii_split_whitespace(joined).flatten().dictionary_encode()
+                ids = found.indices.to_numpy().astype(np.int64)
+                text_numbers = np.maximum(np.cumsum(ids == 1) - 1, 0)
+                ids[ids == 1] = 0
+                yield langs, text_numbers, found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), ids
+                langs, texts, size = [], [], 0
 
 
 def _distinct(lang: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int, sizes: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +146,8 @@ def _distinct(lang: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int, si
     return at[first], times
 
 
-def _hashes(names: list) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(x) for x in names], np.uint64)
+def _hashes(names: Iterable) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64)
 
 
 def _slots(lang: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
@@ -192,7 +189,9 @@ def _count(docs: DataFrame, length: int, trie: Trie, shorter: np.ndarray | None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accepted = np.zeros(len(trie.parent), np.int64)
-        for langs, lang, words, ids in _chunks(batches):
+        for of_text, text_numbers, words, ids in _chunks(batches):
+            langs, lang = np.unique(of_text, return_inverse=True)
+            langs, lang = langs.tolist(), lang[text_numbers]
             n = max(0, len(ids) - length + 1)
             symbols = np.array([trie.symbols.get(w, 0) for w in words])[ids]
             state = trie.step(np.ones(n, np.int64), np.array([trie.symbols.get(x, 0) for x in langs])[lang[:n]])
@@ -208,10 +207,9 @@ def _count(docs: DataFrame, length: int, trie: Trie, shorter: np.ndarray | None
                 other &= known[:n] & known[1 : n + 1]
             at, times = _distinct(lang, ids, np.flatnonzero(other), length, (len(langs), len(words)))
             at, times = at[times >= least], times[times >= least]
-            names = np.array(words, object)
-            texts = names[ids[at]]
+            texts = words[ids[at]]
             for i in range(1, length):
-                texts = texts + b" " + names[ids[at + i]]
+                texts = texts + b" " + words[ids[at + i]]
             yield _rows(np.array(langs, object)[lang[at]], texts, times)
             if length == 1:
                 yield _rows(langs, [None] * len(langs), np.bincount(lang[whole], minlength=len(langs)))
