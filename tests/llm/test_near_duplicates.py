@@ -46,3 +46,11 @@ def test_groups_match_all_pairs(documents, monkeypatch, block):
 
 def test_no_rows(documents):
     assert group_near_duplicates(documents([])).count() == 0
+
+
+def test_repeated_rows_are_grouped_like_single_ones(spark, documents):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words[:-1], "end"]), "something else entirely"]
+    rows = [(i, t) for i, t in enumerate(texts) for _ in range(5)]
+    got = group_near_duplicates(documents(rows)).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(0, 0)] * 5 + [(1, 0)] * 5 + [(2, 2)] * 5

@@ -132,16 +132,19 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         differ = ids != to
         return pa.RecordBatch.from_arrays([pa.array(ids[differ]), pa.array(to[differ])], names=["src", "dst"])
 
-    key, nodes, sets, last = None, [], [], None
+    key, nodes, sets, seen = None, [], [], set()
     for batch in batches:
         for k, node, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
-            if (k, node, data) == last:
-                continue  # the same row again
-            last = k, node, data
             if k != key and nodes:
                 yield links(nodes, sets)
                 nodes, sets = [], []
+                seen.clear()
             key = k
+            # A repeated row is compared once.
+            row = node, hash(data.tobytes())
+            if row in seen:
+                continue
+            seen.add(row)
             nodes.append(node)
             sets.append(shingles(data))
     if nodes:
@@ -181,7 +184,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
     tasks = placed.select("node", "label", "own", F.explode(others).alias("other"))
     tasks = tasks.select("node", F.concat_ws("/", "label", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
-    compared = tasks.join(plain, F.col("node") == F.col("doc_id")).select("key", "node", "text").repartition("key").sortWithinPartitions("key", "node")
+    compared = tasks.join(plain, F.col("node") == F.col("doc_id")).select("key", "node", "text").repartition("key").sortWithinPartitions("key")
     links = materialize(compared.mapInArrow(lambda batches: _compare(batches, percent), "src long, dst long").distinct(), "near-links")
     found = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
 
