@@ -2,7 +2,7 @@ import os
 import re
 from collections import Counter
 
-from tokenlake.llm.quality_rules import judge_documents, judge_texts, measure_texts
+from tokenlake.llm.quality_rules import judge_documents, judge_texts, learn_limits, measure_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,3 +50,15 @@ def test_good_documents_stay(spark, data_dir):
     poor = [r.kept for r in got if r.quality == 0]
     assert sum(good) >= 0.99 * len(good)
     assert sum(poor) <= 0.1 * len(poor)
+
+
+def test_limits_follow_the_groups(spark, data_dir):
+    limits = learn_limits(measure_texts(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))).collect()
+    for name in ("symbol_rate", "repeat_rate", "word_length", "capital_rate"):
+        assert len({r[f"{name}_high"] for r in limits}) == len(limits)
+
+
+def test_equal_texts_are_no_outliers(documents):
+    text = " ".join(f"word{i}" for i in range(30))
+    assert all(r.kept for r in judge_texts(documents([text] * 3)).collect())
+    assert all(r.kept for r in judge_texts(documents([text, text + " 5 %"])).collect())

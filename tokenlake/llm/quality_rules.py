@@ -3,9 +3,14 @@
 Fixed cut-offs suit one language and one kind of source and misjudge the
 rest. Here every (language, source) group gets its own: each measure of a
 text is summarised by a quantile sketch, and a text fails when a measure lies
-far outside the middle half of its group. Sketches merge, so a group too
-small to judge by itself borrows the merged sketch of its language, or of the
-whole corpus.
+far outside the middle half of its group. Sketches merge, so those of a
+language and of the whole corpus cost no further pass. A group's quartiles are
+drawn towards its language's, and those towards the corpus's, the more so the
+fewer texts there are.
+
+Shares are compared as logarithms with one occurrence added. A text without
+any symbol then still says something: at 20 words little, at 2,000 much. This
+gives measures that are mostly zero a spread of their own.
 """
 
 from __future__ import annotations
@@ -19,12 +24,12 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Groups with fewer measured texts use the sketch of their language or of the corpus.
-MIN_GROUP = 200
-# A text fails beyond the quartiles by this many interquartile ranges.
-REACH = 4.0
-# Least interquartile range of each measure: where a group hardly varies, small differences say nothing.
-SPREAD = {"symbol_rate": 0.05, "repeat_rate": 0.05, "duplicate_line_rate": 0.1, "word_length": 0.75, "capital_rate": 0.05}
+# A text fails beyond the quartiles by this many interquartile ranges, the usual outer fence.
+REACH = 3.0
+# A group counts as much as the larger one that it belongs to when it has this many texts.
+EVEN_WEIGHT = 50
+# Interquartile range (of logarithms) to expect before any text is seen; it fades as the corpus grows.
+FIRST_SPREAD = 0.2
 TWO_SIDED = ("word_length",)
 
 
@@ -80,40 +85,54 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rates() -> dict[str, Column]:
-    per_word = lambda c: F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words"))
+def _measures() -> dict[str, Column]:
+    share = lambda part, whole: F.log((part + 1) / (F.col(whole) + 1))
+    symbols, chars = F.col("n_symbols"), F.col("word_chars")
     return {
-        "symbol_rate": per_word("n_symbols"),
-        "repeat_rate": per_word("n_repeat_words"),
-        "duplicate_line_rate": F.when(F.col("n_lines") > 0, F.col("n_dup_lines") / F.col("n_lines")),
-        "word_length": per_word("word_chars"),
-        "capital_rate": F.when(F.col("word_chars") > 0, F.col("n_capitals") / F.col("word_chars")),
+        "symbol_rate": share(symbols, "n_words"),
+        "repeat_rate": share(F.col("n_repeat_words"), "n_words"),
+        "duplicate_line_rate": share(F.col("n_dup_lines"), "n_lines"),
+        "word_length": share(chars - symbols, "n_words"),
+        "capital_rate": share(F.col("n_capitals"), "word_chars"),
     }
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def _drawn(own: Column, n: Column, to: Column) -> Column:
+    """The value of ``n`` texts, drawn towards that of the larger group."""
+    return (n * own + EVEN_WEIGHT * to) / (n + EVEN_WEIGHT)
+
+
 def learn_limits(measured: DataFrame) -> DataFrame:
-    """lang, source, and ``<measure>_low`` / ``<measure>_high`` for each measure: one row per group."""
-    names = list(SPREAD)
-    rates = measured.where("n_words > 0").select("lang", "source", *[c.cast("double").alias(n) for n, c in _rates().items()])
+    """lang, source, and ``<measure>_low`` / ``<measure>_high`` (logarithms) for each measure: one row per group.
+
+    Only texts that pass the base rules are learnt from.
+    """
+    names = list(_measures())
+    values = measured.where(~_base_failed()).select("lang", "source", *[c.alias(n) for n, c in _measures().items()])
     groups = materialize(
-        rates.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]),
+        values.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]),
         "quality-sketches",
     )
     merged = lambda df, prefix: df.agg(F.sum("n").alias(f"{prefix}_n"), *[F.kll_merge_agg_double(n).alias(f"{prefix}_{n}") for n in names])
     langs = merged(groups.groupBy(F.col("lang").alias("of_lang")), "lang")
     corpus = merged(groups.groupBy((F.col("n") > 0).alias("whole")), "corpus")
     known = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("whole", F.col("n") > 0).join(corpus, "whole")
+    quartiles = lambda sketch: F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
+    known = known.select(
+        "lang", "source", "n", "lang_n", "corpus_n", *[quartiles(f"{p}{n}").alias(f"{p}{n}") for n in names for p in ("", "lang_", "corpus_")]
+    )
     limits = []
     for name in names:
-        sketch = (
-            F.when(F.col("n") >= MIN_GROUP, F.col(name)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{name}")).otherwise(F.col(f"corpus_{name}"))
-        )
-        quarters = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
-        room = bind(quarters, lambda q: F.struct(q[0].alias("low"), q[1].alias("high"), (REACH * F.greatest(q[1] - q[0], F.lit(SPREAD[name]))).alias("room")))
-        limits.append(room.alias(name))
-    out = known.select("lang", "source", *limits)
-    low = lambda n: (F.col(n)["low"] - F.col(n)["room"] if n in TWO_SIDED else F.lit(float("-inf"))).alias(f"{n}_low")
-    return out.select("lang", "source", *[low(n) for n in names], *[(F.col(n)["high"] + F.col(n)["room"]).alias(f"{n}_high") for n in names])
+        whole = [F.col(f"corpus_{name}")[i] for i in (0, 1)]
+        low, high = (_drawn(F.col(name)[i], F.col("n"), _drawn(F.col(f"lang_{name}")[i], F.col("lang_n"), whole[i])) for i in (0, 1))
+        unseen = EVEN_WEIGHT * FIRST_SPREAD / (F.col("corpus_n") + EVEN_WEIGHT)
+        room = REACH * (high - low + unseen)
+        limits += [(low - room if name in TWO_SIDED else F.lit(float("-inf"))).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
+    return known.select("lang", "source", *limits)
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -128,12 +147,11 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """
     measured = materialize(measure_texts(docs), "quality-measures")
     limits = materialize(learn_limits(measured), "quality-limits").withColumnsRenamed({"lang": "for_lang", "source": "for_source"})
-    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    outside = [F.when(~c.between(F.col(f"{n}_low"), F.col(f"{n}_high")), F.lit(n)) for n, c in _rates().items()]
+    outside = [F.when(~c.between(F.col(f"{n}_low"), F.col(f"{n}_high")), F.lit(n)) for n, c in _measures().items()]
     same_group = F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source"))
     return (
         measured.join(limits, same_group, "left")
-        .withColumns({"base_failed": base, "failed": F.array_compact(F.array(*outside))})
+        .withColumns({"base_failed": _base_failed(), "failed": F.array_compact(F.array(*outside))})
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~F.col("base_failed") & (F.size("failed") == 0)).alias("kept"), "failed",
