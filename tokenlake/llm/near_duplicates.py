@@ -155,8 +155,10 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
     """node, label for every node that shares a bucket with another, directly or through others."""
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
-    edges = buckets.join(leaders, "bucket").where("node > leader").select(F.col("node").alias("src"), F.col("leader").alias("dst")).distinct()
-    edges = materialize(edges, "near-candidates")
+    # A node has a leader in each of its buckets. All of them are joined to the lowest, which many nodes share.
+    led = buckets.join(leaders, "bucket").where("node > leader").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    lowest = led.select(F.array_min("leaders").alias("dst"), F.explode(F.array_append("leaders", F.col("node"))).alias("src"))
+    edges = materialize(lowest.where("src > dst").select("src", "dst").distinct(), "near-candidates")
     members = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return connected_components(members, edges)
 
