@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tokenlake.plans import tables as TJ
+from tokenlake.plans.quality import rollback_retractions
 from tokenlake.plans.state import events_of
 from tokenlake.sources.sinks import write_monthly
 
@@ -51,3 +52,19 @@ def test_fully_cancelled_table_compacts_to_empty(spark, scratch_dir):
     report = TJ.compact_months(spark, f"{scratch_dir}/old", f"{scratch_dir}/new").collect()
     assert [(r.yyyymm, r.rows_before, r.rows_after) for r in report] == [(202405, 2, 0)]
     assert spark.read.parquet(f"{scratch_dir}/new").count() == 0
+
+
+def test_rollbacks_are_appended_once(spark, small_dir, scratch_dir):
+    def minus_rows():
+        names = [n for n in os.listdir(scratch_dir) if n.startswith("tok_evt_") and n != "tok_evt_positions"]
+        assert len(names) == 7
+        return {n: [r.sign for r in spark.read.parquet(f"{scratch_dir}/{n}").collect()] for n in names}
+
+    first = rollback_retractions(spark, small_dir, scratch_dir).collect()
+    written = minus_rows()
+    assert first and sum(map(len, written.values())) == sum(r.copies for r in first)
+    assert {sign for signs in written.values() for sign in signs} == {-1}
+    moved = spark.read.parquet(f"{scratch_dir}/tok_evt_positions")
+    assert {r.signal_id for r in first} <= {r.signal_id for r in moved.collect()}
+    assert rollback_retractions(spark, small_dir, scratch_dir).count() == 0
+    assert minus_rows() == written

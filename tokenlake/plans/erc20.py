@@ -3,7 +3,7 @@
 ``index_erc20_all_contracts`` decodes Transfer and Approval of every contract
 on mainnet (no contract or block filter), applies rollbacks, keeps one row
 per log position, and writes two month-partitioned tables. The approximate
-queries use Spark's HyperLogLog++ and percentile sketches, which merge
+queries use Spark's HyperLogLog and percentile sketches, which merge
 map-side, so a token or a day holding a third of all rows is summarised on
 every mapper rather than collected in one place.
 """
@@ -22,7 +22,7 @@ from tokenlake.operators.sequence import scalar
 from tokenlake.plans.events import MAINNET
 from tokenlake.sources import tables
 from tokenlake.sources.config import ZERO_ADDRESS, load_event_specs, load_signals
-from tokenlake.sources.sinks import write_monthly
+from tokenlake.sources.sinks import with_month, write_monthly
 from tokenlake.sources.workspace import fresh_dir
 
 ERC20_EVENTS = ("Transfer", "Approval")
@@ -56,13 +56,11 @@ def erc20_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_erc20_all_contracts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the two tables (month-partitioned, block-sorted) and return their rows."""
+    """Write a table for each of the two events (month-partitioned, block-sorted) and return their rows."""
     out_dir = out_dir or fresh_dir(spark, "erc20")
-    rows = erc20_events(spark, root)
-    for ev in ERC20_EVENTS:
-        write_monthly(rows.where(F.col("event_name") == ev), f"{out_dir}/erc20_{ev.lower()}", ["block_number", "log_index"])
-    parts = [spark.read.parquet(f"{out_dir}/erc20_{ev.lower()}").select(*COLUMNS) for ev in ERC20_EVENTS]
-    return parts[0].unionByName(parts[1])
+    rows = with_month(erc20_events(spark, root))
+    write_monthly(rows, out_dir, ["block_number", "log_index"], tables="event_name")
+    return spark.read.schema(rows.schema).parquet(out_dir).select(*COLUMNS)
 
 
 def _transfers(spark: SparkSession, root: str) -> DataFrame:
@@ -94,11 +92,15 @@ def approx_daily_active_wallets(spark: SparkSession, root: str, rsd: float = 0.0
     )
 
 
-def approx_holders_by_contract(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Per contract: HyperLogLog++ estimate of distinct non-zero receivers, exact transfer count."""
+def approx_holders_by_contract(spark: SparkSession, root: str, lg_size: int = 16) -> DataFrame:
+    """Per contract: HyperLogLog estimate of distinct non-zero receivers, exact transfer count.
+
+    A sketch starts as a short list and grows to at most ``2 ** lg_size`` registers (0.4 %
+    standard error at 16), so the many contracts with few receivers cost little.
+    """
     tr = _transfers(spark, root)
     return tr.groupBy("contract").agg(
-        F.approx_count_distinct(F.when(F.col("party_b") != _zero(), F.lower("party_b")), rsd).alias("receivers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("party_b") != _zero(), F.lower("party_b")), lg_size)).alias("receivers"),
         F.count(F.lit(1)).alias("transfers"),
     )
 

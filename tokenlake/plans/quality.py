@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenlake.functions import columns as C
+from tokenlake.operators import decode as D
 from tokenlake.operators.logs import latest_per
 from tokenlake.operators.rollback import first_retracting_signal, is_retracted
-from tokenlake.plans.events import L2, MAINNET, TokenContext, landed_candidates
+from tokenlake.plans.events import L2, MAINNET, TokenContext, landed_candidates, with_metadata
 from tokenlake.sources import tables
-from tokenlake.sources.config import load_event_specs, load_signals, load_streams
+from tokenlake.sources.config import METADATA_COLUMNS, load_event_specs, load_signals, load_streams
+from tokenlake.sources.sinks import create_empty_table, event_table_name, event_table_schema, write_monthly
+from tokenlake.sources.workspace import ensure_checkpoint_dir, fresh_dir
 
 US = 1_000_000
 LATE_SECONDS = 3600
+POSITIONS = "signal_id long, timestamp timestamp"
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -158,10 +162,35 @@ def retracted_candidates(ctx: TokenContext) -> DataFrame:
     ).where(F.col("signal_id").isNotNull())
 
 
-def rollback_retractions(spark: SparkSession, root: str) -> DataFrame:
-    """Per mainnet signal and log position, the watched-token event rows to cancel and how many copies."""
+def rollback_retractions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cancel what fork signals retract in the event tables under ``out``, and return what was cancelled.
+
+    Every retracted copy of a row is appended to its event's table with sign -1.
+    ``<prefix>_positions`` then gets the block time to which each signal moved the
+    index back; signals listed there are done and retract nothing again. A
+    signal without a cut changes nothing. Returned per signal and log position.
+    """
     ctx = TokenContext.load(spark, root)
-    hit = retracted_candidates(ctx)
+    out, prefix = out or fresh_dir(spark, "rollback"), ctx.stream.table_prefix
+    ensure_checkpoint_dir(spark)
+    positions = f"{out}/{prefix}_positions"
+    spark.createDataFrame([], POSITIONS).coalesce(1).write.mode("ignore").parquet(positions)
+    done = spark.read.schema(POSITIONS).parquet(positions).select("signal_id")
+    fork_signals = tables.read_table(spark, root, "fork_signals")
+    cut = fork_signals.where((F.col("network") == ctx.stream.network) & (F.col("rollback_timestamp") != 0))
+    moved = cut.join(done, "signal_id", "left_anti").select("signal_id", C.block_timestamp(F.col("rollback_timestamp")).alias("timestamp")).checkpoint()
+
+    hit = retracted_candidates(ctx).join(moved.select("signal_id").distinct(), "signal_id", "left_semi")
+    hit = with_metadata(hit).transform(D.with_args(ctx.specs)).select("signal_id", "event_name", *METADATA_COLUMNS, "args").checkpoint()
+    found = {r["event_name"] for r in hit.select("event_name").distinct().collect()}
+    for spec in ctx.specs:
+        path = f"{out}/{event_table_name(prefix, spec.name)}"
+        create_empty_table(spark, path, event_table_schema(spec))
+        if spec.name in found:
+            args = [F.col("args")[p.snake].alias(n) for p, n in zip(spec.params, spec.column_names())]
+            rows = hit.where(F.col("event_name") == spec.name).select(*METADATA_COLUMNS, *args, F.lit(-1).cast("tinyint").alias("sign"))
+            write_monthly(rows, path, ["block_number", "log_index"])
+    moved.write.mode("append").parquet(positions)
     return hit.groupBy("signal_id", "block_number", "log_index").agg(
         F.first("event_name").alias("event_name"),
         F.max("transaction_hash").alias("transaction_hash"),

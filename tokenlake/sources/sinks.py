@@ -34,16 +34,18 @@ def with_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn("yyyymm", C.month_key(F.col(ts)))
 
 
-def write_monthly(df: DataFrame, path: str, sort: list[str], mode: str = "append") -> None:
+def write_monthly(df: DataFrame, path: str, sort: list[str], mode: str = "append", tables: str | None = None) -> None:
     """Write partitioned by ``yyyymm``, rows sorted by ``sort`` within each month, zstd parquet.
 
     Rows are range-partitioned on (month, sort keys) first, so each task
     writes one contiguous block range of a month and files carry tight
-    min/max statistics for block predicates.
+    min/max statistics for block predicates. With ``tables``, every value of
+    that column gets a table of its own, ``<path>/<column>=<value>``, in the same pass.
     """
     out = with_month(df) if "yyyymm" not in df.columns else df
-    out = out.repartitionByRange("yyyymm", *sort).sortWithinPartitions("yyyymm", *sort)
-    out.write.mode(mode).option("compression", "zstd").partitionBy("yyyymm").parquet(path)
+    folders = [tables, "yyyymm"] if tables else ["yyyymm"]
+    out = out.repartitionByRange(*folders, *sort).sortWithinPartitions(*folders, *sort)
+    out.write.mode(mode).option("compression", "zstd").partitionBy(*folders).parquet(path)
 
 
 def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
