@@ -24,9 +24,10 @@ def brute_force(texts, n=200):
     return out
 
 
-@pytest.mark.parametrize("crowd", [2_000, 3])
-def test_matches_a_table_of_all_passages(documents, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd, frequent", [(2_000, 1_000), (3, 10)])
+def test_matches_a_table_of_all_passages(documents, monkeypatch, crowd, frequent):
     monkeypatch.setattr(repeated_text, "CROWD", crowd)
+    monkeypatch.setattr(repeated_text, "FREQUENT", frequent)
     draw = random.Random(9)
     word = lambda n: "".join(draw.choices("abcdé ", k=n))
     passage, other = word(420), word(205)

@@ -38,6 +38,8 @@ TRIGGER = 64
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 # Surroundings of one phrase that a task compares; with more, their suffixes are spread over all tasks.
 CROWD = 2_000
+# A key is frequent if it holds more than one in this many rows, so there are never more frequent keys than this.
+FREQUENT = 1_000
 
 
 def parse(data: np.ndarray, length: int = LENGTH, trigger: int = TRIGGER) -> tuple[np.ndarray, ...]:
@@ -166,6 +168,16 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield equal(held)
 
 
+def _join_counted(rows: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``counted``, which has one row per key and in ``uses`` how many of ``rows`` have it.
+
+    Rows of frequent keys stay where they are, so that none of these keys fills one task.
+    """
+    frequent = F.broadcast(counted.where(F.col("uses") > rows.count() / FREQUENT))
+    others = rows.join(frequent.select(*keys), keys, "left_anti").join(counted, keys)
+    return rows.join(frequent, keys).unionByName(others).drop("uses")
+
+
 def repeated_starts(rows: DataFrame) -> DataFrame:
     """uid and spans of passage starts (first, last) whose passage occurs more than once in ``rows`` (uid, text)."""
     binary = rows.select("uid", F.col("text").cast("binary").alias("text"))
@@ -174,15 +186,16 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
         phrases.groupBy("phrase")
         .agg(F.count(F.lit(1)).alias("uses"), F.min("context").alias("low"), F.max("context").alias("high"))
         .where("uses > 1")
-        .select("phrase", (F.col("low") == F.col("high")).alias("same"))
+        .select("phrase", "uses", (F.col("low") == F.col("high")).alias("same"))
     )
-    shared = materialize(phrases.join(dictionary, "phrase"), "repeat-shared")
+    shared = materialize(_join_counted(phrases, materialize(dictionary, "repeat-dictionary"), ["phrase"]), "repeat-shared")
     settled = shared.where("same").select("uid", "first", "last")
 
     mixed = shared.where("not same")
     entries = mixed.groupBy("phrase", "context").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("uid", "first", "last")).alias("at"))
     entries = materialize(entries, "repeat-entries")
-    again = mixed.join(entries.where("uses > 1").select("phrase", "context"), ["phrase", "context"]).select("uid", "first", "last")
+    repeated = entries.where("uses > 1").select("phrase", "context", "uses")
+    again = _join_counted(mixed, repeated, ["phrase", "context"]).select("uid", "first", "last")
     crowded = entries.groupBy("phrase").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
     asked = (
         entries.join(crowded, "phrase")
