@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tokenlake.plans import graph
 from tokenlake.plans.graph import connected_components, pagerank
 
 
@@ -63,6 +64,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert all(abs(got[x] - p[idx[x]]) < 1e-9 for x in nodes)
 
 
+def test_pagerank_keeps_scores_off_the_driver(spark, monkeypatch):
+    plans = []
+
+    def cut(df):
+        stored = df.checkpoint()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(graph, "_cut", cut)
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    pagerank(nodes, spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0), ("b", "c", 1.0)], "src string, dst string, w double"), tol=0.1)
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_components_ignore_self_loops(spark):
     ndf = spark.createDataFrame([("a",), ("b",)], "node string")
     edf = spark.createDataFrame([("a", "a")], "src string, dst string").where(F.col("src") != F.col("dst"))

@@ -84,28 +84,27 @@ def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE) -> DataFrame:
-    """node, score: stationary PageRank; ``weights`` is (src, dst, w). Mass of nodes without out-edges is spread evenly."""
+    """node, score: stationary PageRank; ``weights`` is (src, dst, w). Mass of nodes without out-edges is spread evenly.
+
+    The joins are shuffled: a broadcast would bring the scores of all nodes to the driver in every iteration.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     n = scalar(nodes.agg(F.count(F.lit(1))))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = _cut(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    sinks = _cut(nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti"))
-    rank = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    trans = _cut(weights.join(out.hint("merge"), "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    starts = nodes.join(out.withColumnRenamed("src", "node").hint("merge"), "node", "left")
+    rank = _cut(starts.select("node", F.col("out").isNull().alias("sink"), F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("old")))
     while True:
-        dangling = scalar(rank.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0)))) or 0.0
-        flow = trans.join(rank, trans["src"] == rank["node"]).groupBy("dst").agg(
+        sunk = F.coalesce(F.sum(F.when(F.col("sink"), F.col("score"))), F.lit(0.0))
+        dangling, delta = rank.agg(sunk, F.sum(F.abs(F.col("score") - F.col("old")))).first()
+        if delta < tol:
+            return rank.select("node", "score")
+        flow = trans.join(rank.hint("merge"), trans["src"] == rank["node"]).groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow")
         )
-        nxt = nodes.join(flow, nodes["node"] == flow["dst"], "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
-        )
-        nxt = _cut(nxt)
-        delta = scalar(nxt.join(rank.withColumnRenamed("score", "old"), "node").agg(F.sum(F.abs(F.col("score") - F.col("old")))))
-        rank = nxt
-        if delta < tol:
-            return rank
+        score = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))
+        rank = _cut(rank.join(flow.hint("merge"), rank["node"] == flow["dst"], "left").select("node", "sink", score.alias("score"), F.col("score").alias("old")))
 
 
 def transfer_pagerank(spark: SparkSession, root: str) -> DataFrame:
