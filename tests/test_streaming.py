@@ -170,6 +170,15 @@ def test_rollback_function_sees_each_signal_once_and_can_stop_the_batch(spark, t
     assert values(ix) == [(3, 3)]
 
 
+def test_a_batch_writes_one_file_of_versions_per_block_range(spark, tmp_path):
+    rows = [(100_000 * (i % 5) + i, i, i + 1, "0xa", i) for i in range(40)]
+    ix = EventIndexer(made_up_stream(spark, []), str(tmp_path), views=())
+    ix.ensure_tables()
+    ix.process_batch(made_up_logs(spark, rows).repartition(8), 0)
+    assert len(glob.glob(f"{ix.path('versions')}/batch_id=0/bucket=*/*.parquet")) == 5
+    assert len(values(ix)) == 40
+
+
 def test_votes_return_to_the_earlier_value_after_a_rollback(spark, small_dir, tmp_path):
     ctx = TokenContext.load(spark, small_dir, "token_events_l2")
     ix = EventIndexer(ctx, str(tmp_path), views=["votes"])

@@ -333,7 +333,8 @@ class EventIndexer:
         # The batch's table writes are independent jobs; Spark runs them side by
         # side when they are submitted from several threads.
         writes = [
-            lambda: self._write(new, "versions", batch_id, ["bucket"]),
+            # A bucket's rows meet in one task, or every task would write a file for every bucket.
+            lambda: self._write(new.hint("rebalance", "bucket"), "versions", batch_id, ["bucket"]),
             lambda: self._write(rejects, "rejects", batch_id),
             lambda: self._write(self._block_versions(batch), "blocks", batch_id),
             *self._table_writes(changes, batch_id, set(counts)),
