@@ -170,6 +170,16 @@ def test_rollback_function_sees_each_signal_once_and_can_stop_the_batch(spark, t
     assert values(ix) == [(3, 3)]
 
 
+def test_rollback_report_counts_removed_and_kept_events(spark, tmp_path):
+    rows = [(1, 10, 11, "0xa", 1), (2, 20, 21, "0xa", 2), (2, 20, 45, "0xa", 5), (3, 30, 55, "0xa", 3)]
+    hook = jobs.rollback_report(f"{tmp_path}/report")
+    ix = EventIndexer(made_up_stream(spark, [(30, None), (40, 15), (50, 5)]), f"{tmp_path}/tables", on_rollback=hook, views=())
+    ix.ensure_tables()
+    ix.process_batch(made_up_logs(spark, rows), 0)
+    got = jobs.read_rollback_report(spark, f"{tmp_path}/report").select("signal_id", F.unix_seconds("latest_timestamp"), "removed", "kept")
+    assert sorted(map(tuple, got.collect())) == [(1, None, 0, 2), (2, 15, 1, 1), (3, 5, 2, 0)]
+
+
 def test_a_batch_writes_one_file_of_versions_per_block_range(spark, tmp_path):
     rows = [(100_000 * (i % 5) + i, i, i + 1, "0xa", i) for i in range(40)]
     ix = EventIndexer(made_up_stream(spark, []), str(tmp_path), views=())

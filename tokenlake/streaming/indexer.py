@@ -91,13 +91,25 @@ class Committed:
 class Rollback:
     """A fork signal about to be applied: live events after ``latest_timestamp`` (epoch seconds) will be retracted.
 
-    Without a saved timestamp it is None, and nothing is retracted. ``live`` holds the events valid just before.
+    Without a saved timestamp it is None, and nothing is retracted. ``changes`` holds the signed event rows up to that
+    moment. Their signs sum to 1 for every valid event, so sums over them count events without collapsing the rows.
     """
 
     stream_id: str
     signal_id: int
     latest_timestamp: int | None
-    live: DataFrame
+    changes: DataFrame
+
+    @property
+    def live(self) -> DataFrame:
+        """The events valid just before the rollback."""
+        return collapsed(self.changes)
+
+
+def collapsed(changes: DataFrame) -> DataFrame:
+    """Live events of signed rows, those whose signs sum above zero: event_name, metadata, args map."""
+    live = changes.groupBy(*IDENTITY).agg(F.sum("sign").alias("net")).where("net > 0")
+    return live.select(*IDENTITY[:-1], F.from_json("args_json", "map<string,string>").alias("args"))
 
 
 class EventIndexer:
@@ -154,9 +166,9 @@ class EventIndexer:
         position = r["position"].asDict() if r["position"] else None
         return Committed(int(r["batch_id"]), int(r["source_batch"]), r["high_us"], frozenset(r["applied"] or []), position)
 
-    def signed_rows(self) -> DataFrame:
-        """All committed event rows in generic identity form, with their sign."""
-        upto, out = self.committed().batch_id, None
+    def signed_rows(self, upto: int | None = None) -> DataFrame:
+        """Event rows in generic identity form, with their sign: all committed ones, or those written up to a batch."""
+        upto, out = self.committed().batch_id if upto is None else upto, None
         for spec in self.ctx.specs:
             schema = T.StructType([*event_table_schema(spec), T.StructField("batch_id", T.LongType()), T.StructField("yyyymm", T.IntegerType())])
             pairs = [c for p, name in zip(spec.params, spec.column_names()) for c in (F.lit(p.snake), F.col(name))]
@@ -168,9 +180,8 @@ class EventIndexer:
         return out
 
     def live_events(self) -> DataFrame:
-        """Committed live events, those whose signs sum above zero: event_name, metadata, args map."""
-        live = self.signed_rows().groupBy(*IDENTITY).agg(F.sum("sign").alias("net")).where("net > 0")
-        return live.select(*IDENTITY[:-1], F.from_json("args_json", "map<string,string>").alias("args"))
+        """Committed live events: event_name, metadata, args map."""
+        return collapsed(self.signed_rows())
 
     def create_views(self) -> list[str]:
         """Make each event table's live rows a temporary view, named like the table, for use in SQL."""
@@ -246,12 +257,6 @@ class EventIndexer:
         units = both.groupBy(*UNIT).agg(F.max("before").alias("before"), F.max("after").alias("after")).where("not (before <=> after)")
         return self._events_of(units, {"before": -1, "after": 1}).groupBy(*IDENTITY).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
-    def _live_at(self, batch_id: int, applied: Sequence[Signal]) -> DataFrame:
-        """The events valid after ``batch_id``, which may not be committed yet."""
-        units = self._stored(batch_id).groupBy(*UNIT).agg(F.max(self._valid(applied)).alias("valid"))
-        events = self._events_of(units, {"valid": 1})
-        return events.select(*IDENTITY[:-1], F.from_json("args_json", "map<string,string>").alias("args"))
-
     # ----- one batch ----------------------------------------------------
     def process_batch(self, batch: DataFrame, source_batch: int) -> None:
         """foreachBatch body; safe to call again for the same source batch id.
@@ -262,12 +267,8 @@ class EventIndexer:
         state = self.committed()
         if source_batch <= state.source_batch:
             return
-        batch = batch.persist()
-        try:
-            top = batch.agg(F.max(F.unix_micros(self._arrival()))).first()[0]
-            self._advance(batch, source_batch, state, max((x for x in (state.high_us, top) if x is not None), default=None))
-        finally:
-            batch.unpersist()
+        top = batch.agg(F.max(F.unix_micros(self._arrival()))).first()[0]
+        self._advance(batch, source_batch, state, max((x for x in (state.high_us, top) if x is not None), default=None))
 
     def rollback_after(self, cut: int | None, announced_us: int | None = None) -> None:
         """Retract, as one committed batch, live rows whose block time is after ``cut`` (epoch seconds).
@@ -310,14 +311,14 @@ class EventIndexer:
         if self.on_rollback is None:
             self._write_batch(batch, last, applied, due)
         else:
-            us = F.unix_micros(self._arrival())
-            ends = [s.signaled_at_us for s in due]
-            self._write_batch(batch.where(us < ends[0]) if due else batch, last, applied, [])
+            at = F.col(self._arrival())
+            ends = [F.timestamp_micros(F.lit(s.signaled_at_us)) for s in due]
+            self._write_batch(batch.where(at < ends[0]) if due else batch, last, applied, [])
             for i, signal in enumerate(due):
                 before = applied + due[:i]
                 latest = signal.rollback_timestamp if signal.effective else None
-                self.on_rollback(Rollback(self.ctx.stream.stream_id, signal.signal_id, latest, self._live_at(last, before)))
-                rows = batch.where((us >= ends[i]) & (us < ends[i + 1])) if i + 1 < len(due) else batch.where(us >= ends[i])
+                self.on_rollback(Rollback(self.ctx.stream.stream_id, signal.signal_id, latest, self.signed_rows(last)))
+                rows = batch.where((at >= ends[i]) & (at < ends[i + 1])) if i + 1 < len(due) else batch.where(at >= ends[i])
                 last += 1
                 self._write_batch(rows, last, before, [signal])
         self._commit(last, source_batch, high, state, applied + due, any(s.effective for s in due))

@@ -85,7 +85,8 @@ def rollback_report(out: str) -> Callable[[Rollback], None]:
     def report(rollback: Rollback) -> None:
         latest = F.lit(rollback.latest_timestamp).cast("long")
         removed = F.coalesce(C.to_unix_time(F.col("timestamp")) > latest, F.lit(False))
-        counts = rollback.live.agg(F.count(F.when(removed, 1)).alias("removed"), F.count(F.when(~removed, 1)).alias("kept"))
+        count = lambda which: F.coalesce(F.sum(F.when(which, F.col("sign"))), F.lit(0)).cast("long")
+        counts = rollback.changes.agg(count(removed).alias("removed"), count(~removed).alias("kept"))
         row = counts.select(C.block_timestamp(latest).alias("latest_timestamp"), "removed", "kept")
         row.write.mode("overwrite").parquet(f"{out}/stream_id={rollback.stream_id}/signal_id={rollback.signal_id}")
 
