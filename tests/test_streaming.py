@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tokenlake.plans.events import MAINNET, TokenContext, generic_events, live_logs
 from tokenlake.plans.state import balances_of, current_votes_of, typed_events
-from tokenlake.streaming import jobs
+from tokenlake.streaming import indexer, jobs
 from tokenlake.sources.config import EventSpec, Param, Signal, Stream
 from tokenlake.streaming.indexer import EventIndexer
 
@@ -189,6 +189,21 @@ def test_a_batch_writes_one_file_of_versions_per_block_range(spark, tmp_path):
     assert len(values(ix)) == 40
 
 
+def test_a_batch_decodes_its_logs_once(spark, tmp_path, monkeypatch):
+    decoded, decode = [], indexer.landed_candidates
+    monkeypatch.setattr(indexer, "landed_candidates", lambda *args: decoded.append(args) or decode(*args))
+    ix = EventIndexer(made_up_stream(spark, []), str(tmp_path))
+    ix.ensure_tables()
+    logs = made_up_logs(spark, [(1, 10, 11, "0xa", 1), (2, 20, 21, "0xa", 2)])
+    # Made up for the test: the data of block 2 is cut short.
+    short = F.when(F.col("block_number") == 2, "0x12").otherwise(F.col("data"))
+    ix.process_batch(logs.withColumn("data", short), 0)
+    assert len(decoded) == 1
+    assert values(ix) == [(1, 1)]
+    assert sorted((r.reason, r.rows) for r in jobs.reject_monitor(ix).collect()) == [("ok", 1), ("short_data", 1)]
+    assert [r.reason for r in spark.read.parquet(ix.path("rejects")).collect()] == ["short_data"]
+
+
 def test_votes_return_to_the_earlier_value_after_a_rollback(spark, small_dir, tmp_path):
     ctx = TokenContext.load(spark, small_dir, "token_events_l2")
     ix = EventIndexer(ctx, str(tmp_path), views=["votes"])

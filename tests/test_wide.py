@@ -17,6 +17,17 @@ def test_edge_amounts_decode(spark):
     assert all(r.d == r.v for r in df.collect())
 
 
+def test_several_words_decode_in_methods_that_the_jvm_compiles(spark):
+    # The JVM interprets methods of over 8,000 bytes, which is many times slower.
+    df = spark.range(3).select(*[F.when(F.col("id") > 0, F.lpad(F.hex(F.col("id") * n), 64, "0")).alias(f"w{n}") for n in (1, 2, 3)])
+    for n in (1, 2, 3):
+        df = df.transform(W.with_hex_decimal(f"d{n}", F.col(f"w{n}")))
+    df = df.select("d1", "d2", "d3")
+    assert sorted(map(tuple, df.collect()), key=str) == [("1", "2", "3"), ("2", "4", "6"), (None, None, None)]
+    stages = df._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(u256, min_size=1, max_size=60))
 def test_hex_decode_matches_python(spark, values):

@@ -50,6 +50,7 @@ ROWS_PER_TASK = 1_000_000
 VOTE_SHARDS = 64
 IDENTITY = ["event_name", "block_number", "log_index", "transaction_hash", "contract", "timestamp", "args_json"]
 UNIT = ["block_number", "position"]
+SIZES = ["n_logs", "n_transactions"]
 EVENTS = "array<struct<event_name: string, log_index: int, transaction_hash: string, contract: string, args_json: string>>"
 # Fields of a version in the order that decides between versions: the largest is valid.
 VERSION = f"arrival_us long, n_logs int, n_transactions int, time long, events {EVENTS}"
@@ -197,30 +198,39 @@ class EventIndexer:
         return self._read(self.path(f"views/{name}"), VIEWS[name], self.committed().batch_id)
 
     # ----- versions -----------------------------------------------------
-    def _versions(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The versions that ``batch`` brings, and its rejected logs."""
+    def _decoded(self, batch: DataFrame) -> DataFrame:
+        """The routed logs of ``batch``: where they stand, and their event, or the reason why they have none."""
         if self.blocks_stream:
-            count = lambda c: F.coalesce(F.size(c), F.lit(0))
-            blocks = batch.withColumns({"n_logs": F.greatest(count("logs"), F.lit(0)), "n_transactions": F.greatest(count("transactions"), F.lit(0))})
-            logs = l2_candidates(self.ctx, blocks, keep=["n_logs", "n_transactions"])
+            logs = l2_candidates(self.ctx, self._sized(batch), keep=SIZES)
         else:
-            logs = landed_candidates(self.ctx, batch).withColumns({"n_logs": F.lit(0), "n_transactions": F.lit(0)})
-        rejects = logs.where(F.col("reason").isNotNull()).select("block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason", "arrival")
-        valid = logs.where(F.col("reason").isNull()).transform(D.with_args(self.ctx.specs))
+            logs = landed_candidates(self.ctx, batch).withColumns({n: F.lit(0) for n in SIZES})
+        valid = F.col("reason").isNull()
+        logs = logs.withColumns({c: F.when(valid, F.col(c)) for c in ("topics", "data")}).transform(D.with_args(self.ctx.specs))
         event = F.struct("event_name", "log_index", "transaction_hash", F.lower("address").alias("contract"), F.to_json("args").alias("args_json"))
-        us = F.unix_micros("arrival").alias("arrival_us")
+        return logs.select(
+            "block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason", "arrival", *SIZES,
+            F.col("block_timestamp").alias("time"), F.when(valid, event).alias("event"),
+        )
+
+    @staticmethod
+    def _sized(blocks: DataFrame) -> DataFrame:
+        return blocks.withColumns({n: F.greatest(F.coalesce(F.size(n[2:]), F.lit(0)), F.lit(0)) for n in SIZES})
+
+    def _versions(self, batch: DataFrame, logs: DataFrame) -> DataFrame:
+        """The versions that ``batch`` brings; ``logs`` are its decoded logs."""
+        valid, us = logs.where(F.col("reason").isNull()), F.unix_micros("arrival").alias("arrival_us")
         if not self.blocks_stream:
-            versions = valid.select("block_number", F.col("log_index").alias("position"), us, "n_logs", "n_transactions", F.col("block_timestamp").alias("time"), F.array(event).alias("events"))
+            versions = valid.select("block_number", F.col("log_index").alias("position"), us, *SIZES, "time", F.array("event").alias("events"))
         else:
             # A block without events is a version too: it can replace one with events.
-            keys = ["block_number", "position", "arrival_us", "n_logs", "n_transactions", "time"]
-            empty = blocks.select(
+            keys = ["block_number", "position", "arrival_us", *SIZES, "time"]
+            empty = self._sized(batch).select(
                 F.col("header.number").alias("block_number"), F.lit(0).alias("position"), F.unix_micros("received_at").alias("arrival_us"),
-                "n_logs", "n_transactions", F.col("header.timestamp").alias("time"), F.lit(None).cast(EVENTS[6:-1]).alias("event"),
+                *SIZES, F.col("header.timestamp").alias("time"), F.lit(None).cast(EVENTS[6:-1]).alias("event"),
             )
-            filled = valid.select("block_number", F.lit(0).alias("position"), us, "n_logs", "n_transactions", F.col("block_timestamp").alias("time"), event.alias("event"))
+            filled = valid.select("block_number", F.lit(0).alias("position"), us, *SIZES, "time", "event")
             versions = empty.unionByName(filled).groupBy(*keys).agg(F.sort_array(F.collect_set("event")).alias("events"))
-        return versions.withColumn("bucket", block_bucket(F.col("block_number"))), rejects
+        return versions.withColumn("bucket", block_bucket(F.col("block_number")))
 
     @staticmethod
     def _valid(signals: Sequence[Signal]) -> F.Column:
@@ -324,27 +334,29 @@ class EventIndexer:
         self._commit(last, source_batch, high, state, applied + due, any(s.effective for s in due))
 
     def _write_batch(self, batch: DataFrame, batch_id: int, applied: Sequence[Signal], due: Sequence[Signal]) -> None:
-        new, rejects = self._versions(batch)
-        new = new.persist()
-        stored = self._changes(new, batch_id - 1, applied, due).persist()
-        counts = {r["event_name"]: r["count"] for r in stored.groupBy("event_name").count().collect()}
-        # Size the batch's writes to its changes: a few hundred rows need one task
-        # per table, a large batch gets one task per ROWS_PER_TASK rows.
-        changes = stored.coalesce(max(1, -(-sum(counts.values()) // ROWS_PER_TASK)))
+        # Decoding costs most, so it is done once, for all tables. A log is its own version, a block's logs are gathered first.
+        tasks = self.spark.sparkContext.defaultParallelism
+        logs = self._decoded(batch).persist()
+        new = self._versions(batch, logs)
+        if self.blocks_stream:
+            new = new.coalesce(tasks).persist()
         # The batch's table writes are independent jobs; Spark runs them side by
-        # side when they are submitted from several threads.
-        writes = [
-            # A bucket's rows meet in one task, or every task would write a file for every bucket.
-            lambda: self._write(new.hint("rebalance", "bucket"), "versions", batch_id, ["bucket"]),
-            lambda: self._write(rejects, "rejects", batch_id),
-            lambda: self._write(self._block_versions(batch), "blocks", batch_id),
-            *self._table_writes(changes, batch_id, set(counts)),
-            *self._view_writes(changes, batch, batch_id, set(counts)),
-        ]
+        # side when they are submitted from several threads, each as soon as its rows are known.
         with ThreadPoolExecutor(max_workers=8) as pool:
-            for f in [pool.submit(w) for w in writes]:
+            writes = [pool.submit(self._write, self._block_versions(batch), "blocks", batch_id)]
+            stored = self._changes(new, batch_id - 1, applied, due).coalesce(tasks).persist()
+            # A bucket's rows meet in one task, or every task would write a file for every bucket.
+            writes.append(pool.submit(self._write, new.hint("rebalance", "bucket"), "versions", batch_id, ["bucket"]))
+            writes += [pool.submit(w) for w in self._reject_writes(logs, batch_id)]
+            counts = {r["event_name"]: r["count"] for r in stored.groupBy("event_name").count().collect()}
+            # Size the batch's writes to its changes: a few hundred rows need one task
+            # per table, a large batch gets one task per ROWS_PER_TASK rows.
+            changes = stored.coalesce(max(1, -(-sum(counts.values()) // ROWS_PER_TASK)))
+            writes += [pool.submit(w) for w in self._view_writes(stored, changes, batch_id, set(counts))]
+            writes += [pool.submit(w) for w in self._table_writes(changes, batch_id, set(counts))]
+            for f in writes:
                 f.result()
-        for df in (stored, new):
+        for df in (stored, new, logs):
             df.unpersist()
 
     # ----- writing ------------------------------------------------------
@@ -374,11 +386,22 @@ class EventIndexer:
             writes.append(lambda out=out, name=spec.snake: self._write(out, name, batch_id, ["yyyymm"]))
         return writes
 
-    def _view_writes(self, changes: DataFrame, batch: DataFrame, batch_id: int, changed: set[str]) -> list[Callable]:
+    def _reject_writes(self, logs: DataFrame, batch_id: int) -> list[Callable]:
+        """The writes that need the decoded logs only: those rejected, and the counts by hour and reason."""
+        rejects = logs.where(F.col("reason").isNotNull()).select("block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason", "arrival")
+        writes = [lambda: self._write(rejects, "rejects", batch_id)]
+        if "rejects_hourly" in self.views and not self.blocks_stream:
+            hour, reason = F.date_trunc("hour", "arrival").alias("hour_start"), F.coalesce("reason", F.lit("ok")).alias("reason")
+            hourly = logs.groupBy(hour, reason).agg(F.count(F.lit(1)).alias("rows"))
+            writes.append(lambda: self._write(hourly, "views/rejects_hourly", batch_id))
+        return writes
+
+    def _view_writes(self, stored: DataFrame, changes: DataFrame, batch_id: int, changed: set[str]) -> list[Callable]:
+        """One write per view with changes. The totals are summed by all tasks of ``stored``; ``changes`` has the same rows in few tasks."""
         frames = {}
-        args = changes.withColumn("__a", F.from_json("args_json", "map<string,string>"))
+        with_map = lambda df: df.withColumn("__a", F.from_json("args_json", "map<string,string>"))
         if self.views & set(TOTALS):
-            tr = args.where("event_name = 'Transfer'").select("contract", "timestamp", "sign", *[F.col("__a")[p].alias(p) for p in ("from", "to", "value")])
+            tr = with_map(stored).where("event_name = 'Transfer'").select("contract", "timestamp", "sign", *[F.col("__a")[p].alias(p) for p in ("from", "to", "value")])
             signed = [p * F.col("sign").cast("decimal(38,0)") for p in W.limbs(F.col("value"))]
             legs = tr.select(
                 "contract", "sign", *[s.alias(f"_v{i}") for i, s in enumerate(signed)],
@@ -391,12 +414,9 @@ class EventIndexer:
             for name, key in (("hourly", F.date_trunc("hour", "timestamp").alias("window_start")), ("daily", C.utc_day(F.col("timestamp")).alias("day"))):
                 frames[name] = tr.groupBy(key).agg(F.sum("sign").cast("long").alias("transfers"), *[F.sum(s).alias(f"_l{i}") for i, s in enumerate(signed)])
         frames = {n: df for n, df in frames.items() if n in self.views and self._needs_write(f"views/{n}", batch_id, "Transfer" in changed)}
-        if "rejects_hourly" in self.views and not self.blocks_stream:
-            hour, reason = F.date_trunc("hour", "landed_at").alias("hour_start"), F.coalesce("reason", F.lit("ok")).alias("reason")
-            frames["rejects_hourly"] = landed_candidates(self.ctx, batch).groupBy(hour, reason).agg(F.count(F.lit(1)).alias("rows"))
         writes = [lambda df=df, n=n: self._write(df, f"views/{n}", batch_id) for n, df in frames.items()]
         if "votes" in self.views and self._needs_write("views/votes", batch_id, "DelegateVotesChanged" in changed):
-            moved = args.where("event_name = 'DelegateVotesChanged'").select(
+            moved = with_map(changes).where("event_name = 'DelegateVotesChanged'").select(
                 "contract", F.col("__a")["delegate"].alias("delegate"), "block_number", "log_index", F.col("__a")["new_balance"].alias("votes"), "sign"
             )
             moved = moved.withColumn("shard", F.pmod(F.hash("delegate"), F.lit(VOTE_SHARDS)))
