@@ -204,6 +204,16 @@ def test_a_batch_decodes_its_logs_once(spark, tmp_path, monkeypatch):
     assert [r.reason for r in spark.read.parquet(ix.path("rejects")).collect()] == ["short_data"]
 
 
+@pytest.mark.parametrize("stream_id", ["token_events", "token_events_l2"])
+def test_decoding_runs_in_methods_that_the_jvm_compiles(spark, small_dir, stream_id):
+    # The JVM interprets methods of over 8,000 bytes, which is many times slower.
+    ix = EventIndexer(TokenContext.load(spark, small_dir, stream_id), "")
+    table = "chain_blocks" if ix.blocks_stream else "chain_logs"
+    logs = ix._decoded(spark.read.schema(ix.source_schema()).parquet(f"{small_dir}/{table}.parquet"))
+    stages = logs._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_votes_return_to_the_earlier_value_after_a_rollback(spark, small_dir, tmp_path):
     ctx = TokenContext.load(spark, small_dir, "token_events_l2")
     ix = EventIndexer(ctx, str(tmp_path), views=["votes"])

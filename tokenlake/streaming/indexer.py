@@ -205,7 +205,10 @@ class EventIndexer:
         else:
             logs = landed_candidates(self.ctx, batch).withColumns({n: F.lit(0) for n in SIZES})
         valid = F.col("reason").isNull()
-        logs = logs.withColumns({c: F.when(valid, F.col(c)) for c in ("topics", "data")}).transform(D.with_args(self.ctx.specs))
+        # Rejected logs keep nothing to decode. The filter also ends the generated method of the checks above it, which
+        # the JVM would not compile if it held the decoding too.
+        logs = logs.withColumns({"topics": F.filter("topics", lambda _: valid), "data": F.when(valid, F.col("data"))})
+        logs = logs.transform(D.with_args(self.ctx.specs))
         event = F.struct("event_name", "log_index", "transaction_hash", F.lower("address").alias("contract"), F.to_json("args").alias("args_json"))
         return logs.select(
             "block_number", "block_hash", "log_index", "transaction_hash", "event_name", "reason", "arrival", *SIZES,
