@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,25 @@ def test_suffix_ranks_are_those_of_sorted_suffixes(depth):
         rank = suffix_ranks(np.frombuffer(data, np.uint8), depth)[: len(whole)]
         pieces = [data[i : i + depth] for i in whole]
         assert [sorted(pieces).index(p) for p in pieces] == [sorted(rank.tolist()).index(r) for r in rank.tolist()]
+
+
+def test_comparing_passages_takes_memory_for_a_portion_only():
+    """Three texts use each phrase, two of them in the same surroundings."""
+    n = 9_999
+    draw = random.Random(3)
+    same = [draw.randbytes(300) for _ in range(n // 3)]
+    columns = {
+        "phrase": np.repeat(np.arange(n // 3), 3),
+        "uid": np.arange(n),
+        "first": np.zeros(n, np.int32),
+        "unsettled": np.ones(n, bool),
+        "bytes": pa.array([x for s in same for x in (s, s, draw.randbytes(300))], pa.binary()),
+    }
+    batches = pa.table(columns).to_batches()
+    for compare, found, limit in ((repeated_text._settle, n // 3 * 2, 100), (repeated_text._suffixes, n * 101, 80)):
+        tracemalloc.start()
+        rows = sum(out.num_rows for out in compare(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == found
+        assert peak < limit * 2**20

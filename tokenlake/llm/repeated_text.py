@@ -37,6 +37,7 @@ LENGTH = 200
 TRIGGER = 64
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 # Surroundings of one phrase that a task compares; with more, their suffixes are spread over all tasks.
+# A task also holds no more than this many at once, because sorting their suffixes takes about a hundred times their size.
 CROWD = 2_000
 # A key is frequent if it holds more than one in this many rows, so there are never more frequent keys than this.
 FREQUENT = 1_000
@@ -121,8 +122,7 @@ def suffix_ranks(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per suffix of the entries, for phrases with too many entries to compare in one task."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
+    for table in (pa.Table.from_batches([b.slice(at, CROWD)]) for b in batches for at in range(0, b.num_rows, CROWD)):
         data, start, entry, offset = _passages(table)
         rank = span_hashes(prefix_sums(data), start, start + LENGTH)
         start = table.column("first").to_numpy()[entry] + offset
@@ -160,9 +160,13 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table if held is None else pa.concat_tables([held, table])
         phrase = table.column("phrase").to_numpy()
         # The last phrase may go on in the next batch.
-        done = int(np.searchsorted(phrase, phrase[-1])) if len(phrase) else 0
-        if done:
-            yield equal(table.slice(0, done))
+        done, at = int(np.searchsorted(phrase, phrase[-1])) if len(phrase) else 0, 0
+        while at < done:
+            # Whole phrases, as many as fit, or one.
+            end = int(np.searchsorted(phrase, phrase[min(at + CROWD, done)]))
+            end = end if end > at else int(np.searchsorted(phrase, phrase[at], "right"))
+            yield equal(table.slice(at, end - at))
+            at = end
         held = table.slice(done)
     if held is not None and held.num_rows:
         yield equal(held)
